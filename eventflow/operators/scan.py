@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 ROWS_PER_BLOCK = 1 << 20
 #: hard upper bound on the number of blocks, which bounds the carry-in table
 MAX_BLOCKS = 1 << 18
+#: session setting that overrides ROWS_PER_BLOCK (smaller blocks: more, shorter tasks)
+ROWS_PER_BLOCK_CONF = "eventflow.scan.rowsPerBlock"
 
 BLOCK = "_blk"
 
@@ -38,7 +40,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def block_number(df: DataFrame, on, rows_per_block: int = ROWS_PER_BLOCK,
+def rows_per_block_for(df: DataFrame, rows_per_block: int | None = None) -> int:
+    if rows_per_block:
+        return rows_per_block
+    return int(df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, str(ROWS_PER_BLOCK)))
+
+
+def block_number(df: DataFrame, on, rows_per_block: int | None = None,
                  max_blocks: int = MAX_BLOCKS) -> Column:
     """A non-decreasing block number for numeric column ``on`` of ``df``.
 
@@ -46,6 +54,7 @@ def block_number(df: DataFrame, on, rows_per_block: int = ROWS_PER_BLOCK,
     equal-width ranges (at most ``max_blocks``).  The width comes from a
     scalar subquery over ``df``, so the expression stays lazy and deterministic.
     """
+    rows_per_block = rows_per_block_for(df, rows_per_block)
     on = _col(on).cast("long")
     stats = df.agg(F.min(on).alias("lo"), F.max(on).alias("hi"), F.count(on).alias("n"))
     nblocks = F.least(F.lit(max_blocks).cast("long"),
@@ -87,7 +96,7 @@ def _merge(op: str, carry: Column, within: Column) -> Column:
 
 
 def running(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, aggs: Sequence[Running],
-            rows_per_block: int = ROWS_PER_BLOCK, max_blocks: int = MAX_BLOCKS) -> DataFrame:
+            rows_per_block: int | None = None, max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order`` using the block prefix scan.
 
     ``block_on`` is a numeric column that is non-decreasing in ``order`` (usually
@@ -121,6 +130,6 @@ def running(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, aggs:
 
 
 def row_numbers(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, name: str = "n",
-                rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                rows_per_block: int | None = None) -> DataFrame:
     """``row_number()`` per key in order, computed with the block prefix scan."""
     return running(df, keys, block_on, order, [Running(name, F.lit(1), "count")], rows_per_block)
