@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.functions.text import split_fields
 
 #: event time format inside a feed line, and the text format of times in output
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -21,10 +20,39 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: a line that still has two fields once trailing empty fields are dropped: some
+#: character other than a comma follows the first comma
+TWO_FIELDS = r"(?s)^[^,]*,.*[^,]"
+
+
+def _digits(text, pos: int, n: int) -> Column:
+    return F.substring(text, pos, n).try_cast("int")
+
+
+def strict_millis(text) -> Column:
+    """Epoch milliseconds of ``text`` when it is exactly ``yyyy-MM-dd HH:mm:ss.SSS`` naming a real
+    UTC time; otherwise null.
+
+    The shape is checked with one regular expression and the fields are read at
+    fixed positions and validated with integer arithmetic (month 13, 30
+    February, hour 24 and second 60 are rejected), so no date-time formatter
+    runs per row and the result does not depend on the session time zone.
+    """
+    t = _col(text)
+    y, mo, d = _digits(t, 1, 4), _digits(t, 6, 2), _digits(t, 9, 2)
+    h, mi, sec, ms = _digits(t, 12, 2), _digits(t, 15, 2), _digits(t, 18, 2), _digits(t, 21, 3)
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    days_in_month = (F.when(mo == 2, F.when(leap, 29).otherwise(28))
+                     .when(mo.isin(4, 6, 9, 11), 30).otherwise(31))
+    valid = (t.rlike(TIME_SHAPE) & mo.between(1, 12) & (d >= 1) & (d <= days_in_month)
+             & (h <= 23) & (mi <= 59) & (sec <= 59))
+    day_ms = F.unix_date(F.make_date(y, mo, d)).cast("long") * 86_400_000
+    return F.when(valid, day_ms + h * 3_600_000 + mi * 60_000 + sec * 1_000 + ms)
+
+
 def strict_time(text) -> Column:
-    """``text`` as a timestamp when it is exactly ``yyyy-MM-dd HH:mm:ss.SSS`` naming a real time."""
-    text = _col(text)
-    return F.when(text.rlike(TIME_SHAPE), F.try_to_timestamp(text, F.lit(TIME_FORMAT)))
+    """``text`` as a timestamp when it is exactly ``yyyy-MM-dd HH:mm:ss.SSS`` naming a real UTC time."""
+    return F.timestamp_millis(strict_millis(text))
 
 
 def strict_long(text) -> Column:
@@ -33,50 +61,75 @@ def strict_long(text) -> Column:
     return F.when(text.rlike(INTEGER_SHAPE), text.try_cast("long"))
 
 
-def parse_events(df: DataFrame, line: str = "line", keep_fields: bool = False) -> DataFrame:
+def first_field(line) -> Column:
+    """The text before the first comma (the whole line when it has none)."""
+    return F.substring_index(_col(line), ",", 1)
+
+
+def second_field(line) -> Column:
+    """The text between the first and second comma ('' when there is no comma)."""
+    ln = _col(line)
+    return F.when(ln.contains(","), F.substring_index(F.substring_index(ln, ",", 2), ",", -1)).otherwise(
+        F.when(ln.isNotNull(), F.lit("")))
+
+
+def has_two_fields(line) -> Column:
+    """True when splitting at commas and dropping trailing empty fields leaves two or more fields."""
+    return F.coalesce(_col(line).rlike(TWO_FIELDS), F.lit(False))
+
+
+def evaluate_once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add columns whose expressions are evaluated exactly once per row.
+
+    Catalyst copies a projected expression into every filter it pushes below
+    the projection, so a filter on a parsed field would parse each row again.
+    Producing the fields from a one-element ``inline`` generator keeps them as
+    plain columns: filters on them stay above the generator.
+    """
+    fields = F.struct(*[e.alias(k) for k, e in exprs.items()])
+    return df.select("*", F.inline(F.array(fields)))
+
+
+def parse_events(df: DataFrame, line: str = "line") -> DataFrame:
     """Parse ``code,yyyy-MM-dd HH:mm:ss.SSS`` lines.
 
     Adds ``status`` (``ok``/``bad``), ``code``, ``ts``, ``ts_ms``, ``time_text``
     (the second field as written) and ``reason`` (``null``, ``fields`` or
     ``time`` for bad lines, null for good ones).  Extra fields are ignored; the
-    code is kept exactly as written.  Bad lines never stop the job.
+    code is kept exactly as written.  Bad lines never stop the job.  Fields are
+    cut with plain string scans and the time is read at fixed positions, once
+    per row (see :func:`evaluate_once`).
     """
-    f = split_fields(line, ",")
-    d = df.withColumn("_f", f)
-    t = F.get(F.col("_f"), 1)
-    ts = strict_time(t)
-    ok = (F.size("_f") >= 2) & ts.isNotNull()
-    d = d.withColumn("_ts", ts).withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    out = d.select(
-        *[c for c in df.columns],
-        F.when(F.col("_ok"), "ok").otherwise("bad").alias("status"),
-        F.when(F.col("_ok"), F.get(F.col("_f"), 0)).alias("code"),
-        F.when(F.col("_ok"), F.col("_ts")).alias("ts"),
-        F.when(F.col("_ok"), F.unix_millis(F.col("_ts"))).alias("ts_ms"),
-        F.when(F.col("_ok"), t).alias("time_text"),
-        F.when(F.col(line).isNull(), "null")
-        .when(F.size("_f") < 2, "fields")
-        .when(~F.col("_ok"), "time")
-        .alias("reason"),
+    ln = F.col(line)
+    d = df.select(*df.columns, second_field(ln).alias("_t"))
+    d = evaluate_once(d, _ms=strict_millis(F.col("_t")))
+    ok = F.col("_ms").isNotNull()
+    return d.select(
+        *df.columns,
+        F.when(ok, "ok").otherwise("bad").alias("status"),
+        F.when(ok, first_field(ln)).alias("code"),
+        F.timestamp_millis(F.col("_ms")).alias("ts"),
+        F.col("_ms").alias("ts_ms"),
+        F.when(ok, F.col("_t")).alias("time_text"),
+        F.when(ln.isNull(), "null").when(~has_two_fields(ln), "fields").when(~ok, "time").alias("reason"),
     )
-    return out
 
 
 def split_pairs(df: DataFrame, line: str = "line") -> DataFrame:
     """Split ``key,value`` lines: adds ``status``, ``key``, ``value`` and ``amount``.
 
     The first two comma fields are taken as written (no quoting, no trimming);
-    later fields are ignored.  Lines with fewer than two fields are ``bad``
-    with null key and value.  ``amount`` is ``value`` as a 64-bit integer when
-    it is ``-?[0-9]+`` and fits, else null.
+    later fields are ignored.  Lines with fewer than two fields (after dropping
+    trailing empty ones) are ``bad`` with null key and value.  ``amount`` is
+    ``value`` as a 64-bit integer when it is ``-?[0-9]+`` and fits, else null.
     """
-    d = df.withColumn("_f", split_fields(line, ","))
-    ok = F.coalesce(F.size("_f") >= 2, F.lit(False))
-    value = F.when(ok, F.get(F.col("_f"), 1))
-    return d.select(
+    ln = F.col(line)
+    ok = has_two_fields(ln)
+    value = F.when(ok, second_field(ln))
+    return df.select(
         *df.columns,
         F.when(ok, "ok").otherwise("bad").alias("status"),
-        F.when(ok, F.get(F.col("_f"), 0)).alias("key"),
+        F.when(ok, first_field(ln)).alias("key"),
         value.alias("value"),
         strict_long(value).alias("amount"),
     )
@@ -90,19 +143,16 @@ def log_documents(df: DataFrame, line: str = "line") -> DataFrame:
     comma and at least two fields is ``doc``; a line with a comma but fewer
     fields, such as ``"a,"``, is ``bad`` and has no body.
     """
-    f = split_fields(line, ",")
-    d = df.withColumn("_f", f)
-    has_comma = F.col(line).contains(",")
-    status = (F.when(F.col(line).isNull(), "bad")
-              .when(~has_comma, "empty")
-              .when(F.size("_f") >= 2, "doc")
+    ln = F.col(line)
+    status = (F.when(ln.isNull(), "bad")
+              .when(~ln.contains(","), "empty")
+              .when(has_two_fields(ln), "doc")
               .otherwise("bad"))
-    d = d.withColumn("status", status)
-    data = F.when(F.col("status") == "doc", F.get(F.col("_f"), 0))
-    log = F.when(F.col("status") == "doc", F.get(F.col("_f"), 1))
-    d = d.withColumn("data", data).withColumn("log", log)
+    d = df.withColumn("status", status)
+    is_doc = F.col("status") == "doc"
+    d = d.withColumn("data", F.when(is_doc, first_field(ln))).withColumn("log", F.when(is_doc, second_field(ln)))
     doc = F.when(F.col("status") != "bad", F.to_json(F.struct(F.col("data"), F.col("log"))))
-    return d.withColumn("doc", doc).drop("_f")
+    return d.withColumn("doc", doc)
 
 
 def format_times(df: DataFrame, cols: Sequence[str], pattern: str = TIME_FORMAT,
