@@ -47,18 +47,22 @@ def rows_per_block_for(df: DataFrame, rows_per_block: int | None = None) -> int:
 
 
 def block_number(df: DataFrame, on, rows_per_block: int | None = None,
-                 max_blocks: int = MAX_BLOCKS) -> Column:
+                 max_blocks: int = MAX_BLOCKS, stats_from: DataFrame | None = None) -> Column:
     """A non-decreasing block number for numeric column ``on`` of ``df``.
 
     The value range of ``on`` is cut into ``ceil(count / rows_per_block)``
-    equal-width ranges (at most ``max_blocks``).  The width comes from a
-    scalar subquery over ``df``, so the expression stays lazy and deterministic.
+    equal-width ranges, at least as many as the session's default parallelism
+    (so small inputs still use every core) and at most ``max_blocks``.  The width comes from a
+    scalar subquery, so the expression stays lazy and deterministic.  The
+    subquery reads ``stats_from`` when given (a cheaper frame with the same
+    column, such as the raw table before parsing), else ``df``.
     """
     rows_per_block = rows_per_block_for(df, rows_per_block)
     on = _col(on).cast("long")
-    stats = df.agg(F.min(on).alias("lo"), F.max(on).alias("hi"), F.count(on).alias("n"))
+    stats = (stats_from if stats_from is not None else df).agg(F.min(on).alias("lo"), F.max(on).alias("hi"), F.count(on).alias("n"))
+    min_blocks = min(max_blocks, max(1, df.sparkSession.sparkContext.defaultParallelism))
     nblocks = F.least(F.lit(max_blocks).cast("long"),
-                      F.greatest(F.lit(1).cast("long"), F.ceil(F.col("n") / F.lit(rows_per_block))))
+                      F.greatest(F.lit(min_blocks).cast("long"), F.ceil(F.col("n") / F.lit(rows_per_block))))
     width = F.greatest(F.lit(1).cast("long"), F.ceil((F.col("hi") - F.col("lo") + 1) / nblocks))
     lo = stats.select(F.col("lo")).scalar()
     w = stats.select(width.alias("w")).scalar()
@@ -96,16 +100,17 @@ def _merge(op: str, carry: Column, within: Column) -> Column:
 
 
 def running(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, aggs: Sequence[Running],
-            rows_per_block: int | None = None, max_blocks: int = MAX_BLOCKS) -> DataFrame:
+            rows_per_block: int | None = None, max_blocks: int = MAX_BLOCKS,
+            stats_from: DataFrame | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order`` using the block prefix scan.
 
     ``block_on`` is a numeric column that is non-decreasing in ``order`` (usually
     its first column); ``order`` must give a total order within each key.
-    Keys are matched null-safely.
+    Keys are matched null-safely.  ``stats_from`` is passed to :func:`block_number`.
     """
     keys = list(keys)
     order_cols = [_col(c) for c in order]
-    d = df.withColumn(BLOCK, block_number(df, block_on, rows_per_block, max_blocks))
+    d = df.withColumn(BLOCK, block_number(df, block_on, rows_per_block, max_blocks, stats_from))
     part = [*keys, BLOCK]
 
     per_block = d.groupBy(*part).agg(

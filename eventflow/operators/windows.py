@@ -35,25 +35,28 @@ def window_start_ms(ts_ms, size_ms: int) -> Column:
 
 
 def watermark(df: DataFrame, ts_ms: str, order: str, delay="10 seconds",
-              max_name: str = "max_ts_ms", wm_name: str = "watermark_ms") -> DataFrame:
+              max_name: str = "max_ts_ms", wm_name: str = "watermark_ms",
+              stats_from: DataFrame | None = None) -> DataFrame:
     """Trace the watermark in arrival ``order`` across all keys (batch form).
 
     Adds ``max_ts_ms``, the largest ``ts_ms`` up to and including the row
     (never below 0) and ``watermark_ms``, the largest ``ts_ms`` of earlier rows
     (starting from 0) minus ``delay``.  Computed with the block prefix scan, so
-    the whole table is never in one task.
+    the whole table is never in one task.  ``stats_from`` is an optional
+    cheaper frame holding the same ``order`` column, for the block statistics.
     """
     d = running(df, [], order, [order], [
         Running("_max_incl", F.col(ts_ms), "max", True),
         Running("_max_excl", F.col(ts_ms), "max", False),
-    ])
+    ], stats_from=stats_from)
     return (d.withColumn(max_name, F.greatest(F.lit(0).cast("long"), F.col("_max_incl")))
              .withColumn(wm_name, F.greatest(F.lit(0).cast("long"), F.coalesce(F.col("_max_excl"), F.lit(0)))
                          - F.lit(_ms(delay)))
              .drop("_max_incl", "_max_excl"))
 
 
-def late_events(df: DataFrame, ts_ms: str, order: str, size="3 seconds", delay="10 seconds") -> DataFrame:
+def late_events(df: DataFrame, ts_ms: str, order: str, size="3 seconds", delay="10 seconds",
+                stats_from: DataFrame | None = None) -> DataFrame:
     """Flag rows a windowed stream with no allowed lateness would drop (batch audit).
 
     Adds ``max_ts_ms``, ``watermark_ms``, ``window_start_ms`` and ``is_late``:
@@ -62,7 +65,7 @@ def late_events(df: DataFrame, ts_ms: str, order: str, size="3 seconds", delay="
     alone is not enough.
     """
     size_ms = _ms(size)
-    d = watermark(df, ts_ms, order, delay)
+    d = watermark(df, ts_ms, order, delay, stats_from=stats_from)
     d = d.withColumn("window_start_ms", window_start_ms(ts_ms, size_ms))
     return d.withColumn("is_late", F.col("window_start_ms") + F.lit(size_ms - 1) <= F.col("watermark_ms"))
 

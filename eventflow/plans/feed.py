@@ -52,13 +52,15 @@ def arrival_time_text(spark: SparkSession, base: str) -> DataFrame:
 def watermark_trace(spark: SparkSession, base: str) -> DataFrame:
     """For each valid event in arrival order: the largest event time so far and the 10 s watermark."""
     ev = valid_events(spark, base).select("feed_id", "code", "ts_ms")
-    return watermark(ev, "ts_ms", "feed_id", DELAY).select(
+    ids = feed(spark, base).select("feed_id")
+    return watermark(ev, "ts_ms", "feed_id", DELAY, stats_from=ids).select(
         "feed_id", "code", "ts_ms", "max_ts_ms", "watermark_ms")
 
 
 def _audited(spark: SparkSession, base: str, extra=()) -> DataFrame:
     ev = valid_events(spark, base).select("feed_id", "code", "ts_ms", *extra)
-    return late_events(ev, "ts_ms", "feed_id", WINDOW, DELAY)
+    ids = feed(spark, base).select("feed_id")
+    return late_events(ev, "ts_ms", "feed_id", WINDOW, DELAY, stats_from=ids)
 
 
 def late_event_audit(spark: SparkSession, base: str) -> DataFrame:
