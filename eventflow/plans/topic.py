@@ -40,16 +40,19 @@ def topic_payload_decode(spark: SparkSession, base: str) -> DataFrame:
     return decoded(spark, base).select("topic", "msg_partition", "msg_offset", "ts", "line")
 
 
-def once(df: DataFrame) -> DataFrame:
-    """One row per (msg_partition, msg_offset): redelivered copies are identical, keep one."""
-    return df.dropDuplicates(["msg_partition", "msg_offset"])
+def once(df: DataFrame, *extra: str) -> DataFrame:
+    """One row per (msg_partition, msg_offset[, extra]): redelivered copies are identical, keep one.
+
+    Jobs call this on their projected fields, after parsing, so the shuffle
+    that removes copies moves a few columns rather than whole payloads.
+    """
+    return df.dropDuplicates(["msg_partition", "msg_offset", *extra])
 
 
 def client_events(spark: SparkSession, base: str) -> DataFrame:
-    """Client-event records, each once, parsed: ``doc`` (variant) and ``status``."""
+    """Client-event records parsed: ``doc`` (variant) and ``status``; copies not yet removed."""
     J.allow_duplicate_keys(spark)
-    d = once(decoded(spark, base, CLIENT_EVENTS))
-    return J.parse_json_records(d, "line", "doc", "status")
+    return J.parse_json_records(decoded(spark, base, CLIENT_EVENTS), "line", "doc", "status")
 
 
 def client_objects(spark: SparkSession, base: str) -> DataFrame:
@@ -59,26 +62,26 @@ def client_objects(spark: SparkSession, base: str) -> DataFrame:
 def client_event_parse(spark: SparkSession, base: str) -> DataFrame:
     """Classify each client event as object, other or invalid JSON and pull out et, vtm, client_type."""
     d = client_events(spark, base)
-    return d.select(
+    return once(d.select(
         "msg_partition", "msg_offset", "status",
         J.json_string("doc", "$.et").alias("et"),
         J.json_integer("doc", "$.vtm").alias("vtm"),
         F.when(J.json_is_object("doc", "$.body"), J.json_string("doc", "$.body.client_type")).alias("client_type"),
-    )
+    ))
 
 
 def client_room_lookup(spark: SparkSession, base: str) -> DataFrame:
     """The room of each client event from its body, or ``NO_ROOM``."""
     d = client_objects(spark, base)
     room = F.when(J.json_is_object("doc", "$.body"), J.json_string("doc", "$.body.room"))
-    return d.select("msg_partition", "msg_offset", F.coalesce(room, F.lit("NO_ROOM")).alias("room"))
+    return once(d.select("msg_partition", "msg_offset", F.coalesce(room, F.lit("NO_ROOM")).alias("room")))
 
 
 def client_platform_recode(spark: SparkSession, base: str) -> DataFrame:
     """Client type recoded into a platform group, first matching case wins."""
-    d = client_objects(spark, base).select(
+    d = once(client_objects(spark, base).select(
         "msg_partition", "msg_offset",
-        F.when(J.json_is_object("doc", "$.body"), J.json_string("doc", "$.body.client_type")).alias("client_type"))
+        F.when(J.json_is_object("doc", "$.body"), J.json_string("doc", "$.body.client_type")).alias("client_type")))
     cases = [(F.col("client_type").isin(*types), group) for group, types in PLATFORMS]
     return d.withColumn("platform", rel.recode("client_type", cases, "unknown"))
 
@@ -94,7 +97,7 @@ def profile_language_rows(spark: SparkSession, base: str) -> DataFrame:
                    name.alias("name"), active.alias("is_active"), comp.alias("completeness"),
                    F.schema_of_variant("elem").startswith("OBJECT").alias("_obj"))
     ok = F.col("_obj") & F.col("name").isNotNull() & F.col("is_active").isNotNull() & F.col("completeness").isNotNull()
-    return out.withColumn("ok", F.coalesce(ok, F.lit(False))).drop("_obj")
+    return once(out.withColumn("ok", F.coalesce(ok, F.lit(False))).drop("_obj"), "pos")
 
 
 def language_completeness_fold(spark: SparkSession, base: str) -> DataFrame:
@@ -121,12 +124,13 @@ def profile_language_summary(spark: SparkSession, base: str) -> DataFrame:
 def _room_client_events(spark: SparkSession, base: str) -> DataFrame:
     d = client_objects(spark, base)
     body = J.json_is_object("doc", "$.body")
-    return d.select(
+    return once(d.select(
+        "msg_partition", "msg_offset",
         J.json_string("doc", "$.et").alias("et"),
         J.json_integer("doc", "$.vtm").alias("vtm"),
         F.when(body, J.json_string("doc", "$.body.room")).alias("room"),
         F.when(body, J.json_string("doc", "$.body.client")).alias("client"),
-    ).withColumn("event_time", F.timestamp_millis("vtm"))
+    )).withColumn("event_time", F.timestamp_millis("vtm"))
 
 
 def room_activity_minutes(spark: SparkSession, base: str) -> DataFrame:
@@ -156,15 +160,14 @@ def approx_distinct_clients_per_room_hour(spark: SparkSession, base: str) -> Dat
 
 def payload_validity_report(spark: SparkSession, base: str) -> DataFrame:
     """Per client-event partition: records by payload health."""
-    J.allow_duplicate_keys(spark)
-    d = once(records(spark, base).where(F.col("topic") == CLIENT_EVENTS))
-    d = d.withColumn("line", decode_utf8("value"))
-    d = J.parse_json_records(d, "line", "doc", "status")
     raw = F.col("value").cast("string")
+    d = once(client_events(spark, base).select(
+        "msg_partition", "msg_offset", "status", F.col("value").isNull().alias("_null"),
+        (F.col("value").isNotNull() & ~F.is_valid_utf8(raw)).alias("_bad")))
     return d.groupBy("msg_partition").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.count_if(F.col("value").isNotNull() & ~F.is_valid_utf8(raw)).alias("bad_utf8"),
+        F.count_if("_null").alias("null_values"),
+        F.count_if("_bad").alias("bad_utf8"),
         F.count_if(F.col("status") == "object").alias("objects"),
         F.count_if(F.col("status") == "other").alias("others"),
         F.count_if(F.col("status") == "invalid").alias("invalids"),
@@ -202,7 +205,8 @@ def log_source_expectation(spark: SparkSession, base: str) -> DataFrame:
 def log_document_upsert(spark: SparkSession, base: str) -> DataFrame:
     """One search document per ``data/log`` id: first data, last log, number of records."""
     from eventflow.sinks.connectors import upsert_documents
-    d = log_documents(once(log_lines(spark, base)), "line").where(F.col("status") == "doc")
+    d = log_documents(log_lines(spark, base), "line").where(F.col("status") == "doc")
+    d = once(d.select("msg_partition", "msg_offset", "ts", "data", "log"))
     d = d.withColumn("id", F.concat_ws("/", "data", "log"))
     return upsert_documents(d, "id", "data", "log", ["ts", "msg_partition", "msg_offset"])
 
