@@ -11,24 +11,21 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from eventflow.session import ship_package
+from eventflow.sources.lines import from_rows
+
+__all__ = ["from_rows", "rich_map", "flat_map", "window_apply", "custom_sink", "PartFileWriter",
+           "console_lines", "print_rows"]
 
 
 def _schema(s) -> StructType:
     return s if isinstance(s, StructType) else StructType.fromDDL(s)
 
 
-def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str, seq: str = "seq") -> DataFrame:
-    """Literal rows as a table in list order, numbered from 1 in ``seq``."""
-    s = _schema(schema)
-    out = StructType([StructField(seq, LongType(), False), *s.fields])
-    return spark.createDataFrame([(i + 1, *r) for i, r in enumerate(rows)], out)
-
-
 def rich_map(df: DataFrame, fn: Callable[[dict, object], dict], schema, open_fn: Callable[[], object] | None = None,
              close_fn: Callable[[object], None] | None = None) -> DataFrame:
     """One row in, one row out with per-task set-up and tear-down.

@@ -2,7 +2,6 @@
 the whole table (JSON payloads, UTF-8 decoding, log documents, cell lookups, estimates)."""
 
 import json
-import math
 import os
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
