@@ -48,10 +48,22 @@ def cell_row_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return C.cells_pivot(cell_table_apply(spark, base), "basic", SNAPSHOT_QUALIFIERS)
 
 
-def write_cell_table(spark: SparkSession, base: str, table: str, location: str | None = None) -> DataFrame:
-    """Drop and recreate ``table``, apply the log, and write the final cells into it."""
-    ok, _ = C.split_mutations(mutations(spark, base), FAMILIES)
+def apply_mutation_log(spark: SparkSession, table: str, mutations_df: DataFrame, location: str | None = None,
+                       quarantine: str | None = None) -> DataFrame:
+    """Drop and recreate cell table ``table``, apply the mutation log, and write the final cells into it.
+
+    Mutations naming an unknown family change nothing; they are written to
+    ``quarantine`` (Parquet) when a path is given.
+    """
+    ok, bad = C.split_mutations(mutations_df, FAMILIES)
+    if quarantine:
+        bad.write.mode("overwrite").parquet(quarantine)
     cols = C.cells_create(spark, table, FAMILIES, location).columns
     final = C.cells_apply(C.cells_create(spark), ok, "mutation_id")
     final.select(*cols).write.insertInto(table, overwrite=True)
     return spark.table(table)
+
+
+def write_cell_table(spark: SparkSession, base: str, table: str, location: str | None = None) -> DataFrame:
+    """The mutation log of ``base`` applied to a freshly created ``table``."""
+    return apply_mutation_log(spark, table, mutations(spark, base), location)

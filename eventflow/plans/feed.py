@@ -259,3 +259,46 @@ def code_files(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_dir(spark, "code-files")
     write_by_key(valid_events(spark, base), out, "code", "time_text")
     return read_by_key(spark, out, "code", "value")
+
+
+# --- job entry points ---------------------------------------------------------------------------
+
+def split_feed(spark: SparkSession, base: str, main: str, quarantine: str, mode: str = "errorifexists") -> None:
+    """Parse the feed once; valid events go to ``main`` and bad lines with their reason to
+    ``quarantine`` (both Parquet).  A bad line never stops the job."""
+    parsed = parsed_feed(spark, base)
+    parsed.where(F.col("status") == "ok").select("feed_id", "arrived_at", "channel", "code", "ts", "ts_ms") \
+        .write.mode(mode).parquet(main)
+    parsed.where(F.col("status") == "bad").select("feed_id", "channel", "line", "reason") \
+        .write.mode(mode).parquet(quarantine)
+
+
+def write_rolled_parts(spark: SparkSession, base: str, output: str, mode: str = "errorifexists") -> None:
+    """Write each channel's lines as ``channel=<c>/part=<n>`` folders rolled at 1 MiB, in feed order."""
+    from eventflow.sinks.files import roll_by_size, write_parts
+    d = feed(spark, base).where(F.col("line").isNotNull()).select("feed_id", "channel", "line")
+    write_parts(roll_by_size(d, "channel", "feed_id", "line", CHANNEL_PART_BYTES), output, "channel", "part", "line",
+                mode)
+
+
+def run_feed_archive(spark: SparkSession, source: str, output: str, checkpoint: str,
+                     max_records_per_file: int | None = None, available_now: bool = False):
+    """Stream every non-null feed line into daily ``bucket=yyyy-MM-dd`` folders of its arrival day."""
+    from eventflow.sinks.files import time_bucket
+    from eventflow.sources.tables import read_table_stream
+    from eventflow.streaming.jobs import run_archive
+    ensure_utc(spark)
+    d = read_table_stream(spark, source, "event_feed", 1).where(F.col("line").isNotNull())
+    return run_archive(d, output, checkpoint, time_bucket("arrived_at", "yyyy-MM-dd"), "line",
+                       max_records_per_file, available_now)
+
+
+def run_sequence(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = False):
+    """Stream the feed, numbering every row from 1 within its channel; the counters are checkpointed."""
+    from eventflow.sources.tables import read_table_stream
+    from eventflow.streaming.jobs import run_checkpointed
+    from eventflow.streaming.state import running_count_stream
+    ensure_utc(spark)
+    d = read_table_stream(spark, source, "event_feed", 1).select("feed_id", "channel")
+    return run_checkpointed(running_count_stream(d, ["channel"], ["feed_id"], "n"), output, checkpoint,
+                            available_now=available_now)

@@ -84,3 +84,13 @@ def custom_flat_map(spark: SparkSession, base: str) -> DataFrame:
         return ({"line_id": row["line_id"], "pos": i, "token": t} for i, t in enumerate(line.split()))
 
     return flat_map(lines(spark, base).select("line_id", "line"), fn, "line_id bigint, pos int, token string")
+
+
+def run_text_word_count(spark: SparkSession, source: str, output: str, mode: str = "errorifexists") -> DataFrame:
+    """Batch word count job: read the text files under ``source``, count single-space tokens
+    (case kept), and write ``(word, n)`` as Parquet to ``output``."""
+    from eventflow.functions.text import word_count
+    from eventflow.sources.lines import read_lines
+    counts = word_count(read_lines(spark, source), "line", "spaces")
+    counts.write.mode(mode).parquet(output)
+    return spark.read.parquet(output)

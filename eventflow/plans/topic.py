@@ -246,3 +246,63 @@ def literal_rows(spark: SparkSession, base: str) -> DataFrame:
             .groupBy(F.col("data").alias("value")).agg(F.count(F.lit(1)).alias("docs")))
     return side.join(docs, "value", "left").select(
         "seq", "value", F.coalesce("docs", F.lit(0)).alias("docs")).orderBy("seq")
+
+
+# --- job entry points ---------------------------------------------------------------------------
+
+def check_log_sources(spark: SparkSession, base: str, fail: bool = False) -> DataFrame:
+    """Compare the log sources received with the expected set once the input is read.
+
+    Returns the problems; with ``fail=True`` raises when there are any, naming
+    up to twenty of them.
+    """
+    problems = log_source_expectation(spark, base)
+    if fail:
+        sample = problems.limit(20).collect()
+        if sample:
+            raise AssertionError("log sources differ from the expected set: "
+                                 + ", ".join(f"{r.value!r} {r.problem}" for r in sample))
+    return problems
+
+
+def run_log_indexing(spark: SparkSession, source: str, index: str, send, checkpoint: str,
+                     quarantine: str | None = None, batch_size: int = 1000, available_now: bool = False):
+    """Stream application log records from the folder ``source`` into index ``index``.
+
+    One index request per ``doc`` or ``empty`` line, no document id, sent from
+    the executors by ``send`` in bulk batches; ``bad`` lines go to
+    ``quarantine``.  A replayed micro-batch is sent again: delivery is at least
+    once.
+    """
+    from eventflow.sinks.connectors import index_documents
+    from eventflow.sources.tables import read_table_stream
+    ensure_utc(spark)
+    recs = read_table_stream(spark, source, "topic_records", 1)
+    recs = recs.where((F.col("topic") == APP_LOGS) & F.col("value").isNotNull())
+    docs = log_documents(recs.withColumn("line", decode_utf8("value")), "line")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        index_documents(batch.where(F.col("status") != "bad"), index, send, batch_size)
+        if quarantine:
+            (batch.where(F.col("status") == "bad").select("msg_partition", "msg_offset", "line")
+             .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+
+    w = docs.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    return w.start()
+
+
+def run_topic_relay(spark: SparkSession, servers: str, source_topic: str, target_topic: str, checkpoint: str):
+    """Relay a topic's records to another topic as keyless UTF-8 text values (at least once)."""
+    from eventflow.sinks.connectors import kafka_messages, read_kafka, write_kafka
+    recs = read_kafka(spark, servers, source_topic, "earliest", stream=True)
+    msgs = kafka_messages(recs.where(F.col("value").isNotNull()).withColumn("line", decode_utf8("value")), "line")
+    return write_kafka(msgs, servers, target_topic, checkpoint)
+
+
+def run_topic_archive(records: DataFrame, topic: str, output: str, checkpoint: str, pattern: str,
+                      max_records_per_file: int | None = None, available_now: bool = False):
+    """Archive one topic's payloads as text lines under receipt-time buckets (``pattern``)."""
+    from eventflow.streaming.jobs import run_archive
+    d = records.where((F.col("topic") == topic) & F.col("value").isNotNull()).withColumn("line", decode_utf8("value"))
+    return run_archive(d, output, checkpoint, time_bucket("ts", pattern), "line", max_records_per_file, available_now)

@@ -180,3 +180,43 @@ def track_states_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str]
 
     return scan_with_state(df, keys, order, step, f"{_fields(df, keep)}, state_before string, state_after string",
                            "state string")
+
+
+def account_outcomes_stream(df: DataFrame, name: str = "name", credential: str = "credential", op: str = "op",
+                            order: str = "request_id") -> DataFrame:
+    """Stream form of the account rules: ``(order, name, outcome, error_code, reason)`` per request.
+
+    Per name, the state holds the registration's request id and a SHA-256
+    digest of its credential, so credentials never reach the state store, the
+    checkpoint or the output.
+    """
+    from pyspark.sql import functions as F
+
+    from eventflow.operators.accounts import LOGIN, NAME_REQUIRED, REGISTER, UNKNOWN_OPERATION
+    d = df.select(order, name, op, F.sha2(F.col(credential), 256).alias("_digest"))
+
+    def step(key, pdf, st):
+        reg_id, reg_digest = st if st else (None, None)
+        out = []
+        for rid, nm, o, dg in pdf[[order, name, op, "_digest"]].itertuples(index=False, name=None):
+            dg = None if pd.isna(dg) else dg
+            if nm is None or (isinstance(nm, float) and pd.isna(nm)) or nm == "":
+                out.append((rid, nm, "error", NAME_REQUIRED[0], NAME_REQUIRED[1]))
+            elif not pd.isna(o) and int(o) == REGISTER:
+                if reg_id is None:
+                    reg_id, reg_digest = int(rid), dg
+                    out.append((rid, nm, "registered", None, None))
+                else:
+                    out.append((rid, nm, "already_registered", None, None))
+            elif not pd.isna(o) and int(o) == LOGIN:
+                ok = reg_id is not None and reg_id < rid and reg_digest is not None and dg == reg_digest
+                out.append((rid, nm, "login_ok" if ok else "login_failed", None, None))
+            else:
+                out.append((rid, nm, "error", UNKNOWN_OPERATION[0], UNKNOWN_OPERATION[1]))
+        res = pd.DataFrame(out, columns=[order, name, "outcome", "error_code", "reason"])
+        res["error_code"] = res["error_code"].astype("Int32")
+        return res, ((reg_id, reg_digest) if reg_id is not None else None)
+
+    return scan_with_state(d, [name], [order], step,
+                           f"`{order}` bigint, `{name}` string, outcome string, error_code int, reason string",
+                           "reg_id bigint, reg_digest string")
