@@ -126,8 +126,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: M
     """Exact per-key quantiles: the ``q`` quantile is the value at 1-based rank ``ceil(q * n)``.
 
     Rows are first reduced to a histogram of ``(key, value, count)`` with a
-    partial aggregate, so a key with many rows but few distinct values stays
-    small; the cumulative count over each key's histogram then finds the rank.
+    partial aggregate; the cumulative count then runs over each key's
+    histogram.  A key's task therefore holds one row per *distinct* value, a
+    number bounded by the value domain (for millisecond lags, the span of lags
+    seen) rather than by the number of rows, so it does not grow with the data.
     """
     hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     w_all = Window.partitionBy(*keys)
