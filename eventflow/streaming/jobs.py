@@ -151,3 +151,27 @@ def run_metered(df: DataFrame, output: str, checkpoint: str, metrics: str, fmt:
 def metered_rows(spark: SparkSession, metrics: str) -> DataFrame:
     """Total rows recorded by :func:`run_metered`: one row, ``rows``."""
     return spark.read.parquet(metrics).agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"))
+
+
+def stream_by_key(df: DataFrame, output: str, checkpoint: str, key: str, value: str,
+                  available_now: bool = False) -> StreamingQuery:
+    """Streaming fan-out: each ``value`` as a text line in the folder of its ``key``.
+
+    Files become visible only when their micro-batch commits, and a restart on
+    the same checkpoint never writes a batch twice.
+    """
+    out = df.select(F.col(key), F.col(value).cast("string").alias("value"))
+    return run_checkpointed(out, output, checkpoint, fmt="text", partition_by=[key], available_now=available_now)
+
+
+def custom_sink_stream(df: DataFrame, checkpoint: str, open_fn, write_fn, close_fn,
+                       available_now: bool = False) -> StreamingQuery:
+    """Hand every micro-batch to a per-task writer (``open``, ``write`` per row, ``close(ctx, error)``)."""
+    from eventflow.operators.udf import custom_sink
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        custom_sink(batch, open_fn, write_fn, close_fn)
+
+    w = df.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=CHECKPOINT_INTERVAL)
+    return w.start()

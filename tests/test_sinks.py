@@ -75,3 +75,21 @@ def test_kafka_messages_and_console_lines_and_literals(spark):
     assert console_lines(spark.createDataFrame([(1, None)], "a int, b string")).first()[0] == "1 | null"
     lit = from_rows(spark, [("x",), ("y",)], "v string")
     assert rows(lit.orderBy("seq")) == [(1, "x"), (2, "y")]
+
+
+def test_window_apply_sees_each_window_whole(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    from eventflow.operators.udf import window_apply
+    base = dt.datetime(2024, 3, 1)
+    df = spark.createDataFrame([("a", base + dt.timedelta(seconds=s), s) for s in [0, 1, 2, 4, 5, 9]],
+                               "key string, ts timestamp, v long")
+
+    def spread(key, pdf):
+        return pd.DataFrame({"key": [key[0]], "window_start": [key[1]], "spread": [int(pdf.v.max() - pdf.v.min())]})
+
+    got = sorted(rows(window_apply(df, ["key"], "ts", "3 seconds", spread,
+                                   "key string, window_start timestamp, spread long"), "spread"))
+    assert got == [(0,), (1,), (2,)]

@@ -144,3 +144,59 @@ def test_code_files_and_metered_stream(spark, small, tmp_path):
     assert jobs.metered_rows(spark, str(tmp_path / "metrics")).first().rows == total
     assert spark.read.parquet(str(tmp_path / "pass")).count() == total
     assert b.where(F.col("code").isNull()).count() == 0
+
+
+def test_time_window_sums_on_a_stream_match_batch(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from eventflow.operators.windows import session_sum, window_sum
+    base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    # made-up keyed amounts at rising times; the last row is a far-future marker that closes windows
+    secs = [0, 5, 29, 30, 31, 61, 95, 100, 131, 200]
+    rows = [(i + 1, base + dt.timedelta(seconds=s), f"{'k' if i % 3 else 'j'},{i}") for i, s in enumerate(secs)]
+    rows.append((len(rows) + 1, base + dt.timedelta(days=1), "zz,0"))
+    src = str(tmp_path / "in")
+    os.makedirs(src)
+    for i, (seq, ts, line) in enumerate(rows):
+        t = pa.table({"seq": [seq], "sent_at": pa.array([ts], pa.timestamp("us", "UTC")), "line": [line]})
+        p = os.path.join(src, f"part-{i:04d}.parquet")
+        pq.write_table(t, p)
+        os.utime(p, (time.time() - 1000 + i, time.time() - 1000 + i))
+    batch = split_pairs(spark.read.parquet(src), "line").where("key != 'zz'")
+    stream = split_pairs(read_table_stream(spark, src, "pair_lines", 1), "line").withWatermark("sent_at", "0 seconds")
+    cases = {
+        "tumbling": (window_sum(stream, ["key"], "sent_at", "amount", "30 seconds"),
+                     window_sum(batch, ["key"], "sent_at", "amount", "30 seconds")),
+        "sliding": (window_sum(stream, ["key"], "sent_at", "amount", "30 seconds", "10 seconds"),
+                    window_sum(batch, ["key"], "sent_at", "amount", "30 seconds", "10 seconds")),
+        "session": (session_sum(stream, ["key"], "sent_at", "amount", "30 seconds"),
+                    session_sum(batch, ["key"], "sent_at", "amount", "30 seconds")),
+    }
+    for name, (s, b) in cases.items():
+        out = str(tmp_path / f"out-{name}")
+        collect_stream(s, out, str(tmp_path / f"ck-{name}"))
+        got = oracle.rows_of_spark(spark.read.parquet(out).where("key != 'zz'").select(*b.columns))
+        assert not oracle.diff(got, oracle.rows_of_spark(b)), (name, oracle.diff(got, oracle.rows_of_spark(b)))
+
+
+def test_keyless_count_windows_and_key_fan_out_on_a_stream(spark, small, tmp_path):
+    from eventflow.sinks.files import read_by_key
+    from eventflow.streaming.state import count_window_all_stream
+    src = str(tmp_path / "in")
+    split_into_files(f"{small}/pair_lines.parquet", src, "seq", 3)
+    s = pair_stream(spark, src)
+    out = str(tmp_path / "all")
+    collect_stream(count_window_all_stream(s.where("amount is not null").select("seq", "amount"), ["seq"],
+                                           "amount", 2), out, str(tmp_path / "ck"))
+    b = split_pairs(spark.read.parquet(f"{small}/pair_lines.parquet"), "line").where("amount is not null")
+    want = run.count_window_all(b.select("seq", "amount"), ["seq"], "amount", 2)
+    assert not oracle.diff(oracle.rows_of_spark(spark.read.parquet(out).select("window_no", "total")),
+                           oracle.rows_of_spark(want))
+    keyed = pair_stream(spark, src).where("key is not null")
+    run_all(jobs.stream_by_key(keyed, str(tmp_path / "kv"), str(tmp_path / "ck-kv"), "key", "value",
+                               available_now=True))
+    got = oracle.rows_of_spark(read_by_key(spark, str(tmp_path / "kv"), "key"))
+    assert not oracle.diff(got, oracle.rows_of_spark(b.union(split_pairs(spark.read.parquet(
+        f"{small}/pair_lines.parquet"), "line").where("amount is null and key is not null")).select("key", "value")))
