@@ -110,16 +110,43 @@ def sliding_sum(df, keys, ts, value, size="30 seconds", slide="10 seconds"):
     return window_sum(df, keys, ts, value, size, slide)
 
 
+def session_starts(df: DataFrame, keys: Sequence[str], ts: str, gap="30 seconds", start: str = "session_start") -> DataFrame:
+    """Add each row's session start: sessions of a key close ``gap`` after their last row.
+
+    A row opens a new session when it comes more than ``gap`` after the
+    previous row of its key (rows exactly ``gap`` apart share a session).  Both
+    steps are running maxima computed with the block prefix scan: the previous
+    row's time (rows strictly before), then the latest session-opening time so
+    far.  A hot key is therefore spread over many tasks, and rows with equal
+    times give the same result in any order.
+    """
+    gap_us = _ms(gap) * 1000
+    base = df.withColumn("_t", F.unix_micros(F.col(ts)))
+    times = base.select("_t")
+    d = running(base, keys, "_t", ["_t"], [Running("_prev", F.col("_t"), "max", False)], stats_from=times)
+    opens = F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us), F.col("_t"))
+    d = d.withColumn("_open", opens)
+    d = running(d, keys, "_t", ["_t"], [Running("_start", F.col("_open"), "max", True)], stats_from=times)
+    return d.withColumn(start, F.timestamp_micros("_start")).drop("_t", "_prev", "_open", "_start")
+
+
 def session_sum(df: DataFrame, keys: Sequence[str], ts: str, value: str, gap="30 seconds") -> DataFrame:
     """Sum ``value`` per key over sessions that close ``gap`` after their last row.
 
     Rows exactly ``gap`` apart share a session.  Output: ``keys, session_start,
     session_end, n, total`` where ``session_end`` is the last row's time plus
-    ``gap``.  Sessions of a key are first merged inside each map task, so a
-    hot key reaches the final merge as a few partial sessions, not as all rows.
+    ``gap``.  On batch input the sessions come from :func:`session_starts`, so
+    a hot key is never gathered in one task; on a stream Spark's
+    ``session_window`` with a watermark gives the same sessions.
     """
-    sw = F.session_window(F.col(ts), gap)
-    return (df.groupBy(*keys, sw.alias("s"))
-              .agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"))
-              .select(*keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                      "n", "total"))
+    if df.isStreaming:
+        sw = F.session_window(F.col(ts), gap)
+        return (df.groupBy(*keys, sw.alias("s"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"))
+                  .select(*keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+                          "n", "total"))
+    s = session_starts(df, keys, ts, gap)
+    return (s.groupBy(*keys, "session_start")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"), F.max(ts).alias("_last"))
+             .select(*keys, "session_start", (F.col("_last") + F.expr(f"INTERVAL {_ms(gap)} MILLISECONDS"))
+                     .alias("session_end"), "n", "total"))

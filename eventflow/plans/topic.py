@@ -143,10 +143,13 @@ def room_activity_minutes(spark: SparkSession, base: str) -> DataFrame:
 
 def client_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per client, event-time sessions closed by 30 minutes of inactivity."""
+    from eventflow.operators.windows import session_starts
     d = _room_client_events(spark, base).where(F.col("vtm").isNotNull() & F.col("client").isNotNull())
-    return (d.groupBy("client", F.session_window("event_time", "30 minutes").alias("s"))
-             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("room").alias("rooms"))
-             .select("client", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+    s = session_starts(d.select("client", "room", "event_time"), ["client"], "event_time", "30 minutes")
+    return (s.groupBy("client", "session_start")
+             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("room").alias("rooms"),
+                  F.max("event_time").alias("_last"))
+             .select("client", "session_start", (F.col("_last") + F.expr("INTERVAL 30 MINUTES")).alias("session_end"),
                      "events", "rooms"))
 
 
