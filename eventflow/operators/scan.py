@@ -34,6 +34,7 @@ MAX_BLOCKS = 1 << 18
 ROWS_PER_BLOCK_CONF = "eventflow.scan.rowsPerBlock"
 
 BLOCK = "_blk"
+KEY = "_key"
 
 
 def _col(c) -> Column:
@@ -106,24 +107,30 @@ def running(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, aggs:
 
     ``block_on`` is a numeric column that is non-decreasing in ``order`` (usually
     its first column); ``order`` must give a total order within each key.
-    Keys are matched null-safely.  ``stats_from`` is passed to :func:`block_number`.
+    Null keys form their own group.  ``stats_from`` is passed to
+    :func:`block_number`.
+
+    The keys travel as one struct column: a struct is never null and compares
+    its null fields as equal, so the carry-in join is a plain equi-join on
+    ``(keys, block)`` and the row-level window reuses that join's partitioning
+    instead of shuffling the rows a second time.
     """
     keys = list(keys)
     order_cols = [_col(c) for c in order]
-    d = df.withColumn(BLOCK, block_number(df, block_on, rows_per_block, max_blocks, stats_from))
-    part = [*keys, BLOCK]
+    kcol = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    d = (df.withColumn(KEY, kcol)
+           .withColumn(BLOCK, block_number(df, block_on, rows_per_block, max_blocks, stats_from)))
+    part = [KEY, BLOCK]
 
     per_block = d.groupBy(*part).agg(
         *[_WITHIN[a.op](_col(a.value)).alias(f"_b{i}") for i, a in enumerate(aggs)])
-    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(
-        *[F.col(c).alias(f"_k{j}") for j, c in enumerate(part)],
-        *[_ACROSS[a.op](F.col(f"_b{i}")).over(before).alias(f"_c{i}") for i, a in enumerate(aggs)])
+        *part, *[_ACROSS[a.op](F.col(f"_b{i}")).over(before).alias(f"_c{i}") for i, a in enumerate(aggs)])
     if not keys:
         # one row per block, at most max_blocks rows: a proven bound
         carry = F.broadcast(carry)
-    cond = [d[c].eqNullSafe(carry[f"_k{j}"]) for j, c in enumerate(part)]
-    joined = d.join(carry, cond, "inner").drop(*[f"_k{j}" for j in range(len(part))])
+    joined = d.join(carry, part, "inner")
 
     w = Window.partitionBy(*part).orderBy(*order_cols)
     out = joined
@@ -131,7 +138,7 @@ def running(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, aggs:
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if a.inclusive else -1)
         within = _WITHIN[a.op](_col(a.value)).over(frame)
         out = out.withColumn(a.name, _merge(a.op, F.col(f"_c{i}"), within))
-    return out.drop(BLOCK, *[f"_c{i}" for i in range(len(aggs))])
+    return out.drop(KEY, BLOCK, *[f"_c{i}" for i in range(len(aggs))])
 
 
 def row_numbers(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, name: str = "n",
