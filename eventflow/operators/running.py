@@ -25,24 +25,31 @@ def _list(order):
     return list(order) if isinstance(order, (list, tuple)) else [order]
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order, value: str, name: str = "total") -> DataFrame:
-    """For every row, its key's sum of ``value`` over rows up to and including it."""
-    return running(df, keys, _first(order), _list(order), [Running(name, F.col(value), "sum")])
+def running_sum(df: DataFrame, keys: Sequence[str], order, value: str, name: str = "total",
+                stats_from: DataFrame | None = None) -> DataFrame:
+    """For every row, its key's sum of ``value`` over rows up to and including it.
+
+    ``stats_from`` (here and below) is an optional cheaper frame holding the
+    first order column, used only for the block statistics.
+    """
+    return running(df, keys, _first(order), _list(order), [Running(name, F.col(value), "sum")],
+                   stats_from=stats_from)
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order, name: str = "n") -> DataFrame:
+def running_count(df: DataFrame, keys: Sequence[str], order, name: str = "n",
+                  stats_from: DataFrame | None = None) -> DataFrame:
     """For every row, its occurrence number within its key, from 1."""
-    return running(df, keys, _first(order), _list(order), [Running(name, F.lit(1), "count")])
+    return running(df, keys, _first(order), _list(order), [Running(name, F.lit(1), "count")], stats_from=stats_from)
 
 
 def running_sum_seeded(df: DataFrame, keys: Sequence[str], order, value: str, first=1,
-                       name: str = "total") -> DataFrame:
+                       name: str = "total", stats_from: DataFrame | None = None) -> DataFrame:
     """Running sum whose first row per key *emits* ``first`` while storing its own value.
 
     Amounts 100, 1, 1, 100 give 1, 101, 102, 202.
     """
     d = running(df, keys, _first(order), _list(order), [
-        Running(name, F.col(value), "sum"), Running("_rn", F.lit(1), "count")])
+        Running(name, F.col(value), "sum"), Running("_rn", F.lit(1), "count")], stats_from=stats_from)
     return d.withColumn(name, F.when(F.col("_rn") == 1, F.lit(first).cast("long")).otherwise(F.col(name))).drop("_rn")
 
 
@@ -67,25 +74,27 @@ def running_distinct(df: DataFrame, keys: Sequence[str], order, first_name: str
     return running(firsts, [], first_name, [first_name, *keys], [Running(name, F.lit(1), "count")])
 
 
-def sequence_rows(df: DataFrame, order, shard: Sequence[str] = (), name: str = "n") -> DataFrame:
+def sequence_rows(df: DataFrame, order, shard: Sequence[str] = (), name: str = "n",
+                  stats_from: DataFrame | None = None) -> DataFrame:
     """Number rows from 1 in ``order``, per ``shard`` (or over the whole table)."""
-    return running_count(df, list(shard), order, name)
+    return running_count(df, list(shard), order, name, stats_from)
 
 
 def count_window_tumbling(df: DataFrame, keys: Sequence[str], order, value: str, size: int = 100,
-                          total: str = "total") -> DataFrame:
+                          total: str = "total", stats_from: DataFrame | None = None) -> DataFrame:
     """Per key, sums over consecutive blocks of ``size`` rows; a partial last block is not emitted.
 
     Output: ``keys, window_no, total`` with ``window_no`` from 0.
     """
-    r = running_count(df, keys, order, "_r")
+    r = running_count(df, keys, order, "_r", stats_from)
     return (r.groupBy(*keys, ((F.col("_r") - 1) / F.lit(size)).cast("long").alias("window_no"))
              .agg(F.sum(value).alias(total), F.count(F.lit(1)).alias("_n"))
              .where(F.col("_n") == size).drop("_n"))
 
 
 def count_window_sliding(df: DataFrame, keys: Sequence[str], order, value: str, size: int = 100,
-                         slide: int = 10, total: str = "total", end_name: str = "end_seq") -> DataFrame:
+                         slide: int = 10, total: str = "total", end_name: str = "end_seq",
+                         stats_from: DataFrame | None = None) -> DataFrame:
     """Per key, at every ``slide``-th row, the sum over the last ``size`` rows (fewer at the start).
 
     Output: ``keys, window_no, end_seq, total`` with ``window_no = r / slide``.
@@ -97,7 +106,7 @@ def count_window_sliding(df: DataFrame, keys: Sequence[str], order, value: str,
         raise ValueError("size must be a multiple of slide")
     o = _first(order)
     r = running(df, keys, o, _list(order), [
-        Running("_r", F.lit(1), "count"), Running("_s", F.col(value), "sum")])
+        Running("_r", F.lit(1), "count"), Running("_s", F.col(value), "sum")], stats_from=stats_from)
     ends = r.where(F.col("_r") % slide == 0).select(*keys, o, "_r", "_s")
     prev = ends.select(*[F.col(k).alias(f"_p{i}") for i, k in enumerate(keys)],
                        (F.col("_r") + size).alias("_pr"), F.col("_s").alias("_ps"))
@@ -107,6 +116,7 @@ def count_window_sliding(df: DataFrame, keys: Sequence[str], order, value: str,
                     (F.col("_s") - F.coalesce(F.col("_ps"), F.lit(0))).alias(total))
 
 
-def count_window_all(df: DataFrame, order, value: str, size: int = 2, total: str = "total") -> DataFrame:
+def count_window_all(df: DataFrame, order, value: str, size: int = 2, total: str = "total",
+                     stats_from: DataFrame | None = None) -> DataFrame:
     """Count windows with no key: ``window_no, total`` over consecutive blocks of ``size`` rows."""
-    return count_window_tumbling(df, [], order, value, size, total)
+    return count_window_tumbling(df, [], order, value, size, total, stats_from)

@@ -169,7 +169,7 @@ def stateful_sequence(spark: SparkSession, base: str) -> DataFrame:
     """Every feed row numbered from 1 within its channel, in feed order."""
     from eventflow.operators.running import sequence_rows
     d = feed(spark, base).select("feed_id", "channel")
-    return sequence_rows(d, ["feed_id"], ["channel"], "n").select("feed_id", "channel", "n")
+    return sequence_rows(d, ["feed_id"], ["channel"], "n", d.select("feed_id")).select("feed_id", "channel", "n")
 
 
 def key_partitioning(spark: SparkSession, base: str, partitions: int = 16) -> DataFrame:

@@ -19,6 +19,11 @@ def pairs(spark: SparkSession, base: str) -> DataFrame:
     return split_pairs(read_table(spark, base, "pair_lines"), "line")
 
 
+def seqs(spark: SparkSession, base: str) -> DataFrame:
+    """The raw ``seq`` column: a cheap source for the running operators' block statistics."""
+    return read_table(spark, base, "pair_lines").select("seq")
+
+
 def keyed(spark: SparkSession, base: str) -> DataFrame:
     """Lines that have a key (the amount may still be bad)."""
     return pairs(spark, base).where(F.col("key").isNotNull())
@@ -43,13 +48,13 @@ def amount_totals_by_key(spark: SparkSession, base: str) -> DataFrame:
 def key_running_total(spark: SparkSession, base: str) -> DataFrame:
     """For every amount line, its key's total so far, this line included."""
     d = amounts(spark, base).select("seq", "key", "amount")
-    return run.running_sum(d, ["key"], ["seq"], "amount", "total").select("seq", "key", "total")
+    return run.running_sum(d, ["key"], ["seq"], "amount", "total", seqs(spark, base)).select("seq", "key", "total")
 
 
 def keyed_amount_running_sum(spark: SparkSession, base: str) -> DataFrame:
     """Seeded running total per key (first row emits 1) and its ``key,total`` text line."""
     d = amounts(spark, base).select("seq", "key", "amount")
-    r = run.running_sum_seeded(d, ["key"], ["seq"], "amount", 1, "total")
+    r = run.running_sum_seeded(d, ["key"], ["seq"], "amount", 1, "total", seqs(spark, base))
     return r.select("seq", "key", "amount", "total", format_lines(["key", "total"]).alias("line"))
 
 
@@ -85,26 +90,27 @@ def running_distinct_keys(spark: SparkSession, base: str) -> DataFrame:
 def key_occurrence_numbers(spark: SparkSession, base: str) -> DataFrame:
     """Each keyed line's occurrence number within its key."""
     d = keyed(spark, base).select("seq", "key")
-    return run.running_count(d, ["key"], ["seq"], "n").select("seq", "key", "n")
+    return run.running_count(d, ["key"], ["seq"], "n", seqs(spark, base)).select("seq", "key", "n")
 
 
 def count_window_sums(spark: SparkSession, base: str) -> DataFrame:
     """Per key, sums over full blocks of 100 amount lines."""
     d = amounts(spark, base).select("seq", "key", "amount")
-    return run.count_window_tumbling(d, ["key"], ["seq"], "amount", 100).select("key", "window_no", "total")
+    return run.count_window_tumbling(d, ["key"], ["seq"], "amount", 100, "total", seqs(spark, base)).select(
+        "key", "window_no", "total")
 
 
 def count_window_sliding_sums(spark: SparkSession, base: str) -> DataFrame:
     """Per key, at every 10th amount line, the sum of the last 100 (fewer at the start)."""
     d = amounts(spark, base).select("seq", "key", "amount")
-    return run.count_window_sliding(d, ["key"], ["seq"], "amount", 100, 10).select(
+    return run.count_window_sliding(d, ["key"], ["seq"], "amount", 100, 10, stats_from=seqs(spark, base)).select(
         "key", "window_no", "end_seq", "total")
 
 
 def count_window_all_sums(spark: SparkSession, base: str) -> DataFrame:
     """Over all keys, sums of consecutive pairs of amount lines."""
     d = amounts(spark, base).select("seq", "amount")
-    return run.count_window_all(d, ["seq"], "amount", 2).select("window_no", "total")
+    return run.count_window_all(d, ["seq"], "amount", 2, stats_from=seqs(spark, base)).select("window_no", "total")
 
 
 def tumbling_amount_sums(spark: SparkSession, base: str) -> DataFrame:

@@ -44,7 +44,8 @@ def streaming_word_count(spark: SparkSession, base: str) -> DataFrame:
     prefix scan.
     """
     t = word_tokens(spark, base)
-    return running_count(t, ["word"], ["line_id", "pos"], "n").select("line_id", "pos", "word", "n")
+    ids = lines(spark, base).select("line_id")
+    return running_count(t, ["word"], ["line_id", "pos"], "n", ids).select("line_id", "pos", "word", "n")
 
 
 def top_words(spark: SparkSession, base: str, k: int = 100) -> DataFrame:

@@ -62,3 +62,36 @@ def test_time_windows(spark):
         [(s(10), s(40)), (s(20), s(50)), (s(30), s(60))]
     assert sorted(rows(session_sum(timed(spark, [0, 30, 61]), ["key"], "ts", "value"),
                        "session_start", "session_end", "n")) == [(s(0), s(60), 2), (s(61), s(91), 1)]
+
+
+def test_sessions_match_brute_force_with_tiny_blocks(spark):
+    import random
+
+    from eventflow.operators.scan import ROWS_PER_BLOCK_CONF
+    from eventflow.operators.windows import session_starts
+    rnd = random.Random(17)
+    data = []
+    for i in range(600):
+        # a hot key, a null key, repeated times and gaps of exactly the session gap
+        k = "hot" if rnd.random() < 0.4 else rnd.choice(["a", "b", None])
+        s = rnd.choice([rnd.randint(0, 4000), 30 * rnd.randint(0, 100)])
+        data.append((i, k, E + dt.timedelta(seconds=s)))
+    df = spark.createDataFrame(data, "id long, key string, ts timestamp")
+    spark.conf.set(ROWS_PER_BLOCK_CONF, "7")
+    try:
+        got = {r.id: r.session_start for r in session_starts(df, ["key"], "ts", "30 seconds").collect()}
+    finally:
+        spark.conf.unset(ROWS_PER_BLOCK_CONF)
+    want = {}
+    by_key = {}
+    for i, k, ts in data:
+        by_key.setdefault(k, []).append((ts, i))
+    for k, rows_ in by_key.items():
+        rows_.sort()
+        start, prev = None, None
+        for ts, i in rows_:
+            if prev is None or (ts - prev).total_seconds() > 30:
+                start = ts
+            prev = ts
+            want[i] = start
+    assert got == want
