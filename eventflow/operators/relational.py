@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 #: largest side set (rows) that :func:`with_broadcast_set` will attach to every row
-MAX_SIDE_SET_ROWS = 1_000_000
+MAX_SIDE_SET_ROWS = 100_000
 
 
 def _col(c) -> Column:

@@ -109,9 +109,12 @@ def custom_sink(df: DataFrame, open_fn: Callable[[int], object], write_fn: Calla
 class PartFileWriter:
     """A per-task writer of text lines that publishes its file only when the task succeeds.
 
-    Lines go to a hidden in-progress file; on success it is renamed to a file
-    named after the partition and a unique attempt id, on failure it is removed.
-    ``folder`` is any URI Arrow's file systems understand (local, HDFS, S3...).
+    Lines go to a hidden in-progress file unique to the attempt; on success it
+    is renamed to a file named after the partition alone, on failure it is
+    removed.  A retried or speculative attempt of the same partition therefore
+    replaces the same file with the same lines instead of adding a copy, and
+    the hidden files of a lost attempt are ignored by readers.  ``folder`` is
+    any URI Arrow's file systems understand (local, HDFS, S3...).
     """
 
     def __init__(self, folder: str, field: str):
@@ -121,8 +124,8 @@ class PartFileWriter:
         from pyarrow import fs as pafs
         filesystem, root = pafs.FileSystem.from_uri(self.folder)
         filesystem.create_dir(root, recursive=True)
-        name = f"part-{partition:05d}-{uuid.uuid4().hex}.txt"
-        tmp = f"{root}/.{name}.inprogress"
+        name = f"part-{partition:05d}.txt"
+        tmp = f"{root}/.{name}.{uuid.uuid4().hex}.inprogress"
         return {"fs": filesystem, "tmp": tmp, "final": f"{root}/{name}",
                 "out": filesystem.open_output_stream(tmp)}
 
