@@ -175,3 +175,48 @@ def custom_sink_stream(df: DataFrame, checkpoint: str, open_fn, write_fn, close_
     w = df.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=CHECKPOINT_INTERVAL)
     return w.start()
+
+
+def run_changelog(df: DataFrame, output: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Write an update-mode aggregation as a changelog: each micro-batch's changed rows go to
+    ``output/batch_id=<n>`` (a replayed batch overwrites its own folder).
+
+    :func:`latest_rows` turns the changelog into the current table.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    w = df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=CHECKPOINT_INTERVAL)
+    return w.start()
+
+
+def latest_rows(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
+    """The current table of a changelog written by :func:`run_changelog`: per key, the newest row."""
+    log = spark.read.parquet(output)
+    cols = [c for c in log.columns if c not in keys and c != "batch_id"]
+    newest = F.max_by(F.struct(*[F.col(c) for c in cols]), "batch_id")
+    return log.groupBy(*keys).agg(newest.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def event_dedup_stream(parsed: DataFrame, delay: str | None = None) -> DataFrame:
+    """Distinct events of a parsed feed stream: per (code, ts_ms), first arrival and copies so far.
+
+    With ``delay`` the state of an event is dropped once the watermark on its
+    time passes it (bounded state; a copy arriving later than that would start
+    a new entry); without it every event is kept, which is exact.
+    """
+    ok = parsed.where(F.col("status") == "ok")
+    if delay:
+        ok = ok.withWatermark("ts", delay)
+    keys = ["code", "ts_ms"] + (["ts"] if delay else [])
+    out = ok.groupBy(*keys).agg(F.min("feed_id").alias("feed_id"), F.count(F.lit(1)).alias("copies"))
+    return out.select("code", "ts_ms", "feed_id", "copies")
+
+
+def run_event_dedup(spark: SparkSession, source: str, output: str, checkpoint: str, delay: str | None = None,
+                    max_files: int | None = 1, available_now: bool = False) -> StreamingQuery:
+    """Stream the feed folder ``source`` into a changelog of distinct events at ``output``."""
+    ensure_utc(spark)
+    parsed = parse_events(read_table_stream(spark, source, "event_feed", max_files), "line")
+    return run_changelog(event_dedup_stream(parsed, delay), output, checkpoint, available_now)

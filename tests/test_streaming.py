@@ -200,3 +200,16 @@ def test_keyless_count_windows_and_key_fan_out_on_a_stream(spark, small, tmp_pat
     got = oracle.rows_of_spark(read_by_key(spark, str(tmp_path / "kv"), "key"))
     assert not oracle.diff(got, oracle.rows_of_spark(b.union(split_pairs(spark.read.parquet(
         f"{small}/pair_lines.parquet"), "line").where("amount is null and key is not null")).select("key", "value")))
+
+
+def test_event_dedup_changelog_equals_batch_after_restart(spark, small, tmp_path):
+    from eventflow.plans import feed
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    split_into_files(f"{small}/event_feed.parquet", src, "feed_id", 4, 0, 2)
+    run_all(jobs.run_event_dedup(spark, src, out, ck, available_now=True))
+    split_into_files(f"{small}/event_feed.parquet", src, "feed_id", 4, 2, 4)
+    run_all(jobs.run_event_dedup(spark, src, out, ck, available_now=True))
+    got = oracle.rows_of_spark(jobs.latest_rows(spark, out, ["code", "ts_ms"]).select("code", "ts_ms", "feed_id",
+                                                                                       "copies"))
+    want = oracle.rows_of_spark(feed.event_dedup(spark, small))
+    assert not oracle.diff(got, want), oracle.diff(got, want)
