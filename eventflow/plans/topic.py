@@ -309,3 +309,37 @@ def run_topic_archive(records: DataFrame, topic: str, output: str, checkpoint: s
     from eventflow.streaming.jobs import run_archive
     d = records.where((F.col("topic") == topic) & F.col("value").isNotNull()).withColumn("line", decode_utf8("value"))
     return run_archive(d, output, checkpoint, time_bucket("ts", pattern), "line", max_records_per_file, available_now)
+
+
+def client_fields(records: DataFrame) -> DataFrame:
+    """Client-event records (batch or stream) as ``msg_partition, msg_offset, et, vtm, room, client,
+    event_time``; payloads that are not JSON objects are left out."""
+    d = records.where(F.col("topic") == CLIENT_EVENTS).withColumn("line", decode_utf8("value"))
+    d = J.parse_json_records(d, "line", "doc", "status").where(F.col("status") == "object")
+    body = J.json_is_object("doc", "$.body")
+    return d.select(
+        "msg_partition", "msg_offset",
+        J.json_string("doc", "$.et").alias("et"),
+        J.json_integer("doc", "$.vtm").alias("vtm"),
+        F.when(body, J.json_string("doc", "$.body.room")).alias("room"),
+        F.when(body, J.json_string("doc", "$.body.client")).alias("client"),
+    ).withColumn("event_time", F.timestamp_millis("vtm"))
+
+
+def room_activity_stream(records: DataFrame, delay: str = "7 hours") -> DataFrame:
+    """Streaming room activity per minute: events and distinct clients, each window emitted once
+    the watermark on event time (``delay`` behind the latest) passes it.
+
+    Redelivered copies are dropped under the same watermark; distinct clients
+    come from two chained windowed aggregations (per client, then per window),
+    since streams have no distinct count.
+    """
+    J.allow_duplicate_keys(records.sparkSession)
+    d = client_fields(records).where(
+        F.col("et").isNotNull() & F.col("vtm").isNotNull() & F.col("room").isNotNull() & F.col("client").isNotNull())
+    d = d.withWatermark("event_time", delay).dropDuplicates(["msg_partition", "msg_offset", "event_time"])
+    per_client = (d.groupBy("room", "et", "client", F.window("event_time", "1 minute").alias("w"))
+                   .agg(F.count(F.lit(1)).alias("events")))
+    per_window = (per_client.groupBy("room", "et", F.window(F.window_time("w"), "1 minute").alias("w2"))
+                  .agg(F.sum("events").alias("events"), F.count(F.lit(1)).alias("clients")))
+    return per_window.select("room", "et", F.col("w2.start").alias("window_start"), "events", "clients")

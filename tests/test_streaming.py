@@ -213,3 +213,27 @@ def test_event_dedup_changelog_equals_batch_after_restart(spark, small, tmp_path
                                                                                        "copies"))
     want = oracle.rows_of_spark(feed.event_dedup(spark, small))
     assert not oracle.diff(got, want), oracle.diff(got, want)
+
+
+def test_room_activity_stream_equals_batch(spark, small, tmp_path):
+    import json
+
+    import pyarrow as pa
+
+    from eventflow.plans import topic
+    src = str(tmp_path / "in")
+    split_into_files(f"{small}/topic_records.parquet", src, "ts", 3)
+    # a made-up client event far in the future moves the watermark past every real window
+    marker = json.dumps({"et": "zz", "vtm": 4102444800000, "body": {"client": "c", "room": "ZZ"}}).encode()
+    t = pa.table({"topic": ["client-events"], "msg_partition": pa.array([0], pa.int32()),
+                  "msg_offset": pa.array([-1], pa.int64()), "ts": pa.array([0], pa.timestamp("us", "UTC")),
+                  "key": pa.array([None], pa.binary()), "value": pa.array([marker], pa.binary())})
+    p = os.path.join(src, "part-9999.parquet")
+    pq.write_table(t, p)
+    os.utime(p, (time.time(), time.time()))
+    out = str(tmp_path / "out")
+    collect_stream(topic.room_activity_stream(read_table_stream(spark, src, "topic_records", 1)), out,
+                   str(tmp_path / "ck"))
+    got = oracle.rows_of_spark(spark.read.parquet(out).where("room != 'ZZ'"))
+    want = oracle.rows_of_spark(topic.room_activity_minutes(spark, small))
+    assert not oracle.diff(got, want), oracle.diff(got, want)
