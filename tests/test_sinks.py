@@ -93,3 +93,25 @@ def test_window_apply_sees_each_window_whole(spark):
     got = sorted(rows(window_apply(df, ["key"], "ts", "3 seconds", spread,
                                    "key string, window_start timestamp, spread long"), "spread"))
     assert got == [(0,), (1,), (2,)]
+
+
+def test_size_roll_matches_a_line_by_line_replay_across_batches(spark):
+    import random
+
+    rnd = random.Random(23)
+    data = [(i, rnd.choice(["x", "y", "hot"]), "z" * rnd.choice([0, 1, 3, 9, 30])) for i in range(700)]
+    df = spark.createDataFrame(data, "seq long, bucket string, line string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
+    try:
+        got = {r.seq: r.part for r in roll_by_size(df, "bucket", "seq", "line", 25).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want, state = {}, {}
+    for seq, b, line in sorted(data):
+        part, held = state.get(b, (0, 0))
+        if b in state and held > 25:
+            part, held = part + 1, 0
+        held += len(line.encode()) + 1
+        state[b] = (part, held)
+        want[seq] = part
+    assert got == want
