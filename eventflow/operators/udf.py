@@ -82,16 +82,18 @@ def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: str,
         lambda k, pdf: fn(k, pdf), _schema(schema))
 
 
-def custom_sink(df: DataFrame, open_fn: Callable[[int], object], write_fn: Callable[[object, dict], None],
-                close_fn: Callable[[object, BaseException | None], None]) -> None:
-    """Hand rows to a per-task writer: ``open(partition_id)``, ``write(ctx, row)`` per row,
-    then ``close(ctx, error)``, where ``error`` is the exception that stopped the task, if any.
+def custom_sink(df: DataFrame, open_fn: Callable[..., object], write_fn: Callable[[object, dict], None],
+                close_fn: Callable[[object, BaseException | None], None], epoch: int | None = None) -> None:
+    """Hand rows to a per-task writer: ``open(partition_id)`` (or ``open(partition_id, epoch)``
+    when an epoch such as a micro-batch id is given), ``write(ctx, row)`` per row, then
+    ``close(ctx, error)``, where ``error`` is the exception that stopped the task, if any.
     """
     cols = df.columns
 
     def part(rows):
         from pyspark import TaskContext
-        ctx = open_fn(TaskContext.get().partitionId())
+        pid = TaskContext.get().partitionId()
+        ctx = open_fn(pid) if epoch is None else open_fn(pid, epoch)
         err = None
         try:
             for r in rows:
@@ -110,21 +112,22 @@ class PartFileWriter:
     """A per-task writer of text lines that publishes its file only when the task succeeds.
 
     Lines go to a hidden in-progress file unique to the attempt; on success it
-    is renamed to a file named after the partition alone, on failure it is
-    removed.  A retried or speculative attempt of the same partition therefore
-    replaces the same file with the same lines instead of adding a copy, and
-    the hidden files of a lost attempt are ignored by readers.  ``folder`` is
+    is renamed to a file named after the partition (and the epoch, for
+    micro-batches), on failure it is removed.  A retried or speculative attempt
+    of the same partition, or a replayed micro-batch, therefore replaces the
+    same file with the same lines instead of adding a copy, and the hidden
+    files of a lost attempt are ignored by readers.  ``folder`` is
     any URI Arrow's file systems understand (local, HDFS, S3...).
     """
 
     def __init__(self, folder: str, field: str):
         self.folder, self.field = folder, field
 
-    def open(self, partition: int):
+    def open(self, partition: int, epoch: int | None = None):
         from pyarrow import fs as pafs
         filesystem, root = pafs.FileSystem.from_uri(self.folder)
         filesystem.create_dir(root, recursive=True)
-        name = f"part-{partition:05d}.txt"
+        name = f"part-{partition:05d}.txt" if epoch is None else f"part-{epoch:08d}-{partition:05d}.txt"
         tmp = f"{root}/.{name}.{uuid.uuid4().hex}.inprogress"
         return {"fs": filesystem, "tmp": tmp, "final": f"{root}/{name}",
                 "out": filesystem.open_output_stream(tmp)}

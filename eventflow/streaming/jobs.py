@@ -166,11 +166,13 @@ def stream_by_key(df: DataFrame, output: str, checkpoint: str, key: str, value:
 
 def custom_sink_stream(df: DataFrame, checkpoint: str, open_fn, write_fn, close_fn,
                        available_now: bool = False) -> StreamingQuery:
-    """Hand every micro-batch to a per-task writer (``open``, ``write`` per row, ``close(ctx, error)``)."""
+    """Hand every micro-batch to a per-task writer: ``open(partition_id, batch_id)``, ``write``
+    per row, ``close(ctx, error)``.  The batch id lets the writer name its output so that a
+    replayed batch replaces, rather than repeats, what it wrote."""
     from eventflow.operators.udf import custom_sink
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        custom_sink(batch, open_fn, write_fn, close_fn)
+        custom_sink(batch, open_fn, write_fn, close_fn, epoch=batch_id)
 
     w = df.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=CHECKPOINT_INTERVAL)

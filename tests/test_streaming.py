@@ -237,3 +237,29 @@ def test_room_activity_stream_equals_batch(spark, small, tmp_path):
     got = oracle.rows_of_spark(spark.read.parquet(out).where("room != 'ZZ'"))
     want = oracle.rows_of_spark(topic.room_activity_minutes(spark, small))
     assert not oracle.diff(got, want), oracle.diff(got, want)
+
+
+def test_keyed_totals_text_job_resumes_and_quarantines(spark, small, tmp_path):
+    from eventflow.plans import pairs
+    src, out, ck, bad = (str(tmp_path / n) for n in ("in", "out", "ck", "bad"))
+    split_into_files(f"{small}/pair_lines.parquet", src, "seq", 4, 0, 2)
+    run_all(jobs.run_keyed_totals(spark, src, out, ck, bad, available_now=True))
+    split_into_files(f"{small}/pair_lines.parquet", src, "seq", 4, 2, 4)
+    run_all(jobs.run_keyed_totals(spark, src, out, ck, bad, available_now=True))
+    got = oracle.rows_of_spark(spark.read.text(out))
+    want = oracle.rows_of_spark(pairs.keyed_amount_running_sum(spark, small).select("line"))
+    assert not oracle.diff(got, want), oracle.diff(got, want)
+    assert spark.read.parquet(bad).count() == pairs.pairs(spark, small).where("amount is null").count()
+
+
+def test_custom_writer_on_a_stream(spark, small, tmp_path):
+    from eventflow.operators.udf import PartFileWriter
+    src = str(tmp_path / "in")
+    split_into_files(f"{small}/text_lines.parquet", src, "line_id", 2)
+    folder = str(tmp_path / "written")
+    w = PartFileWriter(folder, "line")
+    s = read_table_stream(spark, src, "text_lines", 1).select("line")
+    run_all(jobs.custom_sink_stream(s, str(tmp_path / "ck"), w.open, w.write, w.close, available_now=True))
+    got = oracle.rows_of_spark(spark.read.text(folder))
+    want = oracle.rows_of_spark(spark.read.parquet(f"{small}/text_lines.parquet").select("line"))
+    assert not oracle.diff(got, want), oracle.diff(got, want)
