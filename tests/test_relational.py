@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from eventflow.functions.json import fold_left, fold_right, lookup_or_default
+from eventflow.functions.json import fold_arrays, fold_left, fold_right, lookup_or_default
 from eventflow.operators import relational as rel
 from tests.conftest import rows
 
@@ -79,3 +79,11 @@ def test_map_lookup_and_folds(spark):
                   fold_left("a", F.lit(0), lambda acc, x: acc - x).alias("l"),
                   fold_right("a", F.lit(0), lambda x, acc: x - acc).alias("r")).first()
     assert (r.x, r.y, r.l, r.r) == ("value1", "d", -6, 2)
+
+
+def test_fold_arrays_adds_a_column(spark):
+    df = spark.createDataFrame([([1, 2, 3],), ([],)], "a array<int>")
+    left = fold_arrays(df, "a", F.lit(0), lambda acc, x: acc - x)
+    right = fold_arrays(df, "a", F.lit(0), lambda x, acc: x - acc, right=True)
+    assert [r.folded for r in left.collect()] == [-6, 0]
+    assert [r.folded for r in right.collect()] == [2, 0]
