@@ -113,12 +113,24 @@ def lag_quantiles_by_channel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resent_line_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Lines received more than once: copies, first and last feed id, distinct channels."""
+    """Lines received more than once: copies, first and last feed id, distinct channels.
+
+    Lines can be kilobytes long and most are unique, so repeated lines are
+    found in two steps: count a 64-bit hash and the byte length of every line
+    (a few bytes per row cross the shuffle), keep the hashes seen twice or
+    more, and only then bring those rows together by their exact text.  A hash
+    collision can only add a candidate, never change a result: the final
+    grouping is on the line itself.
+    """
     f = feed(spark, base).where(F.col("line").isNotNull())
-    return (f.groupBy("line")
-             .agg(F.count(F.lit(1)).alias("copies"), F.min("feed_id").alias("first_feed_id"),
-                  F.max("feed_id").alias("last_feed_id"), F.count_distinct("channel").alias("channels"))
-             .where(F.col("copies") >= 2))
+    sig = [F.xxhash64("line").alias("_h"), F.octet_length("line").alias("_len")]
+    repeated = (f.select(*sig).groupBy("_h", "_len").agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") >= 2).select("_h", "_len"))
+    candidates = f.select("*", *sig).join(repeated, ["_h", "_len"], "left_semi")
+    return (candidates.groupBy("line")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("feed_id").alias("first_feed_id"),
+                 F.max("feed_id").alias("last_feed_id"), F.count_distinct("channel").alias("channels"))
+            .where(F.col("copies") >= 2))
 
 
 def event_dedup(spark: SparkSession, base: str) -> DataFrame:
