@@ -314,3 +314,34 @@ def run_sequence(spark: SparkSession, source: str, output: str, checkpoint: str,
     d = read_table_stream(spark, source, "event_feed", 1).select("feed_id", "channel")
     return run_checkpointed(running_count_stream(d, ["channel"], ["feed_id"], "n"), output, checkpoint,
                             available_now=available_now)
+
+
+# --- lateness profile ----------------------------------------------------------------------------
+
+def power_of_two_at_least(x):
+    """The smallest power of two at or above positive ``x``, as a 64-bit integer.
+
+    The floating-point ``log2`` can be off by one near exact powers of two;
+    the two corrections undo that.
+    """
+    p = F.pow(F.lit(2.0), F.ceil(F.log2(x.cast("double")))).cast("long")
+    return F.when(p < x, p * 2).when((p > 1) & (p / 2 >= x), (p / 2).cast("long")).otherwise(p)
+
+
+def late_lag_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """How far valid events trail the newest event time seen before them, per channel.
+
+    ``behind_ms`` is the largest event time of earlier rows (in arrival order,
+    across all channels) minus the row's own event time.  Rows are counted in
+    power-of-two buckets: ``bucket_ms`` 0 holds rows at or ahead of the
+    maximum, and bucket ``2^k`` holds rows up to ``2^k`` ms behind (more than
+    ``2^(k-1)``).  ``late`` counts the rows the 3 s window / 10 s watermark rule
+    drops.  Reading the cumulative share per bucket shows which delay would
+    keep which share of events.
+    """
+    a = _audited(spark, base, ["channel"])
+    behind = F.col("watermark_ms") + F.lit(10_000) - F.col("ts_ms")
+    bucket = F.when(behind <= 0, F.lit(0).cast("long")).otherwise(power_of_two_at_least(behind))
+    return (a.withColumn("bucket_ms", bucket)
+             .groupBy("channel", "bucket_ms")
+             .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_late").alias("late")))

@@ -132,6 +132,15 @@ UNKNOWN_CODE_REPORT = f"""WITH {FEED_PARSED}
 SELECT code, count(*) AS events, min(feed_id) AS first_feed_id
 FROM feed_events e WHERE NOT EXISTS (SELECT 1 FROM code_catalog c WHERE c.code = e.code) GROUP BY code"""
 
+LATE_LAG_HISTOGRAM = f"""WITH {FEED_AUDITED},
+b AS (SELECT channel, is_late, watermark_ms + 10000 - ts_ms AS behind FROM feed_audit),
+k AS (SELECT channel, is_late,
+             CASE WHEN behind <= 0 THEN 0
+                  ELSE (SELECT min(p) FROM (SELECT CAST(2 ** i AS BIGINT) AS p FROM range(0, 63) t(i)) WHERE p >= behind)
+             END AS bucket_ms
+      FROM b)
+SELECT channel, bucket_ms, count(*) AS rows, count(*) FILTER (WHERE is_late) AS late FROM k GROUP BY ALL"""
+
 STATEFUL_SEQUENCE = """SELECT feed_id, channel, row_number() OVER (PARTITION BY channel ORDER BY feed_id) AS n FROM event_feed"""
 
 SIZE_ROLLED_PARTS = """WITH RECURSIVE
@@ -364,6 +373,7 @@ BY_QUERY = {
     "zone_minute_counts": ZONE_MINUTE_COUNTS,
     "unknown_code_report": UNKNOWN_CODE_REPORT,
     "stateful_sequence": STATEFUL_SEQUENCE,
+    "late_lag_histogram": LATE_LAG_HISTOGRAM,
     "size_rolled_parts": SIZE_ROLLED_PARTS,
     "feed_daily_archive": FEED_DAILY_ARCHIVE,
     "code_files_stream": CODE_FILES,

@@ -95,3 +95,11 @@ def test_sessions_match_brute_force_with_tiny_blocks(spark):
             prev = ts
             want[i] = start
     assert got == want
+
+
+def test_power_of_two_buckets_are_exact_at_the_edges(spark):
+    from eventflow.plans.feed import power_of_two_at_least
+    xs = [1, 2, 3, 4, 5, 1023, 1024, 1025, 2 ** 40, 2 ** 40 + 1, 2 ** 52 - 1]
+    df = spark.createDataFrame([(x,) for x in xs], "x long")
+    got = [r[0] for r in df.select(power_of_two_at_least(F.col("x"))).collect()]
+    assert got == [1 << max(0, (x - 1).bit_length()) for x in xs]
