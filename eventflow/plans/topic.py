@@ -66,14 +66,15 @@ def client_event_parse(spark: SparkSession, base: str) -> DataFrame:
         "msg_partition", "msg_offset", "status",
         J.json_string("doc", "$.et").alias("et"),
         J.json_integer("doc", "$.vtm").alias("vtm"),
-        F.when(J.json_is_object("doc", "$.body"), J.json_string("doc", "$.body.client_type")).alias("client_type"),
+        # a field path into a body that is not an object gives null
+        J.json_string("doc", "$.body.client_type").alias("client_type"),
     ))
 
 
 def client_room_lookup(spark: SparkSession, base: str) -> DataFrame:
     """The room of each client event from its body, or ``NO_ROOM``."""
     d = client_objects(spark, base)
-    room = F.when(J.json_is_object("doc", "$.body"), J.json_string("doc", "$.body.room"))
+    room = J.json_string("doc", "$.body.room")
     return once(d.select("msg_partition", "msg_offset", F.coalesce(room, F.lit("NO_ROOM")).alias("room")))
 
 
@@ -81,7 +82,7 @@ def client_platform_recode(spark: SparkSession, base: str) -> DataFrame:
     """Client type recoded into a platform group, first matching case wins."""
     d = once(client_objects(spark, base).select(
         "msg_partition", "msg_offset",
-        F.when(J.json_is_object("doc", "$.body"), J.json_string("doc", "$.body.client_type")).alias("client_type")))
+        J.json_string("doc", "$.body.client_type").alias("client_type")))
     cases = [(F.col("client_type").isin(*types), group) for group, types in PLATFORMS]
     return d.withColumn("platform", rel.recode("client_type", cases, "unknown"))
 
@@ -123,13 +124,12 @@ def profile_language_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def _room_client_events(spark: SparkSession, base: str) -> DataFrame:
     d = client_objects(spark, base)
-    body = J.json_is_object("doc", "$.body")
     return once(d.select(
         "msg_partition", "msg_offset",
         J.json_string("doc", "$.et").alias("et"),
         J.json_integer("doc", "$.vtm").alias("vtm"),
-        F.when(body, J.json_string("doc", "$.body.room")).alias("room"),
-        F.when(body, J.json_string("doc", "$.body.client")).alias("client"),
+        J.json_string("doc", "$.body.room").alias("room"),
+        J.json_string("doc", "$.body.client").alias("client"),
     )).withColumn("event_time", F.timestamp_millis("vtm"))
 
 
@@ -316,13 +316,12 @@ def client_fields(records: DataFrame) -> DataFrame:
     event_time``; payloads that are not JSON objects are left out."""
     d = records.where(F.col("topic") == CLIENT_EVENTS).withColumn("line", decode_utf8("value"))
     d = J.parse_json_records(d, "line", "doc", "status").where(F.col("status") == "object")
-    body = J.json_is_object("doc", "$.body")
     return d.select(
         "msg_partition", "msg_offset",
         J.json_string("doc", "$.et").alias("et"),
         J.json_integer("doc", "$.vtm").alias("vtm"),
-        F.when(body, J.json_string("doc", "$.body.room")).alias("room"),
-        F.when(body, J.json_string("doc", "$.body.client")).alias("client"),
+        J.json_string("doc", "$.body.room").alias("room"),
+        J.json_string("doc", "$.body.client").alias("client"),
     ).withColumn("event_time", F.timestamp_millis("vtm"))
 
 

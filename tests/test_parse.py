@@ -69,3 +69,25 @@ def test_decode_replaces_each_bad_sequence(spark):
     got = [r[0] for r in df.select(decode_utf8("v")).collect()]
     assert got == [v.decode("utf-8", "replace") if v is not None else None for v in vals]
     assert df.select(F.count("v")).first()[0] == 5
+
+
+def test_json_records_classification_and_typed_fields(spark):
+    from eventflow.functions import json as J
+    J.allow_duplicate_keys(spark)
+    # made-up payloads: objects, arrays, scalars, junk, truncation and padding
+    texts = ['{"a":1}', "[1]", "{x", '{"a":1} x', '"s"', ' \n{"a":1}\t ', "", None, "[1] 2", "42",
+             '{"vtm":"12","et":"x","body":{"client_type":""}}', '{"vtm":7,"et":3,"body":[{"room":"r"}]}',
+             '{"a":1,"a":2}', '{"body":"text","vtm":1.5}']
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
+    out = J.parse_json_records(df, "t").orderBy("id")
+    got = [(r.status, r.et, r.vtm, r.ct, r.room, r.a) for r in out.select(
+        "status", J.json_string("doc", "$.et").alias("et"), J.json_integer("doc", "$.vtm").alias("vtm"),
+        J.json_string("doc", "$.body.client_type").alias("ct"), J.json_string("doc", "$.body.room").alias("room"),
+        J.json_integer("doc", "$.a").alias("a")).collect()]
+    status = [g[0] for g in got]
+    assert status == ["object", "other", "invalid", "invalid", "other", "object", "invalid", "invalid", "invalid",
+                      "other", "object", "object", "object", "object"]
+    assert got[10][1:5] == ("x", None, "", None)
+    assert got[11][1:5] == (None, 7, None, None)
+    assert got[12][5] == 2
+    assert got[13][2] is None
