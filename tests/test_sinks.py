@@ -115,3 +115,17 @@ def test_size_roll_matches_a_line_by_line_replay_across_batches(spark):
         state[b] = (part, held)
         want[seq] = part
     assert got == want
+
+
+def test_text_lines_read_back_in_batch_and_stream(spark, tmp_path):
+    from eventflow.sinks.files import write_lines
+    from eventflow.sources.lines import read_lines
+    df = spark.createDataFrame([("a b",), ("",), ("  x",)], "line string")
+    out = str(tmp_path / "lines")
+    write_lines(df, out)
+    assert sorted(rows(read_lines(spark, out), "line")) == [("",), ("  x",), ("a b",)]
+    q = (read_lines(spark, out, stream=True, max_files=1).writeStream.format("parquet")
+         .option("checkpointLocation", str(tmp_path / "ck")).option("path", str(tmp_path / "copy"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(120)
+    assert sorted(rows(spark.read.parquet(str(tmp_path / "copy")), "line")) == [("",), ("  x",), ("a b",)]
