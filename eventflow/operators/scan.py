@@ -145,3 +145,53 @@ def row_numbers(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, n
                 rows_per_block: int | None = None) -> DataFrame:
     """``row_number()`` per key in order, computed with the block prefix scan."""
     return running(df, keys, block_on, order, [Running(name, F.lit(1), "count")], rows_per_block)
+
+
+def segment_starts(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, value,
+                   opens, marker, name: str = "segment_start", stats_from: DataFrame | None = None) -> DataFrame:
+    """Label each row with the start of its segment, per key in ``order``.
+
+    A row opens a new segment when it is the key's first row or when
+    ``opens(previous_value, value)`` is true, comparing its ``value`` with that
+    of the row just before it.  Every row gets ``name``: the ``marker`` (a
+    column that rises with ``order``, such as the order column itself) of the
+    latest opening row at or before it.  Sessions (a gap larger than a limit)
+    and runs of equal values are both segments.
+
+    The rows cross one shuffle, by (key, block): inside each block ``lag``
+    gives the previous row; each block is summarised by its first and last
+    value and its latest opening after the first row; two windows over that
+    small table carry the last value and the latest opening of the key's
+    earlier blocks into each block.  A hot key is spread over its blocks.
+    """
+    keys = list(keys)
+    order_cols = [_col(c) for c in order]
+    kcol = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    v, m = _col(value), _col(marker)
+    d = (df.withColumn(KEY, kcol).withColumn("_v", v).withColumn("_m", m)
+           .withColumn(BLOCK, block_number(df, block_on, stats_from=stats_from)))
+    w = Window.partitionBy(KEY, BLOCK).orderBy(*order_cols)
+    d = (d.withColumn("_pv", F.lag("_v").over(w))
+          .withColumn("_has", F.lag(F.lit(True)).over(w).isNotNull()))
+    d = d.withColumn("_inner", F.when(F.col("_has") & opens(F.col("_pv"), F.col("_v")), F.col("_m")))
+
+    ordkey = F.struct(*order_cols)
+    blocks = d.groupBy(KEY, BLOCK).agg(
+        F.min_by("_v", ordkey).alias("_fv"), F.min("_m").alias("_fm"), F.max_by("_v", ordkey).alias("_lv"),
+        F.max("_inner").alias("_in"))
+    before = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (blocks.withColumn("_cv", F.max_by("_lv", BLOCK).over(before))
+                    .withColumn("_cn", F.count(F.lit(1)).over(before)))
+    first_opens = (F.col("_cn") == 0) | opens(F.col("_cv"), F.col("_fv"))
+    blocks = blocks.withColumn("_open", F.greatest(F.when(first_opens, F.col("_fm")), F.col("_in")))
+    carry = blocks.select(KEY, BLOCK, "_cv", "_cn", F.max("_open").over(before).alias("_cs"))
+    if not keys:
+        # one row per block, at most MAX_BLOCKS rows: a proven bound
+        carry = F.broadcast(carry)
+
+    j = d.join(carry, [KEY, BLOCK], "inner")
+    prev = F.when(F.col("_has"), F.col("_pv")).otherwise(F.col("_cv"))
+    row_opens = (~F.col("_has") & (F.col("_cn") == 0)) | opens(prev, F.col("_v"))
+    within = F.max(F.when(row_opens, F.col("_m"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return (j.withColumn(name, F.greatest(F.col("_cs"), within))
+             .drop(KEY, BLOCK, "_v", "_m", "_pv", "_has", "_inner", "_cv", "_cn", "_cs"))

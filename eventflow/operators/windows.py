@@ -115,46 +115,20 @@ def session_starts(df: DataFrame, keys: Sequence[str], ts: str, gap="30 seconds"
     """Add each row's session start: sessions of a key close ``gap`` after their last row.
 
     A row opens a new session when it comes more than ``gap`` after the
-    previous row of its key (rows exactly ``gap`` apart share a session).  The
-    time axis is cut into blocks as in the prefix scan, and the rows cross one
-    shuffle, by (key, block):
-
-    1. inside each block, ``lag`` gives the previous row's time;
-    2. each block is summarised by its first and last time and its latest
-       session opening after its first row;
-    3. two windows over that small table give each block the last time of the
-       key's earlier blocks (the previous row of the block's first row) and
-       the latest session opening before it;
-    4. each row's session start is the latest opening at or before it.
-
-    A hot key is spread over as many tasks as it has blocks, and rows with
-    equal times give the same result in any order.  ``stats_from`` is an
-    optional cheaper frame with column ``ts`` for the block statistics.
+    previous row of its key (rows exactly ``gap`` apart share a session).
+    Sessions are segments of the block scan (:func:`scan.segment_starts`), so
+    a hot key is spread over many tasks, and rows with equal times give the
+    same result in any order.  ``stats_from`` is an optional cheaper frame with
+    column ``ts`` for the block statistics.
     """
-    from eventflow.operators.scan import BLOCK, KEY, block_number
+    from eventflow.operators.scan import segment_starts
     gap_us = _ms(gap) * 1000
-    kcol = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    base = df.withColumn("_t", F.unix_micros(F.col(ts))).withColumn(KEY, kcol)
+    t = F.unix_micros(F.col(ts))
+    base = df.withColumn("_t", t)
     times = (stats_from if stats_from is not None else df).select(F.unix_micros(F.col(ts)).alias("_t"))
-    d = base.withColumn(BLOCK, block_number(base, "_t", stats_from=times))
-    w = Window.partitionBy(KEY, BLOCK).orderBy("_t")
-    d = d.withColumn("_lag", F.lag("_t").over(w))
-    d = d.withColumn("_inner", F.when(F.col("_t") - F.col("_lag") > gap_us, F.col("_t")))
-
-    before = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = d.groupBy(KEY, BLOCK).agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
-                                       F.max("_inner").alias("_inner_open"))
-    blocks = blocks.withColumn("_cmax", F.max("_last").over(before))
-    first_opens = F.col("_cmax").isNull() | (F.col("_first") - F.col("_cmax") > gap_us)
-    blocks = blocks.withColumn("_open", F.greatest(F.when(first_opens, F.col("_first")), F.col("_inner_open")))
-    carry = blocks.select(KEY, BLOCK, "_cmax", F.max("_open").over(before).alias("_cstart"))
-
-    j = d.join(carry, [KEY, BLOCK], "inner")
-    prev = F.coalesce(F.col("_lag"), F.col("_cmax"))
-    opens = F.when(prev.isNull() | (F.col("_t") - prev > gap_us), F.col("_t"))
-    within = F.max(opens).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return (j.withColumn(start, F.timestamp_micros(F.greatest(F.col("_cstart"), within)))
-             .drop("_t", KEY, BLOCK, "_lag", "_inner", "_cmax", "_cstart"))
+    s = segment_starts(base, keys, "_t", ["_t"], "_t", lambda prev, cur: cur - prev > gap_us, "_t", "_start",
+                       stats_from=times)
+    return s.withColumn(start, F.timestamp_micros("_start")).drop("_t", "_start")
 
 
 def session_sum(df: DataFrame, keys: Sequence[str], ts: str, value: str, gap="30 seconds") -> DataFrame:

@@ -345,3 +345,24 @@ def late_lag_histogram(spark: SparkSession, base: str) -> DataFrame:
     return (a.withColumn("bucket_ms", bucket)
              .groupBy("channel", "bucket_ms")
              .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_late").alias("late")))
+
+
+def code_burst_report(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of the same code in arrival order: how bursty each code is.
+
+    Over valid events in feed order (all channels), a run is a maximal stretch
+    of consecutive events with the same code.  Per code: ``runs``, ``bursts``
+    (runs of two or more events), ``burst_rows`` (events inside bursts) and
+    ``longest`` (the longest run).  Runs are segments of the block scan, so
+    the global order never passes through one task.
+    """
+    from eventflow.operators.scan import segment_starts
+    ev = valid_events(spark, base).select("feed_id", "code")
+    ids = feed(spark, base).select("feed_id")
+    s = segment_starts(ev, [], "feed_id", ["feed_id"], "code", lambda prev, cur: ~prev.eqNullSafe(cur), "feed_id",
+                       "_run", stats_from=ids)
+    runs = s.groupBy("_run").agg(F.first("code").alias("code"), F.count(F.lit(1)).alias("_len"))
+    return runs.groupBy("code").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(F.col("_len") >= 2).alias("bursts"),
+        F.sum(F.when(F.col("_len") >= 2, F.col("_len")).otherwise(0)).alias("burst_rows"),
+        F.max("_len").alias("longest"))

@@ -141,6 +141,16 @@ k AS (SELECT channel, is_late,
       FROM b)
 SELECT channel, bucket_ms, count(*) AS rows, count(*) FILTER (WHERE is_late) AS late FROM k GROUP BY ALL"""
 
+CODE_BURST_REPORT = f"""WITH {FEED_PARSED},
+o AS (SELECT feed_id, code,
+             CASE WHEN lag(code) OVER (ORDER BY feed_id) IS NOT DISTINCT FROM code THEN 0 ELSE 1 END AS opens
+      FROM feed_events),
+r AS (SELECT code, sum(opens) OVER (ORDER BY feed_id ROWS UNBOUNDED PRECEDING) AS run FROM o),
+runs AS (SELECT any_value(code) AS code, count(*) AS len FROM r GROUP BY run)
+SELECT code, count(*) AS runs, count(*) FILTER (WHERE len >= 2) AS bursts,
+       CAST(coalesce(sum(len) FILTER (WHERE len >= 2), 0) AS BIGINT) AS burst_rows, max(len) AS longest
+FROM runs GROUP BY code"""
+
 STATEFUL_SEQUENCE = """SELECT feed_id, channel, row_number() OVER (PARTITION BY channel ORDER BY feed_id) AS n FROM event_feed"""
 
 SIZE_ROLLED_PARTS = """WITH RECURSIVE
@@ -374,6 +384,7 @@ BY_QUERY = {
     "unknown_code_report": UNKNOWN_CODE_REPORT,
     "stateful_sequence": STATEFUL_SEQUENCE,
     "late_lag_histogram": LATE_LAG_HISTOGRAM,
+    "code_burst_report": CODE_BURST_REPORT,
     "size_rolled_parts": SIZE_ROLLED_PARTS,
     "feed_daily_archive": FEED_DAILY_ARCHIVE,
     "code_files_stream": CODE_FILES,

@@ -98,3 +98,19 @@ def test_global_scan_uses_bounded_broadcast_and_no_single_partition_window(spark
     assert "BroadcastExchange" in plan or "BroadcastHashJoin" in plan
     # the per-row window is partitioned by block, never by nothing
     assert "_blk" in plan
+
+
+def test_runs_of_equal_values_match_brute_force(spark, blocks):
+    from eventflow.operators.scan import segment_starts
+    rnd = random.Random(29)
+    data = [(i * 7 + rnd.randint(0, 6), rnd.choice(["a", "a", "b", "c", None])) for i in range(300)]
+    df = spark.createDataFrame(data, "seq long, v string")
+    out = segment_starts(df, [], "seq", ["seq"], "v", lambda p, c: ~p.eqNullSafe(c), "seq", "run")
+    got = {r.seq: r.run for r in out.collect()}
+    want, start, prev = {}, None, object()
+    for seq, v in sorted(data):
+        if v != prev:
+            start = seq
+        prev = v
+        want[seq] = start
+    assert got == want
