@@ -2,8 +2,9 @@
 
 These are independent statements of the same rules, for tests: plain window
 functions where the jobs use block prefix scans, and recursive replays where
-the jobs use closed forms (size-rolled parts, the mood state machine).  They
-assume the DuckDB session time zone is UTC.
+the jobs use closed forms (size-rolled parts, the mood state machine).  Times
+are converted to UTC explicitly, so the results do not depend on the DuckDB
+session's time zone.
 """
 
 # -- shared parsing ---------------------------------------------------------------------------
@@ -64,7 +65,7 @@ SELECT feed_id, channel, line,
 FROM feed_parsed WHERE t IS NULL"""
 
 ARRIVAL_TIME_TEXT = f"""WITH {FEED_PARSED}
-SELECT feed_id, strftime(arrived_at, {_TIME_TEXT}) AS arrived_text, strftime(t, {_TIME_TEXT}) AS event_text
+SELECT feed_id, strftime(arrived_at AT TIME ZONE 'UTC', {_TIME_TEXT}) AS arrived_text, strftime(t, {_TIME_TEXT}) AS event_text
 FROM feed_parsed"""
 
 WATERMARK_TRACE = f"""WITH {FEED_AUDITED}
@@ -92,7 +93,7 @@ FROM feed_audit GROUP BY ALL"""
 
 INGEST_LAG_BY_CHANNEL = f"""WITH {FEED_PARSED},
 lagged AS (SELECT *, epoch_ms(arrived_at) - ts_ms AS lag_ms FROM feed_events)
-SELECT channel, CAST(arrived_at AS DATE) AS day, count(*) AS rows, min(lag_ms) AS min_lag_ms,
+SELECT channel, CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows, min(lag_ms) AS min_lag_ms,
        max(lag_ms) AS max_lag_ms, avg(lag_ms) AS avg_lag_ms
 FROM lagged GROUP BY ALL"""
 
@@ -167,8 +168,8 @@ roll(channel, rn, feed_id, part, held) AS (
 SELECT feed_id, channel, CAST(part AS INTEGER) AS part FROM roll"""
 
 FEED_DAILY_ARCHIVE = """WITH RECURSIVE
-lines AS (SELECT feed_id, strftime(arrived_at, '%Y-%m-%d') AS bucket, line, strlen(line) + 1 AS sz,
-                 row_number() OVER (PARTITION BY strftime(arrived_at, '%Y-%m-%d') ORDER BY feed_id) AS rn
+lines AS (SELECT feed_id, strftime(arrived_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS bucket, line, strlen(line) + 1 AS sz,
+                 row_number() OVER (PARTITION BY strftime(arrived_at AT TIME ZONE 'UTC', '%Y-%m-%d') ORDER BY feed_id) AS rn
           FROM event_feed WHERE line IS NOT NULL),
 roll(bucket, rn, feed_id, line, part, held) AS (
   SELECT bucket, rn, feed_id, line, 0, sz FROM lines WHERE rn = 1
@@ -252,7 +253,8 @@ g AS (SELECT key, sent_at, amount,
                   THEN 0 ELSE 1 END AS starts
       FROM amounts),
 s AS (SELECT *, sum(starts) OVER (PARTITION BY key ORDER BY sent_at ROWS UNBOUNDED PRECEDING) AS sid FROM g)
-SELECT key, min(sent_at) AS session_start, max(sent_at) + INTERVAL 30 SECOND AS session_end, count(*) AS n,
+SELECT key, min(sent_at) AT TIME ZONE 'UTC' AS session_start,
+       (max(sent_at) + INTERVAL 30 SECOND) AT TIME ZONE 'UTC' AS session_end, count(*) AS n,
        sum(amount)::BIGINT AS total
 FROM s GROUP BY key, sid"""
 
@@ -333,7 +335,7 @@ FROM account_requests r LEFT JOIN regc g ON g.name = r.name"""
 
 ACCOUNT_OUTCOMES_BY_HOUR = f"""WITH o AS ({ACCOUNT_OUTCOMES}),
 j AS (SELECT o.outcome, r.received_at FROM o JOIN account_requests r USING (request_id))
-SELECT date_trunc('hour', received_at) AS hour, count(*) AS requests,
+SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS hour, count(*) AS requests,
        count(*) FILTER (WHERE outcome = 'registered') AS registered,
        count(*) FILTER (WHERE outcome = 'already_registered') AS already_registered,
        count(*) FILTER (WHERE outcome = 'login_ok') AS login_ok,
