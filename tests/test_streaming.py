@@ -263,3 +263,38 @@ def test_custom_writer_on_a_stream(spark, small, tmp_path):
     got = oracle.rows_of_spark(spark.read.text(folder))
     want = oracle.rows_of_spark(spark.read.parquet(f"{small}/text_lines.parquet").select("line"))
     assert not oracle.diff(got, want), oracle.diff(got, want)
+
+
+def test_window_summary_and_metered_streams_survive_a_restart(spark, small, tmp_path):
+    import pyarrow as pa
+
+    src = str(tmp_path / "in")
+    split_into_files(f"{small}/event_feed.parquet", src, "feed_id", 4, 0, 2)
+
+    def summary(out, ck):
+        run_all(jobs.run_window_summary(spark, src, out, ck, available_now=True))
+
+    def metered():
+        feed_stream = read_table_stream(spark, src, "event_feed", 1)
+        run_all(jobs.run_metered(feed_stream, str(tmp_path / "pass"), str(tmp_path / "ck-m"),
+                                 str(tmp_path / "metrics"), available_now=True))
+
+    summary(str(tmp_path / "out"), str(tmp_path / "ck"))
+    metered()
+    split_into_files(f"{small}/event_feed.parquet", src, "feed_id", 4, 2, 4)
+    # a made-up far-future line closes every remaining window
+    marker = pa.table({"feed_id": [2 ** 62], "arrived_at": pa.array([0], pa.timestamp("us", "UTC")),
+                       "channel": ["tcp://test"], "line": ["zz,2100-01-01 00:00:00.000"]})
+    p = os.path.join(src, "part-9999.parquet")
+    pq.write_table(marker, p)
+    os.utime(p, (time.time(), time.time()))
+    summary(str(tmp_path / "out"), str(tmp_path / "ck"))
+    metered()
+    summary(str(tmp_path / "once"), str(tmp_path / "ck-once"))
+    cols = ["code", "n", "first_ts", "last_ts", "window_start", "window_end"]
+    restarted = oracle.rows_of_spark(spark.read.parquet(str(tmp_path / "out")).select(*cols))
+    unbroken = oracle.rows_of_spark(spark.read.parquet(str(tmp_path / "once")).select(*cols))
+    assert not oracle.diff(restarted, unbroken)
+    assert max(restarted.values()) == 1
+    total = spark.read.parquet(f"{small}/event_feed.parquet").count() + 1
+    assert jobs.metered_rows(spark, str(tmp_path / "metrics")).first().rows == total
