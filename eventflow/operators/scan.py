@@ -148,7 +148,8 @@ def row_numbers(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, n
 
 
 def segment_starts(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, value,
-                   opens, marker, name: str = "segment_start", stats_from: DataFrame | None = None) -> DataFrame:
+                   opens, marker, name: str = "segment_start", stats_from: DataFrame | None = None,
+                   value_rises: bool = False) -> DataFrame:
     """Label each row with the start of its segment, per key in ``order``.
 
     A row opens a new segment when it is the key's first row or when
@@ -163,6 +164,9 @@ def segment_starts(df: DataFrame, keys: Sequence[str], block_on, order: Sequence
     value and its latest opening after the first row; two windows over that
     small table carry the last value and the latest opening of the key's
     earlier blocks into each block.  A hot key is spread over its blocks.
+    With ``value_rises`` (the value never falls along ``order``, as with a
+    time that is itself the order) first and last values are plain minima and
+    maxima, which aggregate without sorting.
     """
     keys = list(keys)
     order_cols = [_col(c) for c in order]
@@ -176,11 +180,13 @@ def segment_starts(df: DataFrame, keys: Sequence[str], block_on, order: Sequence
     d = d.withColumn("_inner", F.when(F.col("_has") & opens(F.col("_pv"), F.col("_v")), F.col("_m")))
 
     ordkey = F.struct(*order_cols)
-    blocks = d.groupBy(KEY, BLOCK).agg(
-        F.min_by("_v", ordkey).alias("_fv"), F.min("_m").alias("_fm"), F.max_by("_v", ordkey).alias("_lv"),
-        F.max("_inner").alias("_in"))
+    first_v = F.min("_v") if value_rises else F.min_by("_v", ordkey)
+    last_v = F.max("_v") if value_rises else F.max_by("_v", ordkey)
+    blocks = d.groupBy(KEY, BLOCK).agg(first_v.alias("_fv"), F.min("_m").alias("_fm"), last_v.alias("_lv"),
+                                       F.max("_inner").alias("_in"))
     before = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (blocks.withColumn("_cv", F.max_by("_lv", BLOCK).over(before))
+    carried = F.max("_lv") if value_rises else F.max_by("_lv", BLOCK)
+    blocks = (blocks.withColumn("_cv", carried.over(before))
                     .withColumn("_cn", F.count(F.lit(1)).over(before)))
     first_opens = (F.col("_cn") == 0) | opens(F.col("_cv"), F.col("_fv"))
     blocks = blocks.withColumn("_open", F.greatest(F.when(first_opens, F.col("_fm")), F.col("_in")))

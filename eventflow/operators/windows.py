@@ -127,7 +127,7 @@ def session_starts(df: DataFrame, keys: Sequence[str], ts: str, gap="30 seconds"
     base = df.withColumn("_t", t)
     times = (stats_from if stats_from is not None else df).select(F.unix_micros(F.col(ts)).alias("_t"))
     s = segment_starts(base, keys, "_t", ["_t"], "_t", lambda prev, cur: cur - prev > gap_us, "_t", "_start",
-                       stats_from=times)
+                       stats_from=times, value_rises=True)
     return s.withColumn(start, F.timestamp_micros("_start")).drop("_t", "_start")
 
 
