@@ -138,10 +138,14 @@ def run_metered(df: DataFrame, output: str, checkpoint: str, metrics: str, fmt:
     counted once; :func:`metered_rows` totals the counts.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{output}/batch_id={batch_id}")
-        spark = batch.sparkSession
-        n = batch.count()
-        spark.createDataFrame([(n,)], "rows long").write.mode("overwrite").parquet(f"{metrics}/batch_id={batch_id}")
+        from pyspark.sql import Observation
+        obs = Observation(f"rows_{batch_id}")
+        # rows are counted while they are written, in the same pass
+        (batch.observe(obs, F.count(F.lit(1)).alias("rows"))
+              .write.mode("overwrite").format(fmt).save(f"{output}/batch_id={batch_id}"))
+        n = int(obs.get["rows"])
+        batch.sparkSession.createDataFrame([(n,)], "rows long").write.mode("overwrite").parquet(
+            f"{metrics}/batch_id={batch_id}")
 
     w = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=CHECKPOINT_INTERVAL)
