@@ -129,3 +129,13 @@ def test_text_lines_read_back_in_batch_and_stream(spark, tmp_path):
          .trigger(availableNow=True).start())
     q.awaitTermination(120)
     assert sorted(rows(spark.read.parquet(str(tmp_path / "copy")), "line")) == [("",), ("  x",), ("a b",)]
+
+
+def test_socket_reader_shape_and_console_printing(spark, capsys):
+    from eventflow.operators.udf import print_rows
+    from eventflow.sources.lines import socket_lines
+    # building the reader does not connect; only starting a query would
+    s = socket_lines(spark, "localhost", 9)
+    assert s.isStreaming and s.columns == ["line"]
+    print_rows(spark.createDataFrame([("hello",)], "line string"), 5)
+    assert "hello" in capsys.readouterr().out
