@@ -139,3 +139,13 @@ def test_socket_reader_shape_and_console_printing(spark, capsys):
     assert s.isStreaming and s.columns == ["line"]
     print_rows(spark.createDataFrame([("hello",)], "line string"), 5)
     assert "hello" in capsys.readouterr().out
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path, capsys):
+    from eventflow.__main__ import jobs, main
+    assert {"event_window_summary", "top_words", "cell_table_apply"} <= set(jobs())
+    assert main(["list"]) == 0
+    assert "event_window_summary" in capsys.readouterr().out
+    out = str(tmp_path / "top")
+    assert main(["run", "top_words", "--base", f"{data_dir}/sf0.001", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 100
