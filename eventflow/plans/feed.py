@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.parse import TIME_FORMAT, parse_events
+from eventflow.operators.relational import count_rows, exact_quantiles, expect_values, key_by, with_broadcast_set
+from eventflow.operators.running import sequence_rows
+from eventflow.operators.scan import segment_starts
+from eventflow.operators.udf import PartFileWriter, console_lines, custom_sink, rich_map
 from eventflow.operators.windows import late_events, watermark, window_summary
 from eventflow.session import ensure_utc
-from eventflow.sources.tables import read_table
+from eventflow.sinks.files import read_by_key, roll_by_size, scratch_dir, time_bucket, write_by_key, write_parts
+from eventflow.sources.tables import read_table, read_table_stream
+from eventflow.streaming.jobs import run_archive, run_checkpointed
+from eventflow.streaming.state import running_count_stream
 
 #: window length and watermark delay of the event-time summary
 WINDOW = "3 seconds"
@@ -107,7 +114,6 @@ def ingest_lag_by_channel(spark: SparkSession, base: str) -> DataFrame:
 
 def lag_quantiles_by_channel(spark: SparkSession, base: str) -> DataFrame:
     """Per channel: exact median, 95th and 99th percentile of ingest lag (value at rank ceil(q*n))."""
-    from eventflow.operators.relational import exact_quantiles
     return exact_quantiles(_lagged(spark, base), ["channel"], "lag_ms",
                            {"p50": 0.5, "p95": 0.95, "p99": 0.99}, count_name="rows")
 
@@ -149,14 +155,12 @@ def catalog(spark: SparkSession, base: str) -> DataFrame:
 
 def watched_code_broadcast(spark: SparkSession, base: str) -> DataFrame:
     """Every catalog row with the whole sorted set of watched codes."""
-    from eventflow.operators.relational import with_broadcast_set
     c = catalog(spark, base)
     return with_broadcast_set(c.select("code", "zone"), c.where(F.col("watched")), "code", "watched_codes")
 
 
 def watched_code_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Watched codes never seen in the feed (``missing``) and seen codes not watched (``unexpected``)."""
-    from eventflow.operators.relational import expect_values
     return expect_values(valid_events(spark, base), "code", catalog(spark, base).where(F.col("watched")), "code")
 
 
@@ -179,21 +183,18 @@ def unknown_code_report(spark: SparkSession, base: str) -> DataFrame:
 
 def stateful_sequence(spark: SparkSession, base: str) -> DataFrame:
     """Every feed row numbered from 1 within its channel, in feed order."""
-    from eventflow.operators.running import sequence_rows
     d = feed(spark, base).select("feed_id", "channel")
     return sequence_rows(d, ["feed_id"], ["channel"], "n", d.select("feed_id")).select("feed_id", "channel", "n")
 
 
 def key_partitioning(spark: SparkSession, base: str, partitions: int = 16) -> DataFrame:
     """Valid events placed so that all rows of a code share one task: ``(feed_id, code, task)``."""
-    from eventflow.operators.relational import key_by
     d = key_by(valid_events(spark, base).select("feed_id", "code"), ["code"], partitions)
     return d.withColumn("task", F.spark_partition_id())
 
 
 def feed_row_count_metric(spark: SparkSession, base: str) -> DataFrame:
     """Pass the whole feed to a sink unchanged while counting its rows; report the count."""
-    from eventflow.operators.relational import count_rows
     observed, obs = count_rows(feed(spark, base), "rows")
     observed.write.format("noop").mode("overwrite").save()
     return spark.createDataFrame([(int(obs.get["rows"]),)], "rows bigint")
@@ -201,7 +202,6 @@ def feed_row_count_metric(spark: SparkSession, base: str) -> DataFrame:
 
 def console_rows(spark: SparkSession, base: str) -> DataFrame:
     """The feed as the text lines a console sink prints, one per row."""
-    from eventflow.operators.udf import console_lines
     return console_lines(feed(spark, base).select("feed_id", "arrived_at", "channel", "line"))
 
 
@@ -209,7 +209,6 @@ def custom_row_map(spark: SparkSession, base: str) -> DataFrame:
     """A caller's row function with per-task set-up: each line's UTF-8 size and its code prefix."""
     import re
 
-    from eventflow.operators.udf import rich_map
 
     def setup():
         return re.compile(r"^([a-z]+)-")
@@ -227,8 +226,6 @@ def custom_row_map(spark: SparkSession, base: str) -> DataFrame:
 
 def custom_sink_writer(spark: SparkSession, base: str) -> DataFrame:
     """Hand every feed line to a per-task file writer, then read the published lines back."""
-    from eventflow.operators.udf import PartFileWriter, custom_sink
-    from eventflow.sinks.files import scratch_dir
     folder = scratch_dir(spark, "feed-lines")
     w = PartFileWriter(folder, "line")
     custom_sink(feed(spark, base).select("line").where(F.col("line").isNotNull()), w.open, w.write, w.close)
@@ -244,14 +241,12 @@ DAILY_PART_BYTES = 104_857_600
 
 def size_rolled_parts(spark: SparkSession, base: str) -> DataFrame:
     """Each channel's lines, in feed order, numbered into parts closing once over 1 MiB."""
-    from eventflow.sinks.files import roll_by_size
     d = feed(spark, base).where(F.col("line").isNotNull()).select("feed_id", "channel", "line")
     return roll_by_size(d, "channel", "feed_id", "line", CHANNEL_PART_BYTES).select("feed_id", "channel", "part")
 
 
 def feed_daily_archive(spark: SparkSession, base: str) -> DataFrame:
     """Every non-null line with its daily bucket (arrival day) and 100 MiB part number."""
-    from eventflow.sinks.files import roll_by_size, time_bucket
     d = feed(spark, base).where(F.col("line").isNotNull()).select(
         "feed_id", time_bucket("arrived_at", "yyyy-MM-dd").alias("bucket"), "line")
     return roll_by_size(d, "bucket", "feed_id", "line", DAILY_PART_BYTES).select("feed_id", "bucket", "part", "line")
@@ -267,7 +262,6 @@ def archive_bucket_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 def code_files(spark: SparkSession, base: str) -> DataFrame:
     """Batch run of the per-code fan-out: write each valid event time under its code, read back."""
-    from eventflow.sinks.files import read_by_key, scratch_dir, write_by_key
     out = scratch_dir(spark, "code-files")
     write_by_key(valid_events(spark, base), out, "code", "time_text")
     return read_by_key(spark, out, "code", "value")
@@ -287,7 +281,6 @@ def split_feed(spark: SparkSession, base: str, main: str, quarantine: str, mode:
 
 def write_rolled_parts(spark: SparkSession, base: str, output: str, mode: str = "errorifexists") -> None:
     """Write each channel's lines as ``channel=<c>/part=<n>`` folders rolled at 1 MiB, in feed order."""
-    from eventflow.sinks.files import roll_by_size, write_parts
     d = feed(spark, base).where(F.col("line").isNotNull()).select("feed_id", "channel", "line")
     write_parts(roll_by_size(d, "channel", "feed_id", "line", CHANNEL_PART_BYTES), output, "channel", "part", "line",
                 mode)
@@ -296,9 +289,6 @@ def write_rolled_parts(spark: SparkSession, base: str, output: str, mode: str =
 def run_feed_archive(spark: SparkSession, source: str, output: str, checkpoint: str,
                      max_records_per_file: int | None = None, available_now: bool = False):
     """Stream every non-null feed line into daily ``bucket=yyyy-MM-dd`` folders of its arrival day."""
-    from eventflow.sinks.files import time_bucket
-    from eventflow.sources.tables import read_table_stream
-    from eventflow.streaming.jobs import run_archive
     ensure_utc(spark)
     d = read_table_stream(spark, source, "event_feed", 1).where(F.col("line").isNotNull())
     return run_archive(d, output, checkpoint, time_bucket("arrived_at", "yyyy-MM-dd"), "line",
@@ -307,9 +297,6 @@ def run_feed_archive(spark: SparkSession, source: str, output: str, checkpoint:
 
 def run_sequence(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = False):
     """Stream the feed, numbering every row from 1 within its channel; the counters are checkpointed."""
-    from eventflow.sources.tables import read_table_stream
-    from eventflow.streaming.jobs import run_checkpointed
-    from eventflow.streaming.state import running_count_stream
     ensure_utc(spark)
     d = read_table_stream(spark, source, "event_feed", 1).select("feed_id", "channel")
     return run_checkpointed(running_count_stream(d, ["channel"], ["feed_id"], "n"), output, checkpoint,
@@ -356,7 +343,6 @@ def code_burst_report(spark: SparkSession, base: str) -> DataFrame:
     ``longest`` (the longest run).  Runs are segments of the block scan, so
     the global order never passes through one task.
     """
-    from eventflow.operators.scan import segment_starts
     ev = valid_events(spark, base).select("feed_id", "code")
     ids = feed(spark, base).select("feed_id")
     s = segment_starts(ev, [], "feed_id", ["feed_id"], "code", lambda prev, cur: ~prev.eqNullSafe(cur), "feed_id",

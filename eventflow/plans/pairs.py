@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.parse import format_lines, split_pairs
-from eventflow.operators import relational as rel
-from eventflow.operators import running as run
+from eventflow.operators import relational as rel, running as run
 from eventflow.operators.windows import session_sum, window_sum
 from eventflow.session import ensure_utc
+from eventflow.sinks.files import read_by_key, scratch_dir, write_by_key
 from eventflow.sources.tables import read_table
 
 
@@ -135,7 +135,6 @@ def key_value_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def key_value_files(spark: SparkSession, base: str) -> DataFrame:
     """Write each keyed line's value into the folder of its key, then read the folders back."""
-    from eventflow.sinks.files import read_by_key, scratch_dir, write_by_key
     out = scratch_dir(spark, "key-values")
     write_by_key(key_value_rows(spark, base), out, "key", "value")
     return read_by_key(spark, out, "key", "value")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.text import tokenize_spaces, tokenize_words
+from eventflow.functions.text import tokenize_spaces, tokenize_words, word_count
 from eventflow.operators.running import running_count
+from eventflow.operators.udf import flat_map
 from eventflow.session import ensure_utc
+from eventflow.sources.lines import read_lines
 from eventflow.sources.tables import read_table
 
 #: the dated folder inside a file path
@@ -78,7 +80,6 @@ def approx_distinct_words_per_day(spark: SparkSession, base: str) -> DataFrame:
 
 def custom_flat_map(spark: SparkSession, base: str) -> DataFrame:
     """A caller's own one-to-many function: each line split at runs of Unicode white space."""
-    from eventflow.operators.udf import flat_map
 
     def fn(row):
         line = row["line"] or ""
@@ -90,8 +91,6 @@ def custom_flat_map(spark: SparkSession, base: str) -> DataFrame:
 def run_text_word_count(spark: SparkSession, source: str, output: str, mode: str = "errorifexists") -> DataFrame:
     """Batch word count job: read the text files under ``source``, count single-space tokens
     (case kept), and write ``(word, n)`` as Parquet to ``output``."""
-    from eventflow.functions.text import word_count
-    from eventflow.sources.lines import read_lines
     counts = word_count(read_lines(spark, source), "line", "spaces")
     counts.write.mode(mode).parquet(output)
     return spark.read.parquet(output)

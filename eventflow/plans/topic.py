@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from eventflow.functions import json as J
 from eventflow.functions.parse import decode_utf8, log_documents
 from eventflow.operators import relational as rel
+from eventflow.operators.udf import from_rows
+from eventflow.operators.windows import session_starts
 from eventflow.session import ensure_utc
+from eventflow.sinks.connectors import index_documents, kafka_messages, read_kafka, upsert_documents, write_kafka
 from eventflow.sinks.files import time_bucket
-from eventflow.sources.tables import read_table
+from eventflow.sources.tables import read_table, read_table_stream
+from eventflow.streaming.jobs import run_archive
 
 CLIENT_EVENTS = "client-events"
 APP_LOGS = "app-logs"
@@ -143,7 +147,6 @@ def room_activity_minutes(spark: SparkSession, base: str) -> DataFrame:
 
 def client_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per client, event-time sessions closed by 30 minutes of inactivity."""
-    from eventflow.operators.windows import session_starts
     d = _room_client_events(spark, base).where(F.col("vtm").isNotNull() & F.col("client").isNotNull())
     s = session_starts(d.select("client", "room", "event_time"), ["client"], "event_time", "30 minutes")
     return (s.groupBy("client", "session_start")
@@ -207,7 +210,6 @@ def log_source_expectation(spark: SparkSession, base: str) -> DataFrame:
 
 def log_document_upsert(spark: SparkSession, base: str) -> DataFrame:
     """One search document per ``data/log`` id: first data, last log, number of records."""
-    from eventflow.sinks.connectors import upsert_documents
     d = log_documents(log_lines(spark, base), "line").where(F.col("status") == "doc")
     d = once(d.select("msg_partition", "msg_offset", "ts", "data", "log"))
     d = d.withColumn("id", F.concat_ws("/", "data", "log"))
@@ -216,7 +218,6 @@ def log_document_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 def topic_relay(spark: SparkSession, base: str) -> DataFrame:
     """Client-event payloads re-encoded as UTF-8 message values, without keys."""
-    from eventflow.sinks.connectors import kafka_messages
     d = records(spark, base).where((F.col("topic") == CLIENT_EVENTS) & F.col("value").isNotNull())
     return kafka_messages(d.withColumn("line", decode_utf8("value")), "line").select(
         F.col("msg_partition").alias("source_partition"), F.col("msg_offset").alias("source_offset"), "value")
@@ -243,7 +244,6 @@ def literal_rows(spark: SparkSession, base: str) -> DataFrame:
     A literal list becomes a table numbered by ``seq``; joined to the indexed
     log documents it shows how much each expected source sent.
     """
-    from eventflow.operators.udf import from_rows
     side = from_rows(spark, [(v,) for v in EXPECTED_LOG_SOURCES], "value string")
     docs = (log_index_documents(spark, base).where(F.col("status") == "doc")
             .groupBy(F.col("data").alias("value")).agg(F.count(F.lit(1)).alias("docs")))
@@ -277,8 +277,6 @@ def run_log_indexing(spark: SparkSession, source: str, index: str, send, checkpo
     ``quarantine``.  A replayed micro-batch is sent again: delivery is at least
     once.
     """
-    from eventflow.sinks.connectors import index_documents
-    from eventflow.sources.tables import read_table_stream
     ensure_utc(spark)
     recs = read_table_stream(spark, source, "topic_records", 1)
     recs = recs.where((F.col("topic") == APP_LOGS) & F.col("value").isNotNull())
@@ -297,7 +295,6 @@ def run_log_indexing(spark: SparkSession, source: str, index: str, send, checkpo
 
 def run_topic_relay(spark: SparkSession, servers: str, source_topic: str, target_topic: str, checkpoint: str):
     """Relay a topic's records to another topic as keyless UTF-8 text values (at least once)."""
-    from eventflow.sinks.connectors import kafka_messages, read_kafka, write_kafka
     recs = read_kafka(spark, servers, source_topic, "earliest", stream=True)
     msgs = kafka_messages(recs.where(F.col("value").isNotNull()).withColumn("line", decode_utf8("value")), "line")
     return write_kafka(msgs, servers, target_topic, checkpoint)
@@ -306,7 +303,6 @@ def run_topic_relay(spark: SparkSession, servers: str, source_topic: str, target
 def run_topic_archive(records: DataFrame, topic: str, output: str, checkpoint: str, pattern: str,
                       max_records_per_file: int | None = None, available_now: bool = False):
     """Archive one topic's payloads as text lines under receipt-time buckets (``pattern``)."""
-    from eventflow.streaming.jobs import run_archive
     d = records.where((F.col("topic") == topic) & F.col("value").isNotNull()).withColumn("line", decode_utf8("value"))
     return run_archive(d, output, checkpoint, time_bucket("ts", pattern), "line", max_records_per_file, available_now)
 
