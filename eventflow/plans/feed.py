@@ -12,7 +12,8 @@ from eventflow.operators.scan import segment_starts
 from eventflow.operators.udf import PartFileWriter, console_lines, custom_sink, rich_map
 from eventflow.operators.windows import late_events, watermark, window_summary
 from eventflow.session import ensure_utc
-from eventflow.sinks.files import read_by_key, roll_by_size, scratch_dir, time_bucket, write_by_key, write_parts
+from eventflow.sinks.files import read_by_key, roll_by_size, time_bucket, write_by_key, write_parts
+from eventflow.storage import scratch_dir
 from eventflow.sources.tables import read_table, read_table_stream
 from eventflow.streaming.jobs import run_archive, run_checkpointed
 from eventflow.streaming.state import running_count_stream

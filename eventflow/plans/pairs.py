@@ -9,7 +9,8 @@ from eventflow.functions.parse import format_lines, split_pairs
 from eventflow.operators import relational as rel, running as run
 from eventflow.operators.windows import session_sum, window_sum
 from eventflow.session import ensure_utc
-from eventflow.sinks.files import read_by_key, scratch_dir, write_by_key
+from eventflow.sinks.files import read_by_key, write_by_key
+from eventflow.storage import scratch_dir
 from eventflow.sources.tables import read_table
 
 
