@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.bpe import round_trip_digests
 from eventflow.llm.credentials import find_credentials
 from eventflow.llm.exact_dedup import exact_duplicates
+from eventflow.llm.language import label_languages, train_languages
 from eventflow.llm.line_dedup import remove_boilerplate
+from eventflow.llm.lm import score_documents, train_attention
 from eventflow.llm.near_dedup import near_duplicates
 from eventflow.llm.neighbours import nearest_neighbours
 from eventflow.llm.packing import pack_documents
+from eventflow.llm.toxicity import score_texts, train_toxicity
 from eventflow.sources.tables import read_table
 
 
@@ -27,6 +30,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+def id_remainder(n: int) -> Column:
+    """CRC-32 of the document id as text, modulo ``n``: splits documents into folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
 def bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded text."""
     return round_trip_digests(read_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
@@ -69,3 +77,35 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """For every document, the group of near copies it belongs to, by two-word shingles."""
     return near_duplicates(read_table(spark, base, "documents"), words=2)
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's toxicity; labels of one fold in five are held out of the training."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    labels = read_table(spark, base, "labels").select("doc_id", "toxic")
+    model = train_toxicity(docs.where(id_remainder(5) != 0).join(labels, "doc_id"))
+    return score_texts(docs, model).select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score",
+                                           (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's main language and the share of its words in it; one fold in four is held out of the training."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
+    model = train_languages(docs.where(id_remainder(4) != 2))
+    found = label_languages(docs.drop("lang"), model).select(
+        "doc_id", (id_remainder(4) == 2).alias("held_out"), F.col("lang_spans").alias("spans"))
+    words = lambda spans: F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["letter_words"])
+    by_lang = F.transform(F.array_distinct(F.col("spans.lang")), lambda lang: F.struct(
+        words(F.filter("spans", lambda s: s["lang"] == lang)).alias("n"), lang.alias("lang")))
+    top = found.withColumn("all", words(F.col("spans"))).withColumn("top", F.array_max(by_lang))
+    known = F.coalesce(F.col("all") > 0, F.lit(False))
+    return top.select("doc_id", "held_out", F.when(known, F.col("top.lang")).otherwise("und").alias("lang_pred"),
+                      F.when(known, F.col("top.n") / F.col("all")).otherwise(0.0).alias("score"), "spans")
+
+
+def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by the language model; one fold in seven is held out."""
+    docs, tokenizer = read_table(spark, base, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json").decode()
+    trains = id_remainder(7) != 2
+    scored = score_documents(docs, trains, train_attention(docs.where(trains), tokenizer), tokenizer)
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
