@@ -36,7 +36,10 @@ from eventflow.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words, transducer states and token pairs that a process keeps; a full table is emptied and filled anew.
-WORD_LIMIT, STATE_LIMIT, PAIR_LIMIT = 1_500_000, 900_000, 1_000_000
+WORD_LIMIT, STATE_LIMIT, PAIR_LIMIT = 800_000, 200_000, 600_000
+
+#: Tokens below a node of the trie up to which a hypothesis is tested before it is followed.
+FEW = 64
 
 #: A state is a dict from byte to (next state, tokens given out); these keys hold its hypotheses and its last tokens.
 _KEY, _END = -1, -2
@@ -56,7 +59,7 @@ class Transducer:
         self.ranks = ranks
         self.bytes_of = {i: b for b, i in ranks.items()}
         self._parts: dict[int, tuple[int, int] | None] = {}
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[int, bool] = {}
         # trie: node -> byte -> node; the token that ends at a node, or -1
         self._children: list[dict[int, int]] = [{}]
         self._token_at: list[int] = [-1]
@@ -70,6 +73,15 @@ class Transducer:
                     self._token_at.append(-1)
                 node = nxt
             self._token_at[node] = i
+        leaf: dict[int, int] = {}
+        self._children = [c or leaf for c in self._children]
+        # tokens at and below each node, listed where there are few; children have higher numbers than their parents
+        self._below: list[list[int] | None] = [[] if t < 0 else [t] for t in self._token_at]
+        for node in range(len(self._children) - 1, -1, -1):
+            for child in self._children[node].values():
+                own, more = self._below[node], self._below[child]
+                self._below[node] = own + more if own is not None and more is not None and len(own) + len(more) <= FEW else None
+        self._hopes: dict[int, bool] = {}
         self._reset()
 
     def _reset(self) -> None:
@@ -113,7 +125,7 @@ class Transducer:
         parts that touch the border must not have been joined by a merge that
         was due while both were there.
         """
-        key = (left, right)
+        key = left << 20 | right
         known = self._pairs.get(key)
         if known is not None:
             return known
@@ -148,13 +160,25 @@ class Transducer:
         before = done[-1] if done else last
         return (*done, token) if before < 0 or self.compatible(before, token) else None
 
+    def _hopeful(self, last: int, node: int) -> bool:
+        """Whether some token that the node may still become fits ``last``; not looked into where there are many."""
+        below = self._below[node]
+        if last < 0 or below is None:
+            return True
+        known = self._hopes.get(last << 20 | node)
+        if known is None:
+            if len(self._hopes) >= PAIR_LIMIT:
+                self._hopes.clear()
+            known = self._hopes[last << 20 | node] = any(self.compatible(last, token) for token in below)
+        return known
+
     def _step(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
         """Make the transition from ``state`` by ``byte``: the next state and the tokens given out."""
         last, hypotheses = state[_KEY]
         after = []
         for done, node in hypotheses:
             nxt = self._children[node].get(byte)
-            if nxt is not None:
+            if nxt is not None and self._hopeful(done[-1] if done else last, nxt):
                 after.append((done, nxt))
             if node and (closed := self._closed(last, done, node)) is not None:
                 after.append((closed, self._children[0][byte]))
