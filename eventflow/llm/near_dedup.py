@@ -1,16 +1,19 @@
 """Near-duplicate documents by their MinHash signatures.
 
-A signature has one value for each of many hash functions.  Two sets agree in a
-coordinate with a probability equal to their similarity, so similar documents
-agree in many.  Documents are posted under each coordinate and value.  Pairs
+A signature has the least value of each of many hash functions.  Two sets agree
+in a least value with a probability equal to their similarity.  Three of them
+make a coordinate: similar documents still agree in many, while documents that
+merely share a passage or common words hardly ever do.  Documents are posted
+under each coordinate and value.  Pairs
 that agree often enough to be linked must meet in one of their rarest few
 postings, so only those are joined; values that one document alone has are
 skipped altogether.  Pairs whose signatures agree in enough coordinates are
 confirmed on their full sets.
 
 Large groups never meet pair by pair.  Equal sets are one class.  Each posting
-first links its classes to two of its members, and only classes that are still
-in different components after that are compared with each other.
+names its first member, and each class is compared with the few members named
+most often in its postings.  Only classes that are still in different
+components after that are compared with each other.
 """
 
 from __future__ import annotations
@@ -21,21 +24,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import connected_components
 from eventflow.session import ship_package
 from eventflow.storage import write_scratch
 
-#: Coordinates of a signature.
-COORDINATES = 128
+#: Coordinates of a signature, the least values in each, and the named members that a class is compared with first.
+COORDINATES, WIDTH, HUBS = 42, 3, 3
+MINIMA = COORDINATES * WIDTH
 #: Words whose hashes a process keeps.
 WORD_LIMIT = 2_000_000
 #: Multipliers and offsets of the hash functions.
 _RANDOM = np.random.default_rng(20240301)
-_A = _RANDOM.integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_B = _RANDOM.integers(0, 2**63, COORDINATES, dtype=np.uint64)
+_A = _RANDOM.integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_B = _RANDOM.integers(0, 2**63, MINIMA, dtype=np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 _words: dict[bytes, int] = {}
@@ -65,16 +69,24 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The least value of each hash function over a set, as 32-bit integers."""
-    least = np.full(COORDINATES, 2**64 - 1, dtype=np.uint64)
+    least = np.full(MINIMA, 2**64 - 1, dtype=np.uint64)
     for at in range(0, len(shingles), 512):
         np.minimum(least, (_A[:, None] * shingles[None, at:at + 512] + _B[:, None]).min(axis=1), out=least)
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def least_matches(similarity: float) -> int:
-    """Coordinates in which linked documents agree but for about one pair in a million (five standard deviations)."""
-    mean, deviation = COORDINATES * similarity, (COORDINATES * similarity * (1 - similarity)) ** 0.5
-    return max(1, int(mean - 5 * deviation))
+def postings_of(least: np.ndarray) -> np.ndarray:
+    """One 64-bit number for each coordinate and its values."""
+    mixed = np.arange(1, COORDINATES + 1, dtype=np.uint64)
+    for values in least.view(np.uint32).astype(np.uint64).reshape(COORDINATES, WIDTH).T:
+        mixed = (mixed ^ values) * _MIX
+        mixed ^= mixed >> np.uint64(31)
+    return mixed.view(np.int64)
+
+
+def least_matches(places: int, agreement: float) -> int:
+    """Places in which linked documents agree but for about one pair in a million (five standard deviations)."""
+    return max(1, int(places * agreement - 5 * (places * agreement * (1 - agreement)) ** 0.5))
 
 
 def _fingerprints(docs: DataFrame, size: int, doc_id: str, text: str) -> DataFrame:
@@ -82,17 +94,20 @@ def _fingerprints(docs: DataFrame, size: int, doc_id: str, text: str) -> DataFra
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, keys, signatures = [], [], []
+            counts, keys, signatures, postings = [], [], [], []
             for t in batch.column(1):
                 shingles = shingle_set(t.as_py(), size)
                 counts.append(len(shingles))
                 keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 signatures.append(signature(shingles) if len(shingles) else None)
+                postings.append(postings_of(signatures[-1]) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(signatures, pa.list_(pa.int32()))], names=["doc_id", "n", "key", "signature"])
+                 pa.array(signatures, pa.list_(pa.int32())), pa.array(postings, pa.list_(pa.int64()))],
+                names=["doc_id", "n", "key", "signature", "postings"])
 
-    return docs.select(doc_id, text).mapInArrow(measure, f"doc_id {kind}, n bigint, key binary, signature array<int>")
+    return docs.select(doc_id, text).mapInArrow(
+        measure, f"doc_id {kind}, n bigint, key binary, signature array<int>, postings array<bigint>")
 
 
 def _rare_postings(classes: DataFrame, matches: int) -> DataFrame:
@@ -103,9 +118,7 @@ def _rare_postings(classes: DataFrame, matches: int) -> DataFrame:
     is the same for both.  From rare to frequent, postings with one class come
     first; they use up places but link nothing.
     """
-    posts = classes.select("doc", "n", F.posexplode("signature").alias("at", "value"))
-    posts = posts.select("doc", "n", F.shiftleft(F.col("at").cast("bigint"), 32).bitwiseOR(
-        F.col("value").cast("bigint").bitwiseAND(0xFFFFFFFF)).alias("posting"))
+    posts = classes.select("doc", "n", F.explode("postings").alias("posting"))
     shared = posts.groupBy("posting").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     places = COORDINATES - matches + 1
     lists = (posts.join(shared, "posting").groupBy("doc", "n")
@@ -122,7 +135,7 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, mat
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sa, sb = (batch.column(i).flatten().to_numpy(zero_copy_only=False).reshape(-1, COORDINATES) for i in (2, 3))
+            sa, sb = (batch.column(i).flatten().to_numpy(zero_copy_only=False).reshape(-1, MINIMA) for i in (2, 3))
             yield batch.select(["a", "b"]).filter(pa.array((sa == sb).sum(axis=1) >= matches))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,24 +172,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     by any of them.
     """
     ship_package(docs.sparkSession)
-    matches = least_matches(percent / 100)
+    similarity = percent / 100
+    matches = least_matches(MINIMA, similarity)
     rows, _ = write_scratch(_fingerprints(docs, words, doc_id, text), "fingerprints")
     named = rows.where(F.col("doc_id").isNotNull() & (F.col("n") > 0))
     # a class is called by its smallest document
-    classes, _ = write_scratch(named.groupBy("key").agg(F.min(F.struct("doc_id", "n", "signature")).alias("r"))
+    classes, _ = write_scratch(named.groupBy("key").agg(F.min(F.struct("doc_id", "n", "signature", "postings")).alias("r"))
                                .select("key", F.col("r.doc_id").alias("doc"), F.col("r.n").alias("n"),
-                                       F.col("r.signature").alias("signature")), "classes")
-    posts, _ = write_scratch(_rare_postings(classes, matches), "postings")
+                                       F.col("r.signature").alias("signature"), F.col("r.postings").alias("postings")), "classes")
+    posts, _ = write_scratch(_rare_postings(classes, least_matches(COORDINATES, similarity ** WIDTH)), "postings")
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
 
     def close(pairs: DataFrame) -> DataFrame:
         return pairs.where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b").distinct()
 
-    by_hash = F.struct(F.xxhash64("doc").alias("h"), "doc", "n")
-    hubs = posts.groupBy("posting").agg(F.min(F.struct("doc", "n")).alias("x"), F.min(by_hash).alias("y"))
-    hubs = (hubs.select("posting", F.col("x.doc").alias("a"), F.col("x.n").alias("na"))
-            .unionByName(hubs.select("posting", F.col("y.doc").alias("a"), F.col("y.n").alias("na"))))
-    stars = close(posts.toDF("b", "nb", "posting").join(hubs, "posting").where("a != b"))
+    hubs = posts.groupBy("posting").agg(F.min(F.struct("doc", "n")).alias("x")).select(
+        "posting", F.col("x.doc").alias("a"), F.col("x.n").alias("na"))
+    named_most = Window.partitionBy("b").orderBy(F.desc("count"), "a")
+    stars = (posts.toDF("b", "nb", "posting").join(hubs, "posting").where("a != b").groupBy("a", "na", "b", "nb").count()
+             .withColumn("place", F.row_number().over(named_most)).where(F.col("place") <= HUBS))
+    stars = close(stars)
     links = _links(stars, classes, texts, words, matches, percent)
     parts = connected_components(links)
 
