@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 #: event time format inside a feed line, and the text format of times in output
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 #: the exact shape of an event time: four, two, two digits; space; two, two, two digits; dot; three digits
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 #: an optional minus sign followed only by ASCII digits
-INTEGER_SHAPE = r"^-?[0-9]+$"
+INTEGER_SHAPE = r"^-?[0-9]+\z"
 
 
 def _col(c) -> Column:

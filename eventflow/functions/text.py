@@ -21,7 +21,8 @@ def split_fields(text, sep: str = ",") -> Column:
     """
     text = _col(text)
     q = re.escape(sep)
-    stripped = F.regexp_replace(text, f"(?:{q})+$", "")
+    # trimming takes linear time on long runs of the separator, where a pattern backtracks
+    stripped = F.rtrim(text, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(text, f"(?:{q})+\\z", "")
     return (
         F.when(text.isNull(), F.lit(None))
         .when(text == "", F.array(F.lit("")))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from eventflow.operators.scan import Running, running
 
@@ -105,15 +106,18 @@ def count_window_sliding(df: DataFrame, keys: Sequence[str], order, value: str,
     if size % slide != 0:
         raise ValueError("size must be a multiple of slide")
     o = _first(order)
+    # the running sum of a long key may leave 64 bits where every window fits
+    whole = isinstance(df.schema[value].dataType, IntegralType)
     r = running(df, keys, o, _list(order), [
-        Running("_r", F.lit(1), "count"), Running("_s", F.col(value), "sum")], stats_from=stats_from)
+        Running("_r", F.lit(1), "count"), Running("_s", F.col(value).cast("decimal(38,0)") if whole else F.col(value), "sum")], stats_from=stats_from)
     ends = r.where(F.col("_r") % slide == 0).select(*keys, o, "_r", "_s")
     prev = ends.select(*[F.col(k).alias(f"_p{i}") for i, k in enumerate(keys)],
                        (F.col("_r") + size).alias("_pr"), F.col("_s").alias("_ps"))
     cond = [ends[k].eqNullSafe(prev[f"_p{i}"]) for i, k in enumerate(keys)] + [ends["_r"] == prev["_pr"]]
     j = ends.join(prev, cond, "left")
+    window = F.col("_s") - F.coalesce(F.col("_ps"), F.lit(0))
     return j.select(*keys, (F.col("_r") / slide).cast("long").alias("window_no"), F.col(o).alias(end_name),
-                    (F.col("_s") - F.coalesce(F.col("_ps"), F.lit(0))).alias(total))
+                    (window.cast("bigint") if whole else window).alias(total))
 
 
 def count_window_all(df: DataFrame, order, value: str, size: int = 2, total: str = "total",

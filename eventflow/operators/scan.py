@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 #: target rows per block when the order column is evenly spread
 ROWS_PER_BLOCK = 1 << 20
@@ -121,9 +122,12 @@ def running(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, aggs:
     d = (df.withColumn(KEY, kcol)
            .withColumn(BLOCK, block_number(df, block_on, rows_per_block, max_blocks, stats_from)))
     part = [KEY, BLOCK]
+    # partial sums may leave 64 bits where every total fits, so integers are added up as wide decimals
+    whole = [a.op == "sum" and isinstance(df.select(_col(a.value)).schema[0].dataType, IntegralType) for a in aggs]
+    values = [_col(a.value).cast("decimal(38,0)") if w else _col(a.value) for a, w in zip(aggs, whole)]
 
     per_block = d.groupBy(*part).agg(
-        *[_WITHIN[a.op](_col(a.value)).alias(f"_b{i}") for i, a in enumerate(aggs)])
+        *[_WITHIN[a.op](v).alias(f"_b{i}") for i, (a, v) in enumerate(zip(aggs, values))])
     before = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(
         *part, *[_ACROSS[a.op](F.col(f"_b{i}")).over(before).alias(f"_c{i}") for i, a in enumerate(aggs)])
@@ -136,8 +140,8 @@ def running(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, aggs:
     out = joined
     for i, a in enumerate(aggs):
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if a.inclusive else -1)
-        within = _WITHIN[a.op](_col(a.value)).over(frame)
-        out = out.withColumn(a.name, _merge(a.op, F.col(f"_c{i}"), within))
+        merged = _merge(a.op, F.col(f"_c{i}"), _WITHIN[a.op](values[i]).over(frame))
+        out = out.withColumn(a.name, merged.cast("bigint") if whole[i] else merged)
     return out.drop(KEY, BLOCK, *[f"_c{i}" for i in range(len(aggs))])
 
 

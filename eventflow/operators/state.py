@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventflow.operators.scan import Running, running
+from eventflow.operators.udf import to_batch
 from eventflow.session import ship_package
 
 
@@ -33,25 +33,22 @@ def map_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     keys, order = list(keys), list(order)
     d = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names = out_schema.fieldNames()
-    cols = d.columns
 
     def walk(batches):
         cur, state = object(), None
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for rec in pdf[cols].itertuples(index=False, name=None):
-                row = dict(zip(cols, rec))
+            for row in batch.to_pylist():
                 k = tuple(row[c] for c in keys)
                 if k != cur:
                     cur, state = k, None
                 res, state = fn(row, state)
                 if res is not None:
-                    out.append([res.get(n) for n in names])
-            yield pd.DataFrame(out, columns=names)
+                    out.append(res)
+            yield to_batch(out, out_schema)
 
     ship_package(df.sparkSession)
-    return d.mapInPandas(walk, out_schema)
+    return d.mapInArrow(walk, out_schema)
 
 
 def filter_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],

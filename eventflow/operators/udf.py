@@ -11,8 +11,10 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventflow.session import ship_package
@@ -26,6 +28,12 @@ def _schema(s) -> StructType:
     return s if isinstance(s, StructType) else StructType.fromDDL(s)
 
 
+def to_batch(rows: list[dict], schema: StructType) -> pa.RecordBatch:
+    """Rows as an Arrow batch: integers stay exact beside nulls, and missing fields are null."""
+    fields = to_arrow_schema(schema)
+    return pa.RecordBatch.from_arrays([pa.array([r.get(f.name) for r in rows], f.type) for f in fields], schema=fields)
+
+
 def rich_map(df: DataFrame, fn: Callable[[dict, object], dict], schema, open_fn: Callable[[], object] | None = None,
              close_fn: Callable[[object], None] | None = None) -> DataFrame:
     """One row in, one row out with per-task set-up and tear-down.
@@ -34,37 +42,30 @@ def rich_map(df: DataFrame, fn: Callable[[dict, object], dict], schema, open_fn:
     ``fn(row, ctx)``; ``close_fn(ctx)`` runs when the task ends, also on error.
     """
     s = _schema(schema)
-    names = s.fieldNames()
-    cols = df.columns
 
     def part(batches):
         ctx = open_fn() if open_fn else None
         try:
-            for pdf in batches:
-                out = [fn(dict(zip(cols, r)), ctx) for r in pdf[cols].itertuples(index=False, name=None)]
-                yield pd.DataFrame([[o.get(n) for n in names] for o in out], columns=names)
+            for batch in batches:
+                yield to_batch([fn(row, ctx) for row in batch.to_pylist()], s)
         finally:
             if close_fn:
                 close_fn(ctx)
 
     ship_package(df.sparkSession)
-    return df.mapInPandas(part, s)
+    return df.mapInArrow(part, s)
 
 
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema) -> DataFrame:
     """One row in, any number of rows out."""
     s = _schema(schema)
-    names = s.fieldNames()
-    cols = df.columns
 
     def part(batches):
-        for pdf in batches:
-            out = [[o.get(n) for n in names]
-                   for r in pdf[cols].itertuples(index=False, name=None) for o in fn(dict(zip(cols, r)))]
-            yield pd.DataFrame(out, columns=names)
+        for batch in batches:
+            yield to_batch([out for row in batch.to_pylist() for out in fn(row)], s)
 
     ship_package(df.sparkSession)
-    return df.mapInPandas(part, s)
+    return df.mapInArrow(part, s)
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: str,

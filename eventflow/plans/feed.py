@@ -288,18 +288,20 @@ def write_rolled_parts(spark: SparkSession, base: str, output: str, mode: str =
 
 
 def run_feed_archive(spark: SparkSession, source: str, output: str, checkpoint: str,
-                     max_records_per_file: int | None = None, available_now: bool = False):
+                     max_records_per_file: int | None = None, available_now: bool = False,
+                     max_files: int | None = None):
     """Stream every non-null feed line into daily ``bucket=yyyy-MM-dd`` folders of its arrival day."""
     ensure_utc(spark)
-    d = read_table_stream(spark, source, "event_feed", 1).where(F.col("line").isNotNull())
+    d = read_table_stream(spark, source, "event_feed", max_files).where(F.col("line").isNotNull())
     return run_archive(d, output, checkpoint, time_bucket("arrived_at", "yyyy-MM-dd"), "line",
                        max_records_per_file, available_now)
 
 
-def run_sequence(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = False):
+def run_sequence(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = False,
+                 max_files: int | None = None):
     """Stream the feed, numbering every row from 1 within its channel; the counters are checkpointed."""
     ensure_utc(spark)
-    d = read_table_stream(spark, source, "event_feed", 1).select("feed_id", "channel")
+    d = read_table_stream(spark, source, "event_feed", max_files).select("feed_id", "channel")
     return run_checkpointed(running_count_stream(d, ["channel"], ["feed_id"], "n"), output, checkpoint,
                             available_now=available_now)
 

@@ -126,6 +126,10 @@ def profile_language_summary(spark: SparkSession, base: str) -> DataFrame:
         F.avg("completeness").alias("avg_completeness"))
 
 
+#: epoch milliseconds of the years 1 to 9999; a client that sends other units has no usable time
+MIN_MILLIS, MAX_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def _room_client_events(spark: SparkSession, base: str) -> DataFrame:
     d = client_objects(spark, base)
     return once(d.select(
@@ -134,20 +138,20 @@ def _room_client_events(spark: SparkSession, base: str) -> DataFrame:
         J.json_integer("doc", "$.vtm").alias("vtm"),
         J.json_string("doc", "$.body.room").alias("room"),
         J.json_string("doc", "$.body.client").alias("client"),
-    )).withColumn("event_time", F.timestamp_millis("vtm"))
+    )).withColumn("event_time", F.when(F.col("vtm").between(MIN_MILLIS, MAX_MILLIS), F.timestamp_millis("vtm")))
 
 
 def room_activity_minutes(spark: SparkSession, base: str) -> DataFrame:
     """Per room, event type and minute of event time: events and distinct clients."""
     d = _room_client_events(spark, base).where(
-        F.col("et").isNotNull() & F.col("vtm").isNotNull() & F.col("room").isNotNull() & F.col("client").isNotNull())
+        F.col("et").isNotNull() & F.col("event_time").isNotNull() & F.col("room").isNotNull() & F.col("client").isNotNull())
     return (d.groupBy("room", "et", F.window("event_time", "1 minute").start.alias("window_start"))
              .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("client").alias("clients")))
 
 
 def client_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per client, event-time sessions closed by 30 minutes of inactivity."""
-    d = _room_client_events(spark, base).where(F.col("vtm").isNotNull() & F.col("client").isNotNull())
+    d = _room_client_events(spark, base).where(F.col("event_time").isNotNull() & F.col("client").isNotNull())
     s = session_starts(d.select("client", "room", "event_time"), ["client"], "event_time", "30 minutes")
     return (s.groupBy("client", "session_start")
              .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("room").alias("rooms"),
@@ -159,7 +163,7 @@ def client_sessions(spark: SparkSession, base: str) -> DataFrame:
 def approx_distinct_clients_per_room_hour(spark: SparkSession, base: str) -> DataFrame:
     """Per room and hour of event time: estimated distinct clients (HyperLogLog, 1% standard error)."""
     d = _room_client_events(spark, base).where(
-        F.col("vtm").isNotNull() & F.col("room").isNotNull() & F.col("client").isNotNull())
+        F.col("event_time").isNotNull() & F.col("room").isNotNull() & F.col("client").isNotNull())
     return (d.groupBy("room", F.date_trunc("hour", "event_time").alias("hour"))
              .agg(F.approx_count_distinct("client", 0.01).cast("double").alias("clients_est")))
 
@@ -269,7 +273,8 @@ def check_log_sources(spark: SparkSession, base: str, fail: bool = False) -> Dat
 
 
 def run_log_indexing(spark: SparkSession, source: str, index: str, send, checkpoint: str,
-                     quarantine: str | None = None, batch_size: int = 1000, available_now: bool = False):
+                     quarantine: str | None = None, batch_size: int = 1000, available_now: bool = False,
+                     max_files: int | None = None):
     """Stream application log records from the folder ``source`` into index ``index``.
 
     One index request per ``doc`` or ``empty`` line, no document id, sent from
@@ -278,7 +283,7 @@ def run_log_indexing(spark: SparkSession, source: str, index: str, send, checkpo
     once.
     """
     ensure_utc(spark)
-    recs = read_table_stream(spark, source, "topic_records", 1)
+    recs = read_table_stream(spark, source, "topic_records", max_files)
     recs = recs.where((F.col("topic") == APP_LOGS) & F.col("value").isNotNull())
     docs = log_documents(recs.withColumn("line", decode_utf8("value")), "line")
 
@@ -318,7 +323,7 @@ def client_fields(records: DataFrame) -> DataFrame:
         J.json_integer("doc", "$.vtm").alias("vtm"),
         J.json_string("doc", "$.body.room").alias("room"),
         J.json_string("doc", "$.body.client").alias("client"),
-    ).withColumn("event_time", F.timestamp_millis("vtm"))
+    ).withColumn("event_time", F.when(F.col("vtm").between(MIN_MILLIS, MAX_MILLIS), F.timestamp_millis("vtm")))
 
 
 def room_activity_stream(records: DataFrame, delay: str = "7 hours") -> DataFrame:

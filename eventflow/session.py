@@ -70,8 +70,6 @@ def local_session(cores: int = 8, app: str = "eventflow", shuffle_partitions: in
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # small local inputs: let AQE keep several tasks per shuffle instead of one
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
-        # local disk only: skip the checksum file Hadoop writes beside every output file
-        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")

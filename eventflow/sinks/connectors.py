@@ -35,10 +35,13 @@ def write_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str | None
 
 
 def read_kafka(spark, servers: str, topic: str, starting: str = "earliest", stream: bool = True) -> DataFrame:
-    """Subscribe to ``topic`` from ``starting`` offsets: Kafka's fixed record schema."""
+    """Subscribe to ``topic`` from ``starting`` offsets: Kafka's fixed record schema.
+
+    A read whose offsets the broker no longer holds fails rather than skip messages.
+    """
     r = spark.readStream if stream else spark.read
     return (r.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
-            .option("startingOffsets", starting).option("failOnDataLoss", "false").load())
+            .option("startingOffsets", starting).load())
 
 
 def kafka_lines(df: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def window_summary_stream(events: DataFrame, size: str = "3 seconds", delay: str
 
 
 def run_window_summary(spark: SparkSession, source: str, output: str, checkpoint: str, size: str = "3 seconds",
-                       delay: str = "10 seconds", quarantine: str | None = None, max_files: int | None = 1,
+                       delay: str = "10 seconds", quarantine: str | None = None, max_files: int | None = None,
                        available_now: bool = False) -> list[StreamingQuery]:
     """Stream the feed folder ``source`` into per-code, per-window summaries at ``output``.
 
@@ -80,7 +80,7 @@ def word_count_stream(lines: DataFrame) -> DataFrame:
     return running_count_stream(words, ["word"], ["line_id", "pos"], "n").select("line_id", "pos", "word", "n")
 
 
-def run_word_count(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = 1,
+def run_word_count(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = None,
                    available_now: bool = False) -> StreamingQuery:
     """Stream the text-lines folder ``source`` into running word counts at ``output``."""
     ensure_utc(spark)
@@ -89,7 +89,7 @@ def run_word_count(spark: SparkSession, source: str, output: str, checkpoint: st
 
 
 def run_keyed_totals(spark: SparkSession, source: str, output: str, checkpoint: str, quarantine: str | None = None,
-                     max_files: int | None = 1, available_now: bool = False) -> list[StreamingQuery]:
+                     max_files: int | None = None, available_now: bool = False) -> list[StreamingQuery]:
     """Stream pair lines into seeded running totals per key, written as ``key,total`` text lines.
 
     Lines without a key or an integer amount go to ``quarantine`` when given.
@@ -106,7 +106,7 @@ def run_keyed_totals(spark: SparkSession, source: str, output: str, checkpoint:
     return queries
 
 
-def run_code_files(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = 1,
+def run_code_files(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = None,
                    available_now: bool = False) -> StreamingQuery:
     """Stream each valid event's time text into the folder of its code (``code=<code>``)."""
     ensure_utc(spark)
@@ -221,7 +221,7 @@ def event_dedup_stream(parsed: DataFrame, delay: str | None = None) -> DataFrame
 
 
 def run_event_dedup(spark: SparkSession, source: str, output: str, checkpoint: str, delay: str | None = None,
-                    max_files: int | None = 1, available_now: bool = False) -> StreamingQuery:
+                    max_files: int | None = None, available_now: bool = False) -> StreamingQuery:
     """Stream the feed folder ``source`` into a changelog of distinct events at ``output``."""
     ensure_utc(spark)
     parsed = parse_events(read_table_stream(spark, source, "event_feed", max_files), "line")
