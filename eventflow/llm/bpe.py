@@ -36,7 +36,7 @@ from eventflow.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words, transducer states and token pairs that a process keeps; a full table is emptied and filled anew.
-WORD_LIMIT, STATE_LIMIT, PAIR_LIMIT = 800_000, 200_000, 600_000
+WORD_LIMIT, STATE_LIMIT, PAIR_LIMIT = 500_000, 200_000, 600_000
 
 #: Tokens below a node of the trie up to which a hypothesis is tested before it is followed.
 FEW = 64
