@@ -258,7 +258,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     candidates = connected_components(_links(_cells(posts, "posting", F.col("size") / BLOCK_ROWS, "n", "signature"), by_signature))
 
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    members, _ = write_scratch(texts.join(candidates.toDF("doc", "part"), "doc").distinct(), "candidates")
+    # the number of candidates grows with the documents, so they are never broadcast
+    members, _ = write_scratch(texts.join(candidates.toDF("doc", "part").hint("merge"), "doc").distinct(), "candidates")
     sizes = members.groupBy("part").agg(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum(F.length("text")) / BLOCK_CHARS).alias("size"))
     parts = connected_components(_links(_cells(members.join(sizes, "part"), "part", F.col("size"), "text"), by_set))
 
