@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.parse import decode_utf8
+from eventflow.operators.scan import Running, running
 
 CELL = ["row_key", "family", "qualifier"]
 CELLS_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value BINARY, version BIGINT"
@@ -65,6 +66,26 @@ def cells_apply(cells: DataFrame, mutations: DataFrame, order: str = "mutation_i
         *CELL, F.col("_b.value").alias("value"), F.col("_b.version").alias("version"))
 
 
+def cells_history(mutations: DataFrame, order: str = "mutation_id") -> DataFrame:
+    """Every put of a log with what became of it, under the rules of :func:`cells_apply`.
+
+    Output: the cell, ``value, version, from_id`` (the put), ``stored`` (false if
+    it was ignored as older), and for stored ones ``to_id, ended_by``: the next
+    stored put or delete of the cell, null while the value is still there.
+    Block scans keep a cell with many mutations spread over tasks.
+    """
+    put, delete = F.col("kind") == "put", F.col("kind") == "delete"
+    d = running(mutations.select(*CELL, "value", "version", "kind", order), CELL, order, [order],
+                [Running("_deletes", F.when(delete, 1).otherwise(0), "sum")])
+    d = running(d, [*CELL, "_deletes"], order, [order], [Running("_newest", F.when(put, F.col("version")), "max", False)])
+    d = d.withColumn("stored", put & F.coalesce(F.col("version") >= F.col("_newest"), F.lit(True)))
+    ends = F.when(F.col("stored") | delete, F.struct(F.col(order).alias("id"), "kind"))
+    d = running(d.withColumn("_back", -F.col(order)), CELL, "_back", ["_back"], [Running("_next", ends, "min", False)])
+    return d.where(put).select(*CELL, "value", "version", F.col(order).alias("from_id"), "stored",
+                               F.when(F.col("stored"), F.col("_next.id")).alias("to_id"),
+                               F.when(F.col("stored"), F.col("_next.kind")).alias("ended_by"))
+
+
 def cells_put(cells: DataFrame, puts: DataFrame, order: str = "mutation_id") -> DataFrame:
     """Set cells from ``puts``: the newest version wins, a later put wins a tie."""
     return cells_apply(cells, puts.withColumn("kind", F.lit("put")), order)

@@ -9,8 +9,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-#: largest side set (rows) that :func:`with_broadcast_set` will attach to every row
-MAX_SIDE_SET_ROWS = 100_000
+#: largest side set, in bytes, that :func:`with_broadcast_set` will attach to every row
+MAX_SIDE_SET_BYTES = 8_000_000
 
 
 def _col(c) -> Column:
@@ -55,20 +55,20 @@ def key_by(df: DataFrame, keys: Sequence[str], partitions: int | None = None) ->
 
 
 def with_broadcast_set(df: DataFrame, side: DataFrame, value: str, name: str,
-                       max_rows: int = MAX_SIDE_SET_ROWS) -> DataFrame:
+                       max_bytes: int = MAX_SIDE_SET_BYTES) -> DataFrame:
     """Give every row of ``df`` the whole distinct ``side[value]`` set as a sorted array.
 
     The side set is reduced to one row, so the join adds no rows and an empty
-    side gives ``[]``.  The set is checked to hold at most ``max_rows`` values
-    before it is broadcast; a larger set raises instead of flooding every task.
+    side gives ``[]``.  The set is measured before it is gathered: beyond
+    ``max_bytes`` (its values as text, and 8 bytes for each) the query fails
+    instead of flooding every task.
     """
     s = side.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    one = s.agg(F.sort_array(F.collect_list("_v")).alias("_a"), F.count(F.lit(1)).alias("_n"))
-    checked = one.select(
-        F.when(F.col("_n") <= max_rows, F.col("_a"))
-        .otherwise(F.raise_error(F.lit(f"side set larger than {max_rows} rows"))).alias("_a"))
-    # a scalar subquery: computed once, then shipped to every task as a constant
-    return df.withColumn(name, checked.scalar())
+    size = s.agg(F.coalesce(F.sum(F.octet_length(F.col("_v").cast("string")) + 8), F.lit(0)))
+    fits = F.when(size.scalar() <= max_bytes, True).otherwise(
+        F.raise_error(F.lit(f"side set larger than {max_bytes} bytes")).cast("boolean"))
+    # scalar subqueries: computed once, then shipped to every task as constants
+    return df.withColumn(name, s.where(fits).agg(F.sort_array(F.collect_list("_v"))).scalar())
 
 
 def total(df: DataFrame, value: str, keys: Sequence[str] = (), name: str = "total") -> DataFrame:

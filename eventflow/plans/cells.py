@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventflow.operators import cells as C
 from eventflow.session import ensure_utc
@@ -47,6 +48,24 @@ def cell_row_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return C.cells_pivot(cell_table_apply(spark, base), "basic", SNAPSHOT_QUALIFIERS)
 
 
+def cell_value_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every value that each cell held, from which mutation until which."""
+    ok, _ = C.split_mutations(mutations(spark, base), FAMILIES)
+    return C.cells_history(ok).where("stored").drop("stored")
+
+
+def cell_version_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Cells and versions that were put with different values, and the value that was kept."""
+    ok, _ = C.split_mutations(mutations(spark, base), FAMILIES)
+    kept = F.max(F.when(F.col("stored"), F.struct("from_id", "value")))
+    found = C.cells_history(ok).groupBy(*C.CELL, "version").agg(
+        F.count(F.lit(1)).alias("puts"), F.count_distinct(F.struct("value")).alias("distinct_values"), kept.alias("k"),
+        F.max(F.col("stored") & F.col("to_id").isNull()).alias("current"))
+    return found.where("distinct_values > 1").select(
+        *C.CELL, "version", "puts", "distinct_values", F.col("k.from_id").alias("kept_id"),
+        F.col("k.value").alias("kept_value"), "current")
+
+
 def apply_mutation_log(spark: SparkSession, table: str, mutations_df: DataFrame, location: str | None = None,
                        quarantine: str | None = None) -> DataFrame:
     """Drop and recreate cell table ``table``, apply the mutation log, and write the final cells into it.

@@ -76,6 +76,15 @@ def first_large_amount_per_key(spark: SparkSession, base: str) -> DataFrame:
     return rel.first_match(d, F.col("amount") > 1000, "amount", "seq", F.lit(0).cast("long"), ["key"], "value")
 
 
+def key_amount_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Amount lines below their key's exact 1st or above its exact 99th percentile."""
+    d = amounts(spark, base).select("seq", "key", "amount")
+    bounds = rel.exact_quantiles(d, ["key"], "amount", {"p01": 0.01, "p99": 0.99}).select("key", "p01", "p99")
+    side = F.when(F.col("amount") < F.col("p01"), "low").when(F.col("amount") > F.col("p99"), "high")
+    return (d.join(bounds, "key").withColumn("side", side).where(F.col("side").isNotNull())
+            .select("seq", "key", "amount", "p01", "p99", "side"))
+
+
 def keyed_first_seen(spark: SparkSession, base: str) -> DataFrame:
     """The first line ever seen for each key."""
     d = keyed(spark, base).select("seq", "key", "line")

@@ -202,6 +202,14 @@ r AS (SELECT seq, key, amount,
       FROM amounts WINDOW w AS (PARTITION BY key ORDER BY seq))
 SELECT seq, key, amount, total, key || ',' || CAST(total AS VARCHAR) AS line FROM r"""
 
+KEY_AMOUNT_OUTLIERS = f"""WITH {PAIRS},
+r AS (SELECT key, amount, row_number() OVER (PARTITION BY key ORDER BY amount) AS i, count(*) OVER (PARTITION BY key) AS n
+      FROM amounts),
+b AS (SELECT key, min(amount) FILTER (i = (n + 99) // 100) AS p01, min(amount) FILTER (i = (99 * n + 99) // 100) AS p99
+      FROM r GROUP BY key)
+SELECT seq, key, amount, p01, p99, CASE WHEN amount < p01 THEN 'low' ELSE 'high' END AS side
+FROM amounts JOIN b USING (key) WHERE amount < p01 OR amount > p99"""
+
 SORTED_AMOUNTS = f"""WITH {PAIRS}
 SELECT seq, key, amount FROM amounts ORDER BY amount, seq"""
 
@@ -287,6 +295,11 @@ c AS (SELECT word, count(*) AS n FROM tok GROUP BY word)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n FROM c
 QUALIFY rank <= 100"""
 
+WORD_FILE_INDEX = f"""WITH t AS (SELECT path, unnest({_WORDS}) AS word FROM text_lines),
+c AS (SELECT word, path, count(*) AS n FROM t GROUP BY ALL),
+f AS (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM c)
+SELECT word, path, n, files, n * ln((SELECT count(DISTINCT path) FROM text_lines) / files) AS weight FROM f"""
+
 _DATED_WORDS = f"""dated AS (SELECT line_id, line,
                  CAST(try_strptime(regexp_extract(path, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '%Y-%m-%d') AS DATE) AS day
           FROM text_lines),
@@ -314,6 +327,28 @@ FROM m LEFT JOIN d USING (row_key, family, qualifier)
 WHERE m.kind = 'put' AND (d.del IS NULL OR m.mutation_id > d.del)
 QUALIFY row_number() OVER (PARTITION BY m.row_key, m.family, m.qualifier ORDER BY m.version DESC, m.mutation_id DESC) = 1"""
 
+_CELL_PUTS = """m AS (SELECT *, count(*) FILTER (kind = 'delete') OVER (
+               PARTITION BY row_key, family, qualifier ORDER BY mutation_id ROWS UNBOUNDED PRECEDING) AS deletes
+      FROM cell_mutations WHERE family IN ('basic', 'stats')),
+s AS (SELECT *, kind = 'put' AND version >= coalesce(max(version) FILTER (kind = 'put') OVER (
+               PARTITION BY row_key, family, qualifier, deletes ORDER BY mutation_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), version) AS stored FROM m),
+h AS (SELECT *, lead(mutation_id) OVER w AS to_id, lead(kind) OVER w AS ended_by FROM s WHERE stored OR kind = 'delete'
+      WINDOW w AS (PARTITION BY row_key, family, qualifier ORDER BY mutation_id))"""
+
+CELL_VALUE_HISTORY = f"""WITH {_CELL_PUTS}
+SELECT row_key, family, qualifier, value, version, mutation_id AS from_id, to_id, ended_by FROM h WHERE stored"""
+
+CELL_VERSION_CONFLICTS = f"""WITH {_CELL_PUTS},
+k AS (SELECT row_key, family, qualifier, version, max(mutation_id) AS kept_id, bool_or(to_id IS NULL) AS live
+      FROM h WHERE stored GROUP BY ALL),
+g AS (SELECT row_key, family, qualifier, version, count(*) AS puts,
+             count(DISTINCT value) + CAST(count(*) > count(value) AS INTEGER) AS distinct_values
+      FROM m WHERE kind = 'put' GROUP BY ALL)
+SELECT g.*, k.kept_id, m.value AS kept_value, coalesce(k.live, false) AS current
+FROM g LEFT JOIN k USING (row_key, family, qualifier, version) LEFT JOIN m ON m.mutation_id = k.kept_id
+WHERE distinct_values > 1"""
+
 # -- service logs -----------------------------------------------------------------------------
 
 ACCOUNT_OUTCOMES = """WITH reg AS (
@@ -394,6 +429,7 @@ BY_QUERY = {
     "amount_totals_by_key": AMOUNT_TOTALS_BY_KEY,
     "key_running_total": KEY_RUNNING_TOTAL,
     "keyed_amount_running_sum": KEYED_AMOUNT_RUNNING_SUM,
+    "key_amount_outliers": KEY_AMOUNT_OUTLIERS,
     "sorted_amounts": SORTED_AMOUNTS,
     "latest_max_amount_per_key": LATEST_MAX_AMOUNT_PER_KEY,
     "first_large_amount_per_key": FIRST_LARGE_AMOUNT_PER_KEY,
@@ -412,8 +448,11 @@ BY_QUERY = {
     "text_word_count": TEXT_WORD_COUNT,
     "streaming_word_count": STREAMING_WORD_COUNT,
     "top_words": TOP_WORDS,
+    "word_file_index": WORD_FILE_INDEX,
     "word_count_by_day": WORD_COUNT_BY_DAY,
     "topic_redelivery_audit": TOPIC_REDELIVERY_AUDIT,
+    "cell_value_history": CELL_VALUE_HISTORY,
+    "cell_version_conflicts": CELL_VERSION_CONFLICTS,
     "cell_table_apply": CELL_TABLE_APPLY,
     "account_outcomes": ACCOUNT_OUTCOMES,
     "account_outcomes_by_hour": ACCOUNT_OUTCOMES_BY_HOUR,

@@ -11,6 +11,7 @@ from eventflow.operators.udf import flat_map
 from eventflow.session import ensure_utc
 from eventflow.sources.lines import read_lines
 from eventflow.sources.tables import read_table
+from eventflow.storage import write_scratch
 
 #: the dated folder inside a file path
 DAY_IN_PATH = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -78,6 +79,17 @@ def approx_distinct_words_per_day(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.approx_count_distinct("word", 0.01).cast("double").alias("words_est")))
 
 
+def word_file_index(spark: SparkSession, base: str) -> DataFrame:
+    """A search index: for every word the files that hold it, weighted by how few do.  Written as a table."""
+    d = lines(spark, base)
+    held = tokenize_words(d.select("path", "line"), "line").groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"))
+    files = held.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = d.select("path").distinct().agg(F.count(F.lit(1))).scalar()
+    index = held.join(files, "word").select("word", "path", "n", "files",
+                                            (F.col("n") * F.ln(total / F.col("files"))).alias("weight"))
+    return write_scratch(index, "word-index")[0]
+
+
 def custom_flat_map(spark: SparkSession, base: str) -> DataFrame:
     """A caller's own one-to-many function: each line split at runs of Unicode white space."""
 

@@ -217,7 +217,7 @@ def log_document_upsert(spark: SparkSession, base: str) -> DataFrame:
     d = log_documents(log_lines(spark, base), "line").where(F.col("status") == "doc")
     d = once(d.select("msg_partition", "msg_offset", "ts", "data", "log"))
     d = d.withColumn("id", F.concat_ws("/", "data", "log"))
-    return upsert_documents(d, "id", "data", "log", ["ts", "msg_partition", "msg_offset"])
+    return upsert_documents(d, "id", "data", "log", ["ts", "msg_partition", "msg_offset"]).drop("applied")
 
 
 def topic_relay(spark: SparkSession, base: str) -> DataFrame:

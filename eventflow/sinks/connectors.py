@@ -53,9 +53,14 @@ def kafka_lines(df: DataFrame) -> DataFrame:
                      "partition", "offset", "timestamp")
 
 
-def index_requests(df: DataFrame, index: str, doc: str = "doc") -> DataFrame:
-    """One bulk ``index`` action per row with body ``doc`` and no document id: ``(index, action, doc)``."""
-    action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index")).alias("index")))
+def index_requests(df: DataFrame, index: str, doc: str = "doc", doc_id: str | None = None) -> DataFrame:
+    """One bulk ``index`` action per row with body ``doc``: ``(index, action, doc)``.
+
+    With ``doc_id`` the request names its document, so sending it again replaces
+    the document by itself; without it the index makes a new one each time.
+    """
+    target = [F.lit(index).alias("_index"), *([F.col(doc_id).cast("string").alias("_id")] if doc_id else [])]
+    action = F.to_json(F.struct(F.struct(*target).alias("index")))
     return df.select(F.lit(index).alias("index"), action.alias("action"), F.col(doc).alias("doc"))
 
 
@@ -72,14 +77,14 @@ def http_bulk_sender(url: str, timeout: float = 30.0) -> Callable[[list[str]], N
 
 
 def index_documents(df: DataFrame, index: str, send: Callable[[list[str]], None], batch_size: int = 1000,
-                    doc: str = "doc") -> None:
+                    doc: str = "doc", doc_id: str | None = None) -> None:
     """Send one index request per row from the executors, ``batch_size`` actions per bulk call.
 
     A failed task is retried by Spark and resends its partition, so delivery is
-    at least once; give documents an id (see :func:`upsert_documents`) to make
-    a replay harmless.
+    at least once; name the documents by ``doc_id`` (see :func:`upsert_documents`)
+    to make a replay harmless.
     """
-    req = index_requests(df, index, doc)
+    req = index_requests(df, index, doc, doc_id)
 
     def part(rows: Iterable) -> None:
         buf: list[str] = []
@@ -103,19 +108,27 @@ def upsert_documents(updates: DataFrame, id_col: str, insert_col: str, update_co
     Updates are reduced per id first (``min_by``/``max_by`` over ``order``, a
     partial aggregate), so a hot id never gathers its rows in one task; an
     optional existing ``target`` is then merged with a full outer join.
-    Output: ``id, insert_col, update_col, n`` (``n`` counts the updates applied).
+    Output: ``id, insert_col, update_col, n, applied``: ``n`` counts the updates
+    applied, and ``applied`` is the place in ``order`` of the last one.
+
+    Updates of an id arrive in ``order``.  Those up to the target's ``applied``
+    are in it already and are left out, so replaying a batch changes nothing.
     """
     o = F.struct(*[F.col(c) for c in order])
+    if target is not None:
+        seen = target.select(id_col, F.col("applied").alias("_seen"))
+        updates = updates.join(seen, id_col, "left").where(F.col("_seen").isNull() | (o > F.col("_seen")))
     red = updates.groupBy(id_col).agg(
         F.min_by(insert_col, o).alias(insert_col), F.max_by(update_col, o).alias(update_col),
-        F.count(F.lit(1)).alias(n))
+        F.count(F.lit(1)).alias(n), F.max(o).alias("applied"))
     if target is None:
         return red
     t = target.select(id_col, F.col(insert_col).alias("_t_ins"), F.col(update_col).alias("_t_upd"),
-                      F.col(n).alias("_t_n"))
+                      F.col(n).alias("_t_n"), F.col("applied").alias("_t_applied"))
     j = t.join(red, id_col, "full_outer")
     return j.select(
         id_col,
         F.coalesce("_t_ins", insert_col).alias(insert_col),
         F.coalesce(update_col, "_t_upd").alias(update_col),
-        (F.coalesce("_t_n", F.lit(0)) + F.coalesce(n, F.lit(0))).alias(n))
+        (F.coalesce("_t_n", F.lit(0)) + F.coalesce(n, F.lit(0))).alias(n),
+        F.coalesce("applied", "_t_applied").alias("applied"))

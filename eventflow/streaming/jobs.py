@@ -18,6 +18,7 @@ from eventflow.functions.parse import parse_events, split_pairs
 from eventflow.functions.text import tokenize_words
 from eventflow.operators.windows import window_summary
 from eventflow.session import ensure_utc
+from eventflow.sinks.files import keyed_lines
 from eventflow.sources.tables import read_table_stream
 from eventflow.streaming.state import running_count_stream, running_sum_stream
 
@@ -111,8 +112,7 @@ def run_code_files(spark: SparkSession, source: str, output: str, checkpoint: st
     """Stream each valid event's time text into the folder of its code (``code=<code>``)."""
     ensure_utc(spark)
     parsed = parse_events(read_table_stream(spark, source, "event_feed", max_files), "line")
-    ok = parsed.where(F.col("status") == "ok").select("code", F.col("time_text").alias("value"))
-    return run_checkpointed(ok, output, checkpoint, fmt="text", partition_by=["code"], available_now=available_now)
+    return stream_by_key(parsed.where(F.col("status") == "ok"), output, checkpoint, "code", "time_text", available_now)
 
 
 def run_archive(df: DataFrame, output: str, checkpoint: str, bucket, line: str = "line",
@@ -164,7 +164,7 @@ def stream_by_key(df: DataFrame, output: str, checkpoint: str, key: str, value:
     Files become visible only when their micro-batch commits, and a restart on
     the same checkpoint never writes a batch twice.
     """
-    out = df.select(F.col(key), F.col(value).cast("string").alias("value"))
+    out = keyed_lines(df, key, value)
     return run_checkpointed(out, output, checkpoint, fmt="text", partition_by=[key], available_now=available_now)
 
 

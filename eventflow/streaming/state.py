@@ -182,18 +182,22 @@ def track_states_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str]
                            "state string")
 
 
-def account_outcomes_stream(df: DataFrame, name: str = "name", credential: str = "credential", op: str = "op",
+def account_outcomes_stream(df: DataFrame, digest_key: str, name: str = "name", credential: str = "credential", op: str = "op",
                             order: str = "request_id") -> DataFrame:
     """Stream form of the account rules: ``(order, name, outcome, error_code, reason)`` per request.
 
-    Per name, the state holds the registration's request id and a SHA-256
-    digest of its credential, so credentials never reach the state store, the
-    checkpoint or the output.
+    Per name, the state holds the registration's request id and a digest of its
+    credential, so credentials never reach the state store, the checkpoint or
+    the output.  The digest is keyed with ``digest_key``, a secret that stays
+    outside the checkpoint: without it, guessed credentials can't be tested
+    against the state.  A restart needs the same key.
     """
     from pyspark.sql import functions as F
 
     from eventflow.operators.accounts import LOGIN, NAME_REQUIRED, REGISTER, UNKNOWN_OPERATION
-    d = df.select(order, name, op, F.sha2(F.col(credential), 256).alias("_digest"))
+    secret = F.sha2(F.lit(digest_key), 256)
+    inner = F.sha2(F.concat(secret, F.lit("inner"), F.col(credential)), 256)
+    d = df.select(order, name, op, F.sha2(F.concat(secret, F.lit("outer"), inner), 256).alias("_digest"))
 
     def step(key, pdf, st):
         reg_id, reg_digest = st if st else (None, None)

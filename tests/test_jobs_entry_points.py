@@ -109,7 +109,7 @@ def test_account_stream_equals_batch_without_credentials(spark, small, tmp_path)
 
     def once():
         s = read_table_stream(spark, src, "account_requests", 1)
-        run_all(run_checkpointed(account_outcomes_stream(s), out, ck, available_now=True))
+        run_all(run_checkpointed(account_outcomes_stream(s, "made-up key"), out, ck, available_now=True))
 
     once()
     split_into_files(f"{small}/account_requests.parquet", src, "request_id", 3, 2, 3)

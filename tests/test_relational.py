@@ -20,7 +20,7 @@ def test_broadcast_set_refuses_an_oversized_side(spark):
     df = spark.createDataFrame([("a",)], "value string")
     side = spark.range(20).select(F.col("id").alias("n"))
     try:
-        rel.with_broadcast_set(df, side, "n", "side", max_rows=10).collect()
+        rel.with_broadcast_set(df, side, "n", "side", max_bytes=100).collect()
     except Exception as e:
         assert "side set larger" in str(e)
     else:

@@ -61,14 +61,34 @@ def test_index_requests_batch_per_partition(spark):
 def test_upsert_keeps_first_data_and_last_log(spark):
     up = spark.createDataFrame([(1, "a/x", "a", "x"), (2, "a/x", "a2", "x2"), (3, "b/y", "b", "y")],
                                "o long, id string, data string, log string")
-    got = sorted(rows(upsert_documents(up, "id", "data", "log", ["o"])))
+    first = upsert_documents(up, "id", "data", "log", ["o"])
+    got = sorted(rows(first.drop("applied")))
     assert got == [("a/x", "a", "x2", 2), ("b/y", "b", "y", 1)]
-    target = spark.createDataFrame([("a/x", "old", "old", 5), ("c/z", "c", "z", 1)], "id string, data string, "
-                                                                                   "log string, n long")
-    got = sorted(rows(upsert_documents(up, "id", "data", "log", ["o"], target)))
+    target = spark.createDataFrame([("a/x", "old", "old", 5, (0,)), ("c/z", "c", "z", 1, None)],
+                                   "id string, data string, log string, n long, applied struct<o: long>")
+    got = sorted(rows(upsert_documents(up, "id", "data", "log", ["o"], target).drop("applied")))
     assert got == [("a/x", "old", "x2", 7), ("b/y", "b", "y", 1), ("c/z", "c", "z", 1)]
 
 
+def test_replaying_a_batch_leaves_the_index_unchanged(spark):
+    schema = "o long, id string, data string, log string"
+    one = spark.createDataFrame([(1, "a/x", "a", "x"), (2, "b/y", "b", "y")], schema)
+    two = spark.createDataFrame([(3, "a/x", "a2", "x2"), (4, "c/z", "c", "z")], schema)
+    index = upsert_documents(two, "id", "data", "log", ["o"], upsert_documents(one, "id", "data", "log", ["o"]))
+    again = upsert_documents(two, "id", "data", "log", ["o"], index)
+    assert sorted(rows(again)) == sorted(rows(index))
+    assert sorted(rows(index.drop("applied"))) == [("a/x", "a", "x2", 2), ("b/y", "b", "y", 1), ("c/z", "c", "z", 1)]
+    requests = index_requests(index.where("id = 'a/x'"), "logs", "log", "id").first()
+    assert requests.action == '{"index":{"_index":"logs","_id":"a/x"}}'
+
+
+def test_fan_out_keeps_long_and_reserved_keys_and_carriage_returns(spark, tmp_path):
+    pairs = [("k" * 300, "1"), ("ü" * 300, "5\r"), ("__HIVE_DEFAULT_PARTITION__", "r"), ("~x", "t:1"), ("", "e"),
+             ("\x01" * 64, "c"), ("5:~", "5\r"), ("k" * 301, "")]
+    write_by_key(spark.createDataFrame(pairs, "key string, value string"), str(tmp_path / "out"), "key", "value")
+    assert sorted(rows(read_by_key(spark, str(tmp_path / "out"), "key"))) == sorted(pairs)
+
+
 def test_kafka_messages_and_console_lines_and_literals(spark):
     df = spark.createDataFrame([("grüße",)], "line string")
     assert bytes(kafka_messages(df, "line").first().value) == "grüße".encode()
