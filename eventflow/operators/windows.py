@@ -18,7 +18,7 @@ from eventflow.functions.parse import TIME_FORMAT
 from eventflow.operators.scan import Running, running
 
 
-def _ms(duration: str | int) -> int:
+def duration_ms(duration: str | int) -> int:
     """A duration such as ``"10 seconds"`` or ``3000`` (ms) in milliseconds."""
     if isinstance(duration, int):
         return duration
@@ -51,7 +51,7 @@ def watermark(df: DataFrame, ts_ms: str, order: str, delay="10 seconds",
     ], stats_from=stats_from)
     return (d.withColumn(max_name, F.greatest(F.lit(0).cast("long"), F.col("_max_incl")))
              .withColumn(wm_name, F.greatest(F.lit(0).cast("long"), F.coalesce(F.col("_max_excl"), F.lit(0)))
-                         - F.lit(_ms(delay)))
+                         - F.lit(duration_ms(delay)))
              .drop("_max_incl", "_max_excl"))
 
 
@@ -64,7 +64,7 @@ def late_events(df: DataFrame, ts_ms: str, order: str, size="3 seconds", delay="
     i.e. ``start + size - 1 <= watermark``.  Being older than the watermark
     alone is not enough.
     """
-    size_ms = _ms(size)
+    size_ms = duration_ms(size)
     d = watermark(df, ts_ms, order, delay, stats_from=stats_from)
     d = d.withColumn("window_start_ms", window_start_ms(ts_ms, size_ms))
     return d.withColumn("is_late", F.col("window_start_ms") + F.lit(size_ms - 1) <= F.col("watermark_ms"))
@@ -122,7 +122,7 @@ def session_starts(df: DataFrame, keys: Sequence[str], ts: str, gap="30 seconds"
     column ``ts`` for the block statistics.
     """
     from eventflow.operators.scan import segment_starts
-    gap_us = _ms(gap) * 1000
+    gap_us = duration_ms(gap) * 1000
     t = F.unix_micros(F.col(ts))
     base = df.withColumn("_t", t)
     times = (stats_from if stats_from is not None else df).select(F.unix_micros(F.col(ts)).alias("_t"))
@@ -149,5 +149,5 @@ def session_sum(df: DataFrame, keys: Sequence[str], ts: str, value: str, gap="30
     s = session_starts(df, keys, ts, gap)
     return (s.groupBy(*keys, "session_start")
              .agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"), F.max(ts).alias("_last"))
-             .select(*keys, "session_start", (F.col("_last") + F.expr(f"INTERVAL {_ms(gap)} MILLISECONDS"))
+             .select(*keys, "session_start", (F.col("_last") + F.expr(f"INTERVAL {duration_ms(gap)} MILLISECONDS"))
                      .alias("session_end"), "n", "total"))

@@ -59,8 +59,12 @@ def write_scratch(df: DataFrame, name: str) -> tuple[DataFrame, str]:
 def drop_scratch(path: str) -> None:
     """Delete a table that ``write_scratch`` made in this process; other paths are left alone."""
     spark = _WRITTEN.pop(path, None)
-    if spark is None or spark.sparkContext._jsc is None:
-        return
+    if spark is not None and spark.sparkContext._jsc is not None:
+        delete_folder(spark, path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that they wrote themselves in this run."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

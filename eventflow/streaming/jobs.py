@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventflow.functions.parse import parse_events, split_pairs
+from eventflow.functions.parse import TIME_FORMAT, parse_events, split_pairs
 from eventflow.functions.text import tokenize_words
-from eventflow.operators.windows import window_summary
+from eventflow.operators.windows import duration_ms, late_events
 from eventflow.session import ensure_utc
 from eventflow.sinks.files import keyed_lines
 from eventflow.sources.tables import read_table_stream
+from eventflow.storage import delete_folder
 from eventflow.streaming.state import running_count_stream, running_sum_stream
 
 #: the checkpoint interval of the continuous jobs
@@ -44,30 +45,52 @@ def run_checkpointed(df: DataFrame, path: str | None, checkpoint: str, fmt: str
     return w.start()
 
 
-def window_summary_stream(events: DataFrame, size: str = "3 seconds", delay: str = "10 seconds") -> DataFrame:
-    """The event-time window summary of a stream of parsed events, under a watermark on ``ts``.
-
-    Every window is emitted once, in append mode, when the watermark (the
-    largest event time seen, across all codes, minus ``delay``) passes its end;
-    rows for an already closed window are dropped as late.
-    """
-    ok = events.where(F.col("status") == "ok")
-    return window_summary(ok.withWatermark("ts", delay), "code", "ts", size)
-
-
 def run_window_summary(spark: SparkSession, source: str, output: str, checkpoint: str, size: str = "3 seconds",
                        delay: str = "10 seconds", quarantine: str | None = None, max_files: int | None = None,
                        available_now: bool = False) -> list[StreamingQuery]:
     """Stream the feed folder ``source`` into per-code, per-window summaries at ``output``.
 
+    A row is late, and left out, by the same record-by-record rule as in
+    ``late_events``, however the feed is cut into micro-batches: the largest
+    event time and the open windows are carried from one batch to the next.  A
+    window is written once, when the watermark passes its end, to the folder
+    of that batch; a batch that is replayed after a stop writes the same again.
+
     Unparseable lines never stop the job: they are left out, or written to
     ``quarantine`` with their reason when that path is given (a second query
     with its own checkpoint under ``checkpoint``).
     """
     ensure_utc(spark)
     parsed = parse_events(read_table_stream(spark, source, "event_feed", max_files), "line")
-    queries = [run_checkpointed(window_summary_stream(parsed, size, delay), output, f"{checkpoint}/summary",
-                                available_now=available_now)]
+    size_ms, delay_ms = duration_ms(size), duration_ms(delay)
+    state, window = f"{checkpoint}/windows/batch_id=", ["code", "window_start_ms"]
+    last_ms = F.col("window_start_ms") + (size_ms - 1)
+    made: list[int] = []
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        newest = own.read.parquet(f"{state}{batch_id - 1}/newest").first()["newest"] if batch_id else 0
+        kept = late_events(batch, "ts_ms", "feed_id", size, delay).where(~F.col("is_late") & (last_ms > newest - delay_ms))
+        windows = kept.select(*window, F.lit(1).cast("long").alias("n"), F.col("ts_ms").alias("first"), F.col("ts_ms").alias("last"))
+        if batch_id:
+            windows = windows.unionByName(own.read.parquet(f"{state}{batch_id - 1}/open").where("not closed").drop("closed"))
+        newest = max(newest, batch.agg(F.max("ts_ms")).first()[0] or 0)
+        merged = windows.groupBy(*window).agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+        merged.withColumn("closed", last_ms <= newest - delay_ms).write.mode("overwrite").parquet(f"{state}{batch_id}/open")
+        own.range(1).select(F.lit(newest).cast("long").alias("newest")).write.mode("overwrite").parquet(f"{state}{batch_id}/newest")
+
+        text = lambda ms: F.date_format(F.timestamp_millis(ms), TIME_FORMAT)
+        own.read.parquet(f"{state}{batch_id}/open").where("closed").select(
+            "code", "n", text(F.col("first")).alias("first_ts"), text(F.col("last")).alias("last_ts"),
+            text(F.col("window_start_ms")).alias("window_start"), text(last_ms + 1).alias("window_end"),
+        ).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        made.append(batch_id)
+        if len(made) > 2:  # only the batch before the current one is ever read again
+            delete_folder(own, f"{state}{made.pop(0)}")
+
+    ok = parsed.where(F.col("status") == "ok").select("feed_id", "code", "ts_ms")
+    w = ok.writeStream.foreachBatch(each).option("checkpointLocation", f"{checkpoint}/summary")
+    queries = [(w.trigger(availableNow=True) if available_now else w.trigger(processingTime=CHECKPOINT_INTERVAL)).start()]
     if quarantine:
         bad = parsed.where(F.col("status") == "bad").select("feed_id", "channel", "line", "reason")
         queries.append(run_checkpointed(bad, quarantine, f"{checkpoint}/quarantine", available_now=available_now))

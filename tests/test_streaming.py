@@ -11,6 +11,7 @@ from eventflow.functions.parse import parse_events, split_pairs
 from eventflow.operators import running as run
 from eventflow.operators.state import track_states
 from eventflow.plans import service
+from eventflow.plans.feed import event_window_summary
 from eventflow.plans.text import streaming_word_count
 from eventflow.sources.tables import read_table_stream
 from eventflow.streaming import jobs
@@ -121,8 +122,8 @@ def test_window_summary_stream_closes_windows_once(spark, tmp_path):
     run_all(jobs.run_window_summary(spark, src, out, str(tmp_path / "ck"), quarantine=bad, available_now=True))
     got = sorted(tuple(r) for r in spark.read.parquet(out).where("code != 'zz'").select("code", "n", "window_start")
                  .collect())
-    # Spark closes [0, 3 s) only once the watermark passes its end, so the 0.5 s row still counts
-    assert got == [("a", 1, "1970-01-01 00:00:03.000"), ("a", 3, "1970-01-01 00:00:00.000"),
+    # 12.999 s moves the watermark to the last millisecond of [0, 3 s), so the 0.5 s row is late
+    assert got == [("a", 1, "1970-01-01 00:00:03.000"), ("a", 2, "1970-01-01 00:00:00.000"),
                    ("b", 2, "1970-01-01 00:00:12.000")]
     assert [r.reason for r in spark.read.parquet(bad).collect()] == ["fields"]
 
@@ -271,8 +272,8 @@ def test_window_summary_and_metered_streams_survive_a_restart(spark, small, tmp_
     src = str(tmp_path / "in")
     split_into_files(f"{small}/event_feed.parquet", src, "feed_id", 4, 0, 2)
 
-    def summary(out, ck):
-        run_all(jobs.run_window_summary(spark, src, out, ck, available_now=True))
+    def summary(out, ck, files=None):
+        run_all(jobs.run_window_summary(spark, src, out, ck, max_files=files, available_now=True))
 
     def metered():
         feed_stream = read_table_stream(spark, src, "event_feed", 1)
@@ -290,11 +291,14 @@ def test_window_summary_and_metered_streams_survive_a_restart(spark, small, tmp_
     os.utime(p, (time.time(), time.time()))
     summary(str(tmp_path / "out"), str(tmp_path / "ck"))
     metered()
-    summary(str(tmp_path / "once"), str(tmp_path / "ck-once"))
+    summary(str(tmp_path / "once"), str(tmp_path / "ck-once"), 1)
     cols = ["code", "n", "first_ts", "last_ts", "window_start", "window_end"]
     restarted = oracle.rows_of_spark(spark.read.parquet(str(tmp_path / "out")).select(*cols))
     unbroken = oracle.rows_of_spark(spark.read.parquet(str(tmp_path / "once")).select(*cols))
     assert not oracle.diff(restarted, unbroken)
+    # however the feed is cut into batches, the stream drops exactly the rows that the batch job drops
+    closed = spark.read.parquet(str(tmp_path / "once")).select(*cols)
+    assert not oracle.diff(oracle.rows_of_spark(closed), oracle.rows_of_spark(event_window_summary(spark, small)))
     assert max(restarted.values()) == 1
     total = spark.read.parquet(f"{small}/event_feed.parquet").count() + 1
     assert jobs.metered_rows(spark, str(tmp_path / "metrics")).first().rows == total
