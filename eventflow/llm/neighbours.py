@@ -19,6 +19,8 @@ from eventflow.session import ship_package
 
 #: Vectors and queries that meet in one task.
 VECTOR_BLOCK, QUERY_BLOCK = 10_000, 10_000
+#: Vectors that pivots are chosen from, and the cosine from which two are too alike to be both pivots.
+PIVOT_SAMPLE, ALIKE = 4_000, 0.9
 
 
 class PivotFiles:
@@ -49,6 +51,21 @@ class PivotFiles:
         return total
 
 
+def spread_pivots(units: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` unit vectors that are not alike, so that a large group of near copies gives one pivot.
+
+    If there are fewer, the first of the others fill up the number.
+    """
+    closest = np.full(len(units), -1.0)
+    chosen: list[int] = []
+    for at, own in enumerate(units):
+        if len(chosen) < n and closest[at] < ALIKE:
+            chosen.append(at)
+            closest = np.maximum(closest, units @ own)
+    others = np.setdiff1d(np.arange(len(units)), chosen)
+    return units[np.append(chosen, others[:n - len(chosen)]).astype(np.int64)]
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has a direction: not null, only finite components, not all of them zero."""
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -59,8 +76,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, pivots:
                        reranked: float = 0.2, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest other vectors of each query by cosine: ``query_id, rank, vec_id, score``.
 
-    ``pivots`` vectors are sampled by a hash of their id; every vector is
-    indexed.  Of each block, the share ``reranked`` with the least footrule
+    ``pivots`` vectors that differ from each other are chosen from a sample by
+    a hash of the id; every vector is indexed.  Of each block, the share ``reranked`` with the least footrule
     distance is compared exactly, and so grows with the data.  Ties go to the
     smaller id.  Equal vectors are indexed once and listed by their smallest
     ids, so copies cost nothing.  Vectors that are null, zero or not finite
@@ -81,9 +98,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, pivots:
     classes = (rows.select("id", "v").withColumn("at", F.row_number().over(first)).where(F.col("at") <= k + 1)
                .groupBy("v").agg(F.sort_array(F.collect_set("id")).alias("ids")))
     queries = rows.where("asks").select("id", "v").distinct()
-    chosen = classes.select("v", F.xxhash64(F.col("ids")[0]).alias("h")).orderBy("h").limit(pivots).collect()
+    chosen = classes.select("v", F.xxhash64(F.col("ids")[0]).alias("h")).orderBy("h").limit(max(pivots, PIVOT_SAMPLE)).collect()
     points = np.array([r["v"] for r in chosen])
-    points /= np.linalg.norm(points, axis=1)[:, None]
+    points = spread_pivots(points / np.linalg.norm(points, axis=1)[:, None], pivots)
 
     blocks = -(-common["count"] // VECTOR_BLOCK)
     asked = max(1, -(-queries.count() // QUERY_BLOCK))

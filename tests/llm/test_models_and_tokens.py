@@ -99,6 +99,20 @@ def test_neighbours_match_brute_force(spark):
     assert set(got) == set(range(0, 600, 50)) and np.mean(hits) >= 0.9
 
 
+def test_neighbours_beside_a_large_group_of_near_copies(spark):
+    r = np.random.default_rng(8)
+    v = r.normal(size=(2000, 64))
+    v = np.concatenate([v, v[7] + 0.05 * r.normal(size=(1000, 64))])
+    df = spark.createDataFrame([(i, own.tolist()) for i, own in enumerate(v)], "vec_id bigint, embedding array<double>")
+    got = {}
+    for x in nearest_neighbours(df, F.col("vec_id") % 25 == 0).collect():
+        got.setdefault(x.query_id, set()).add(x.vec_id)
+    v /= np.linalg.norm(v, axis=1)[:, None]
+    hits = {q: len(set(np.argsort(-(v @ v[q]))[:6]) - {q} & got[q]) / 5 for q in range(0, 3000, 25)}
+    assert np.mean([h for q, h in hits.items() if q < 2000]) >= 0.9
+    assert np.mean([h for q, h in hits.items() if q >= 2000]) >= 0.9
+
+
 def test_languages_and_mixed_spans(spark):
     rnd = random.Random(2)
     stems = {"aa": ["kola", "miru", "tanek", "polo"], "bb": ["schw", "ungen", "fricht", "zurst"], "cc": ["мир", "дом"]}
