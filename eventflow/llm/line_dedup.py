@@ -42,26 +42,48 @@ def boilerplate_lines(docs: DataFrame, min_sites: int, site: str = "source", tex
     return sure.unionByName(counted)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5, doc_id: str = "doc_id",
-                       site: str = "source", text: str = "text", removed: str | None = None) -> DataFrame:
+def copied_documents(asked: DataFrame, lines: DataFrame, share: float) -> DataFrame:
+    """Those of the documents ``asked`` that have ``share`` of their lines together in one other document: ``_doc``.
+
+    ``lines`` has each document's lines: ``_doc, line_hash``.  Every
+    line names the first and the last document that it stands in.  The one
+    named most often by a document's lines is compared with it.
+    """
+    ends = lines.groupBy("line_hash").agg(F.min("_doc").alias("_low"), F.max("_doc").alias("_high")).where("_low != _high")
+    named = (lines.join(asked, "_doc", "left_semi").join(ends, "line_hash")
+             .select("_doc", F.explode(F.array("_low", "_high")).alias("_other")).where("_other != _doc")
+             .groupBy("_doc", "_other").agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy("_doc").agg(F.max(F.struct("_n", "_other"))["_other"].alias("_other")))
+    whole = lines.groupBy("_doc").agg(F.collect_set("line_hash").alias("_own"))
+    others = whole.select(F.col("_doc").alias("_other"), F.col("_own").alias("_theirs"))
+    return (named.join(whole, "_doc").join(others, "_other")
+            .where(F.size(F.array_intersect("_own", "_theirs")) >= share * F.size("_own")).select("_doc"))
+
+
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5, copied: float = 0.8,
+                       doc_id: str = "doc_id", site: str = "source", text: str = "text", removed: str | None = None) -> DataFrame:
     """``docs`` without the lines that ``min_sites`` or more sites share.
 
     Every row stays, with its columns.  A document that would lose more than
-    ``max_share`` of its characters is a copy rather than a page with
-    boilerplate, so it keeps its text for the deduplication of documents to
-    judge.  A null text stays null.  ``removed`` names a further column for the
-    number of lines taken out.
+    ``max_share`` of its characters may be a copy rather than a page with
+    boilerplate.  If one other document has the share ``copied`` of its distinct
+    lines, it keeps its text for the deduplication of documents to judge.  A
+    null text stays null.  ``removed`` names a further column for the number of
+    lines taken out.
     """
     shared, _ = write_scratch(boilerplate_lines(docs, min_sites, site, text), "boilerplate")
-    held = (docs.select(F.col(doc_id).alias("_doc"), 
-                         F.explode(F.array_distinct(F.transform(_lines(F.col(text)), lambda line: F.xxhash64(line))))
-                         .alias("line_hash"))
-            .join(shared, "line_hash", "left_semi").groupBy("_doc").agg(F.collect_set("line_hash").alias("_shared")))
+    lines = docs.select(F.col(doc_id).alias("_doc"), F.length(text).alias("_length"), F.explode(_lines(F.col(text))).alias("_line"))
+    lines, _ = write_scratch(lines.where(F.trim("_line") != "").select(
+        "_doc", "_length", F.xxhash64("_line").alias("line_hash"), (F.length("_line") + 1).alias("_size")), "lines")
+    held, _ = write_scratch(
+        lines.join(shared, "line_hash", "left_semi").groupBy("_doc").agg(
+            F.collect_set("line_hash").alias("_shared"), (F.sum("_size") > max_share * F.max("_length")).alias("_most")),
+        "shared-lines")
+    copies = copied_documents(held.where("_most").select("_doc"), lines, copied)
+    held = held.drop("_most").join(copies, "_doc", "left_anti")
     joined = docs.join(held, F.col(doc_id).eqNullSafe(F.col("_doc")), "left")
     rest = F.filter(_lines(F.col(text)), lambda line: ~F.array_contains("_shared", F.xxhash64(line)))
-    clean = F.when(F.col("_shared").isNotNull(), F.array_join(rest, "\n"))
-    use = F.coalesce(F.length(clean) >= F.length(text) * (1 - max_share), F.lit(False))
-    result = joined.withColumn("_clean", F.when(use, clean))
+    result = joined.withColumn("_clean", F.when(F.col("_shared").isNotNull(), F.array_join(rest, "\n")))
     columns = [F.coalesce("_clean", F.col(text)).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns
                if c != removed]
     if removed:

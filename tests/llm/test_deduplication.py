@@ -118,6 +118,16 @@ def test_boilerplate_goes_from_pages_and_stays_in_copies(spark):
     assert len(got) == len(rows) and got[3].kept == "x" and got[3]["count"] == 7
 
 
+def test_boilerplate_goes_from_short_pages_that_are_no_copies(spark):
+    shared = [f"Boilerplate line {k} of many different sites." for k in range(3)]
+    rows = [(i, f"Page {i} says this.\n{shared[i % 3]}\nand that {i}.", f"site{i // 3 % 12}") for i in range(72)]
+    rows += [(90, "\n".join(["Short.", *shared]), "site1"), (91, "\n".join(["a", "b", *shared]), "site1"),
+             (92, "\n".join(["a", "c", *shared]), "site2")]
+    got = {r.doc_id: (r.text, r.gone) for r in remove_boilerplate(documents(spark, rows), removed="gone").collect()}
+    assert got[90] == ("Short.", 3)
+    assert got[91] == (rows[-2][1], 0) and got[92] == (rows[-1][1], 0)
+
+
 @pytest.mark.parametrize("sites, found", [(9, 0), (10, 1), (11, 1), (40, 1)])
 def test_lines_near_the_threshold_are_counted_exactly(spark, sites, found):
     rows = [(i, "the same line\nown " + str(i), f"site{i % sites}") for i in range(80)]
