@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that ten or more sources share; every document stays."""
+    """Take out boilerplate lines and repeated passages; every document stays."""
     return remove_boilerplate(docs)
 
 

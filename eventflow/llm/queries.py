@@ -46,7 +46,7 @@ def duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, base: str) -> DataFrame:
-    """Every document without the lines that ten or more sources share."""
+    """Every document without boilerplate lines and repeated passages."""
     return remove_boilerplate(read_table(spark, base, "documents"), removed="lines_removed")
 
 

@@ -128,6 +128,16 @@ def test_boilerplate_goes_from_short_pages_that_are_no_copies(spark):
     assert got[91] == (rows[-2][1], 0) and got[92] == (rows[-1][1], 0)
 
 
+def test_sites_needed_depend_on_the_length_of_a_line(spark):
+    passage = " ".join(f"word{k}" for k in range(60))
+    own = lambda i: " ".join(f"own{i}x{k}" for k in range(90))
+    rows = [(i, f"{own(i)}\nYes.", f"site{i}") for i in range(15)]
+    rows += [(i, f"{own(i)}\n{passage}\nend {i}", f"site{i}") for i in (20, 21, 22)]
+    got = {r.doc_id: r.text for r in remove_boilerplate(documents(spark, rows)).collect()}
+    assert got[3] == rows[3][1] and got[20] == rows[15][1]
+    assert got[21] == f"{own(21)}\nend 21" and got[22] == f"{own(22)}\nend 22"
+
+
 @pytest.mark.parametrize("sites, found", [(9, 0), (10, 1), (11, 1), (40, 1)])
 def test_lines_near_the_threshold_are_counted_exactly(spark, sites, found):
     rows = [(i, "the same line\nown " + str(i), f"site{i % sites}") for i in range(80)]
