@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventflow.llm.bpe import SPLIT_PATTERN, Encoder, Utf8Decoder, encode_documents, parse_ranks
 from eventflow.llm.credentials import find_credentials, mask_credentials
 from eventflow.llm.language import label_languages, train_languages
-from eventflow.llm.lm import score_documents, train_attention
+from eventflow.llm.lm import Subwords, score_documents, train_attention
 from eventflow.llm.neighbours import nearest_neighbours
 from eventflow.llm.packing import pack_documents
 from eventflow.llm.queries import tokenizer_file
@@ -152,3 +152,13 @@ def test_likelihoods_match_plain_counts(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in count for w in own), n)
         assert r.base_score == pytest.approx(sum(math.log10((count.get(w, 0) + 1) / (n + v + 1)) for w in own))
         assert r.score <= 0
+
+
+def test_subwords_outside_the_sample_have_their_frequency(spark):
+    content = tokenizer_file("byte_bpe_50k.json").decode()
+    rows = [(i, "the thing", "s") for i in range(20)] + [(90, "zebra " * 3000, "s")]
+    model = train_attention(spark.createDataFrame(rows, SCHEMA), content, texts=5)
+    subwords = Subwords(content)
+    often, never = (subwords.ids(subwords.rows([[w]])[0])[0] for w in (b"zebra", b"quantum"))
+    share = lambda i: model.log_share[i] + model.w["bias"][model.class_of[i]]
+    assert model.class_of[often] == 0 and share(often) > share(never) + 5
