@@ -17,9 +17,12 @@ from eventflow.llm.exact_dedup import exact_duplicates
 from eventflow.llm.language import label_languages, train_languages
 from eventflow.llm.line_dedup import remove_boilerplate
 from eventflow.llm.lm import score_documents, train_attention
+from eventflow.llm.manifest import build_manifest
 from eventflow.llm.near_dedup import near_duplicates
 from eventflow.llm.neighbours import nearest_neighbours
 from eventflow.llm.packing import pack_documents
+from eventflow.llm.quality import judge_quality
+from eventflow.llm.search import search_texts
 from eventflow.llm.toxicity import score_texts, train_toxicity
 from eventflow.sources.tables import read_table
 
@@ -109,3 +112,21 @@ def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     trains = id_remainder(7) != 2
     scored = score_documents(docs, trains, train_attention(docs.where(trains), tokenizer), tokenizer)
     return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's quality measures, and whether it stays once its source's common lines are gone."""
+    return judge_quality(read_table(spark, base, "documents"))
+
+
+def document_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's place in the dataset's Merkle tree, checked after one document in five was put in lower case."""
+    docs = read_table(spark, base, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(id_remainder(5) == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    return build_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], found={"text": changed})
+
+
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_texts(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
