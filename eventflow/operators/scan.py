@@ -20,12 +20,15 @@ subquery), so they are the same in every branch of the plan and on every retry.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
+
+from eventflow.operators.udf import to_batch
+from eventflow.session import ship_package
 
 #: target rows per block when the order column is evenly spread
 ROWS_PER_BLOCK = 1 << 20
@@ -205,3 +208,46 @@ def segment_starts(df: DataFrame, keys: Sequence[str], block_on, order: Sequence
     within = F.max(F.when(row_opens, F.col("_m"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
     return (j.withColumn(name, F.greatest(F.col("_cs"), within))
              .drop(KEY, BLOCK, "_v", "_m", "_pv", "_has", "_inner", "_cv", "_cn", "_cs"))
+
+
+def key_struct(keys: Sequence[str]) -> Column:
+    """A block table's key: one struct, which is never null and compares its null fields as equal."""
+    return F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("all"))
+
+
+def chain_blocks(blocks: DataFrame, step: Callable[[object, dict], tuple[object, dict | None]], schema: StructType | str,
+                 end: Callable[[object], dict] | None = None) -> DataFrame:
+    """Hand what one block of a key leaves to the next one, for rules that no running aggregate states.
+
+    ``blocks`` has a row for each (key, block), with whatever the rule needs to
+    know about the block.  ``step(state, row) -> (state, out)`` sees a key's
+    blocks in order; ``row`` maps columns to Arrow values, the first state is
+    ``None``.  ``end(state)`` gives one more row for each key, with a null block.
+    The result has the key, the block and the columns of ``schema``.
+
+    Only this table passes through one task for each key.  The rows of a block then
+    work from what its result says, in parallel.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    out_schema = StructType([blocks.schema[KEY], blocks.schema[BLOCK], *fields.fields])
+    names = [c for c in blocks.columns if c != KEY]
+
+    def walk(batches):
+        key, state = None, None
+        for batch in batches:
+            out = []
+            for i, k in enumerate(batch.column(KEY).to_pylist()):
+                if k != key:
+                    if end and key is not None:
+                        out.append({KEY: key, **end(state)})
+                    key, state = k, None
+                row = {c: batch.column(c)[i] for c in names}
+                state, made = step(state, row)
+                if made is not None:
+                    out.append({KEY: k, BLOCK: row[BLOCK].as_py(), **made})
+            yield to_batch(out, out_schema)
+        if end and key is not None:
+            yield to_batch([{KEY: key, **end(state)}], out_schema)
+
+    ship_package(blocks.sparkSession)
+    return blocks.repartition(KEY).sortWithinPartitions(KEY, BLOCK).mapInArrow(walk, out_schema)

@@ -32,7 +32,7 @@ def test_plan_shape(spark, data_dir, name):
     df = JOBS[name](spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
-    python = re.search(r"MapInPandas|ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|PythonUDF", plan)
+    python = re.search(r"MapInPandas|MapInArrow|ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|PythonUDF", plan)
     assert bool(python) == (name in PYTHON_STEPS)
     for spec in window_specs(plan):
         first = spec.split(",")[0]

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.udf import PartFileWriter, console_lines, custom_sink, from_rows
 from eventflow.sinks.connectors import index_documents, index_requests, kafka_messages, upsert_documents
+from eventflow.sinks import files
 from eventflow.sinks.files import read_by_key, roll_by_size, write_by_key, write_parts, write_time_buckets
 from tests.conftest import rows
 
@@ -115,26 +116,39 @@ def test_window_apply_sees_each_window_whole(spark):
     assert got == [(0,), (1,), (2,)]
 
 
-def test_size_roll_matches_a_line_by_line_replay_across_batches(spark):
+def replayed_parts(data, max_bytes):
+    """Each line's part when the lines are taken one by one."""
+    want, state = {}, {}
+    for seq, b, line in sorted(data, key=lambda x: x[0]):
+        part, held = state.get(b, (0, 0))
+        if held > max_bytes:
+            part, held = part + 1, 0
+        state[b] = (part, held + len((line or "").encode()) + 1)
+        want[seq] = part
+    return want
+
+
+def test_size_roll_matches_a_line_by_line_replay(spark, monkeypatch):
     import random
 
     rnd = random.Random(23)
-    data = [(i, rnd.choice(["x", "y", "hot"]), "z" * rnd.choice([0, 1, 3, 9, 30])) for i in range(700)]
+    data = [(i, rnd.choice(["x", "y", "hot", "hot", None]), rnd.choice([None, "é" * 5, "", "z", "zzz", "z" * 30])) for i in range(700)]
+    data.append((10**6, "hot", "far from the others"))
     df = spark.createDataFrame(data, "seq long, bucket string, line string")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
+    monkeypatch.setattr(files, "LINES_PER_BLOCK", 13)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
         got = {r.seq: r.part for r in roll_by_size(df, "bucket", "seq", "line", 25).collect()}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    want, state = {}, {}
-    for seq, b, line in sorted(data):
-        part, held = state.get(b, (0, 0))
-        if b in state and held > 25:
-            part, held = part + 1, 0
-        held += len(line.encode()) + 1
-        state[b] = (part, held)
-        want[seq] = part
-    assert got == want
+    assert got == replayed_parts(data, 25)
+
+
+def test_size_roll_sends_no_text_to_python(spark):
+    df = spark.createDataFrame([(1, "x", "text")], "seq long, bucket string, line string")
+    plan = roll_by_size(df, "bucket", "seq", "line", 25)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("MapInArrow"):]
+    assert "octet_length(line" in below and not any("line#" in x for x in below.splitlines()[:3])
 
 
 def test_text_lines_read_back_in_batch_and_stream(spark, tmp_path):
