@@ -14,7 +14,7 @@ from eventflow.operators.windows import late_events, watermark, window_summary
 from eventflow.session import ensure_utc
 from eventflow.sinks.files import read_by_key, roll_by_size, time_bucket, write_by_key, write_parts
 from eventflow.storage import scratch_dir
-from eventflow.sources.tables import read_table, read_table_stream
+from eventflow.sources.tables import read_table, read_table_stream, stream_table
 from eventflow.streaming.jobs import run_archive, run_checkpointed
 from eventflow.streaming.state import running_count_stream
 
@@ -246,17 +246,22 @@ def size_rolled_parts(spark: SparkSession, base: str) -> DataFrame:
     return roll_by_size(d, "channel", "feed_id", "line", CHANNEL_PART_BYTES).select("feed_id", "channel", "part")
 
 
-def feed_daily_archive(spark: SparkSession, base: str) -> DataFrame:
-    """Every non-null line with its daily bucket (arrival day) and 100 MiB part number."""
-    d = feed(spark, base).where(F.col("line").isNotNull()).select(
-        "feed_id", time_bucket("arrived_at", "yyyy-MM-dd").alias("bucket"), "line")
-    return roll_by_size(d, "bucket", "feed_id", "line", DAILY_PART_BYTES).select("feed_id", "bucket", "part", "line")
+def feed_daily_archive(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Archive the feed as text files by arrival day, rolled at 100 MiB; returns every line with its day and part.
+
+    The files stay if ``output`` names their folder.
+    """
+    run = scratch_dir(spark, "daily-archive")
+    job = _archive_feed(stream_table(spark, base, "event_feed"), output or f"{run}/lines", f"{run}/checkpoint", f"{run}/index", True)
+    job.awaitTermination()
+    index = spark.read.parquet(f"{run}/index").select(F.col("order").alias("feed_id"), "bucket", "part")
+    return index.join(feed(spark, base).select("feed_id", "line"), "feed_id")
 
 
 def archive_bucket_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Per daily archive bucket: lines, bytes (line plus newline) and parts."""
-    a = feed_daily_archive(spark, base)
-    return a.groupBy("bucket").agg(
+    d = feed(spark, base).where(F.col("line").isNotNull()).select("feed_id", time_bucket("arrived_at", "yyyy-MM-dd").alias("bucket"), "line")
+    return roll_by_size(d, "bucket", "feed_id", "line", DAILY_PART_BYTES).groupBy("bucket").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes"),
         F.count_distinct("part").alias("parts"))
 
@@ -283,18 +288,19 @@ def split_feed(spark: SparkSession, base: str, main: str, quarantine: str, mode:
 def write_rolled_parts(spark: SparkSession, base: str, output: str, mode: str = "errorifexists") -> None:
     """Write each channel's lines as ``channel=<c>/part=<n>`` folders rolled at 1 MiB, in feed order."""
     d = feed(spark, base).where(F.col("line").isNotNull()).select("feed_id", "channel", "line")
-    write_parts(roll_by_size(d, "channel", "feed_id", "line", CHANNEL_PART_BYTES), output, "channel", "part", "line",
-                mode)
+    write_parts(roll_by_size(d, "channel", "feed_id", "line", CHANNEL_PART_BYTES), output, ["channel", "part"], "line", "feed_id", mode)
 
 
-def run_feed_archive(spark: SparkSession, source: str, output: str, checkpoint: str,
-                     max_records_per_file: int | None = None, available_now: bool = False,
-                     max_files: int | None = None):
-    """Stream every non-null feed line into daily ``bucket=yyyy-MM-dd`` folders of its arrival day."""
-    ensure_utc(spark)
-    d = read_table_stream(spark, source, "event_feed", max_files).where(F.col("line").isNotNull())
-    return run_archive(d, output, checkpoint, time_bucket("arrived_at", "yyyy-MM-dd"), "line",
-                       max_records_per_file, available_now)
+def _archive_feed(lines: DataFrame, output: str, checkpoint: str, index: str | None, available_now: bool):
+    ensure_utc(lines.sparkSession)
+    return run_archive(lines.where(F.col("line").isNotNull()), output, checkpoint, time_bucket("arrived_at", "yyyy-MM-dd"), F.col("feed_id"),
+                       DAILY_PART_BYTES, index=index, available_now=available_now)
+
+
+def run_feed_archive(spark: SparkSession, source: str, output: str, checkpoint: str, index: str | None = None,
+                     available_now: bool = False, max_files: int | None = None):
+    """Stream every non-null feed line into text files by its arrival day (``bucket=yyyy-MM-dd``), rolled at 100 MiB."""
+    return _archive_feed(read_table_stream(spark, source, "event_feed", max_files), output, checkpoint, index, available_now)
 
 
 def run_sequence(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = False,

@@ -11,7 +11,8 @@ from eventflow.operators.windows import session_sum, window_sum
 from eventflow.session import ensure_utc
 from eventflow.sinks.files import read_by_key, write_by_key
 from eventflow.storage import scratch_dir
-from eventflow.sources.tables import read_table
+from eventflow.sources.tables import read_table, read_table_stream
+from eventflow.streaming.jobs import run_running_distinct
 
 
 def pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -97,6 +98,14 @@ def running_distinct_keys(spark: SparkSession, base: str) -> DataFrame:
     return run.running_distinct(d, ["key"], "seq", "first_seq", "n").select("key", "first_seq", "n")
 
 
+def run_distinct_keys(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = None,
+                      available_now: bool = False):
+    """Stream the pair-lines folder ``source`` and number its keys in the order each is first seen, across restarts."""
+    ensure_utc(spark)
+    d = split_pairs(read_table_stream(spark, source, "pair_lines", max_files), "line").where(F.col("key").isNotNull())
+    return run_running_distinct(d.select("seq", "key"), ["key"], "seq", output, checkpoint, available_now=available_now)
+
+
 def key_occurrence_numbers(spark: SparkSession, base: str) -> DataFrame:
     """Each keyed line's occurrence number within its key."""
     d = keyed(spark, base).select("seq", "key")

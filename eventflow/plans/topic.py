@@ -3,7 +3,7 @@ log-line documents, redelivery audits and archives."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions import json as J
@@ -14,7 +14,8 @@ from eventflow.operators.windows import session_starts
 from eventflow.session import ensure_utc
 from eventflow.sinks.connectors import index_documents, kafka_messages, read_kafka, upsert_documents, write_kafka
 from eventflow.sinks.files import time_bucket
-from eventflow.sources.tables import read_table, read_table_stream
+from eventflow.sources.tables import read_table, read_table_stream, stream_table
+from eventflow.storage import scratch_dir
 from eventflow.streaming.jobs import run_archive
 
 CLIENT_EVENTS = "client-events"
@@ -227,19 +228,25 @@ def topic_relay(spark: SparkSession, base: str) -> DataFrame:
         F.col("msg_partition").alias("source_partition"), F.col("msg_offset").alias("source_offset"), "value")
 
 
-def _archive(spark: SparkSession, base: str, topic: str, pattern: str) -> DataFrame:
+def _archive(spark: SparkSession, base: str, topic: str, output: str | None) -> DataFrame:
+    if output:
+        run_topic_archive(stream_table(spark, base, "topic_records"), topic, output, scratch_dir(spark, f"{topic}-archive"),
+                          available_now=True).awaitTermination()
     d = decoded(spark, base, topic).where(F.col("value").isNotNull())
-    return d.select("msg_partition", "msg_offset", time_bucket("ts", pattern).alias("bucket"), "line")
+    return d.select("msg_partition", "msg_offset", time_bucket("ts", ARCHIVES[topic][0]).alias("bucket"), "line")
 
 
-def topic_minute_archive(spark: SparkSession, base: str) -> DataFrame:
-    """Client-event payload lines with their per-minute receipt bucket ``yyyy-MM-dd--HHmm``."""
-    return _archive(spark, base, CLIENT_EVENTS, "yyyy-MM-dd--HHmm")
+def topic_minute_archive(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Client-event payload lines with their minute of receipt; ``output`` also archives them there, rolled at 400 MiB.
+
+    :func:`run_topic_archive` is the same archive of a live topic.
+    """
+    return _archive(spark, base, CLIENT_EVENTS, output)
 
 
-def topic_hourly_archive(spark: SparkSession, base: str) -> DataFrame:
-    """Application log lines with their hourly receipt bucket ``yyyy-MM-dd--HH``."""
-    return _archive(spark, base, APP_LOGS, "yyyy-MM-dd--HH")
+def topic_hourly_archive(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Application log lines with their hour of receipt; ``output`` also archives them there, rolled at 200 MiB."""
+    return _archive(spark, base, APP_LOGS, output)
 
 
 def literal_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -305,11 +312,21 @@ def run_topic_relay(spark: SparkSession, servers: str, source_topic: str, target
     return write_kafka(msgs, servers, target_topic, checkpoint)
 
 
-def run_topic_archive(records: DataFrame, topic: str, output: str, checkpoint: str, pattern: str,
-                      max_records_per_file: int | None = None, available_now: bool = False):
-    """Archive one topic's payloads as text lines under receipt-time buckets (``pattern``)."""
+#: Each archived topic's bucket pattern and the bytes at which its files roll.
+ARCHIVES = {CLIENT_EVENTS: ("yyyy-MM-dd--HHmm", 400 << 20), APP_LOGS: ("yyyy-MM-dd--HH", 200 << 20)}
+
+
+def record_position() -> Column:
+    """A record's place in its topic as one number, for fewer than 2^47 offsets in a partition."""
+    return F.shiftleft(F.col("msg_partition").cast("bigint"), 47) + F.col("msg_offset")
+
+
+def run_topic_archive(records: DataFrame, topic: str, output: str, checkpoint: str, index: str | None = None, available_now: bool = False):
+    """Archive one topic's payloads as text files by time of receipt, with the pattern and size in ``ARCHIVES``."""
+    ensure_utc(records.sparkSession)
+    pattern, max_bytes = ARCHIVES[topic]
     d = records.where((F.col("topic") == topic) & F.col("value").isNotNull()).withColumn("line", decode_utf8("value"))
-    return run_archive(d, output, checkpoint, time_bucket("ts", pattern), "line", max_records_per_file, available_now)
+    return run_archive(d, output, checkpoint, time_bucket("ts", pattern), record_position(), max_bytes, index=index, available_now=available_now)
 
 
 def client_fields(records: DataFrame) -> DataFrame:

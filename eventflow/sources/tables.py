@@ -49,3 +49,9 @@ def read_table_stream(spark: SparkSession, path: str, name: str, max_files: int
     if max_files:
         r = r.option("maxFilesPerTrigger", str(max_files))
     return r.parquet(path)
+
+
+def stream_table(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read table ``name`` from ``base`` as a stream; it may be one file or a folder of files."""
+    # a stream refuses the plain path of a single file, but takes a pattern that matches it
+    return read_table_stream(spark, os.path.join(base, f"{{{name}}}.parquet"), name, max_files)

@@ -27,6 +27,7 @@ def is_single_machine(spark: SparkSession) -> bool:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh path for a job's intermediate output, under the cluster's checkpoint folder.
 
+    What is written there is deleted when the driver's process ends.
     ``spark.checkpoint.dir`` names the shared folder.  Without it, a session on
     a single machine gets a private temporary folder; a cluster session raises
     ``ValueError``, because each executor would write to its own disk.
@@ -37,7 +38,9 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="eventflow-")
         spark.sparkContext.setCheckpointDir(root)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+    path = os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+    _WRITTEN[path] = spark
+    return path
 
 
 _WRITTEN: dict[str, SparkSession] = {}
@@ -52,12 +55,11 @@ def write_scratch(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = scratch_dir(spark, name)
     df.write.parquet(path)
-    _WRITTEN[path] = spark
     return spark.read.schema(df.schema).parquet(path), path
 
 
 def drop_scratch(path: str) -> None:
-    """Delete a table that ``write_scratch`` made in this process; other paths are left alone."""
+    """Delete what a job of this process wrote at a path from ``scratch_dir``; other paths are left alone."""
     spark = _WRITTEN.pop(path, None)
     if spark is not None and spark.sparkContext._jsc is not None:
         delete_folder(spark, path)

@@ -16,12 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.parse import TIME_FORMAT, parse_events, split_pairs
 from eventflow.functions.text import tokenize_words
+from eventflow.operators.running import running_count
 from eventflow.operators.windows import duration_ms, late_events
 from eventflow.session import ensure_utc
-from eventflow.sinks.files import keyed_lines
+from eventflow.sinks.files import keyed_lines, part_table, with_parts, write_parts
 from eventflow.sources.tables import read_table_stream
 from eventflow.storage import delete_folder
-from eventflow.streaming.state import running_count_stream, running_sum_stream
+from eventflow.streaming.state import first_seen_stream, running_count_stream, running_sum_stream
 
 #: the checkpoint interval of the continuous jobs
 CHECKPOINT_INTERVAL = "1 second"
@@ -138,18 +139,108 @@ def run_code_files(spark: SparkSession, source: str, output: str, checkpoint: st
     return stream_by_key(parsed.where(F.col("status") == "ok"), output, checkpoint, "code", "time_text", available_now)
 
 
-def run_archive(df: DataFrame, output: str, checkpoint: str, bucket, line: str = "line",
-                max_records_per_file: int | None = None, available_now: bool = False) -> StreamingQuery:
-    """Archive ``line`` into ``bucket=<name>`` folders; files appear only after their batch commits.
+class BatchState:
+    """A table that each micro-batch leaves for the next one, in a folder of its own.
 
-    Spark's file sink closes its files at the end of every micro-batch and can
-    cut them by record count (``max_records_per_file``); the exact byte-based
-    part numbers of a bucket are computed in batch by ``roll_by_size``.
+    It carries what a stateful operator can't keep without bringing everything to one task,
+    such as a total over all rows.  A batch that is replayed after a stop reads the same
+    table again and replaces its own.
     """
-    out = df.select(bucket.alias("bucket"), F.col(line).alias("value"))
-    opts = {"maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else None
-    return run_checkpointed(out, output, checkpoint, fmt="text", partition_by=["bucket"], options=opts,
-                            available_now=available_now)
+
+    def __init__(self, path: str):
+        self._path, self._made = f"{path}/batch_id=", []
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """What the batch before this one left; ``None`` for the first."""
+        return spark.read.parquet(f"{self._path}{batch_id - 1}") if batch_id else None
+
+    def leave(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write this batch's table and read it back."""
+        df.write.mode("overwrite").parquet(f"{self._path}{batch_id}")
+        self._made.append(batch_id)
+        if len(self._made) > 2:  # only the batch before the current one is ever read again
+            delete_folder(df.sparkSession, f"{self._path}{self._made.pop(0)}")
+        return df.sparkSession.read.parquet(f"{self._path}{batch_id}")
+
+
+def _each_batch(df: DataFrame, each, checkpoint: str, available_now: bool) -> StreamingQuery:
+    w = df.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=CHECKPOINT_INTERVAL)).start()
+
+
+def run_archive(df: DataFrame, output: str, checkpoint: str, bucket, order, max_bytes: int, line: str = "line",
+                index: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Archive ``line`` as text under ``bucket=<name>/part=<number>/batch_id=<batch>``, rolled by size.
+
+    Parts are numbered as by ``roll_by_size``, however the stream is cut into
+    micro-batches: the open part of each bucket and its bytes are carried on.  A part
+    holds at most ``max_bytes`` and one line; a part that is open over several
+    batches has a file from each.  ``order`` is a whole number that rises along a
+    bucket's lines.  Each bucket that ever had a line keeps one small row of state.
+
+    A batch's offsets are in the checkpoint before its files appear, and they
+    appear together when its write commits.  A batch that is replayed after a stop
+    replaces its own files, so no line is lost or repeated.  ``index`` names a
+    folder for a Parquet table of ``bucket, order, part``, which tells where each line is.
+    """
+    lines = df.select(bucket.alias("bucket"), order.alias("order"), F.col(line).alias("value"))
+    state = BatchState(f"{checkpoint}/parts")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        opened = state.before(batch.sparkSession, batch_id)
+        table = state.leave(part_table(batch, ["bucket"], "order", "value", max_bytes, opened), batch_id)
+        placed = with_parts(batch, table, ["bucket"], "order")
+        if index:
+            placed.select("bucket", "order", "part").write.mode("overwrite").parquet(f"{index}/batch_id={batch_id}")
+        write_parts(placed.withColumn("batch_id", F.lit(batch_id)), output, ["bucket", "part", "batch_id"], "value", "order", "replace")
+
+    return _each_batch(lines, each, f"{checkpoint}/archive", available_now)
+
+
+def run_running_distinct(df: DataFrame, keys: list[str], order: str, output: str, checkpoint: str, first_name: str = "first_seq",
+                         name: str = "n", available_now: bool = False) -> StreamingQuery:
+    """Number keys 1, 2, 3... in the order in which a stream first shows them: ``(keys, first_seq, n)``.
+
+    The state store tells which keys are new, each where its own state lies.  Only the new ones are
+    numbered, with a parallel count that goes on from the total of earlier batches.  Each batch's keys are in
+    ``output/batch_id=<batch>``, which a replay replaces.
+    """
+    fresh, total = BatchState(f"{checkpoint}/new"), BatchState(f"{checkpoint}/total")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        before = total.before(own, batch_id)
+        known = before.first()["n"] if before else 0
+        new = fresh.leave(batch, batch_id)  # the keys' state is updated once
+        numbered = running_count(new, [], [order, *keys], name).withColumn(name, F.col(name) + known)
+        numbered.select(*keys, F.col(order).alias(first_name), name).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        total.leave(own.range(1).select(F.lit(known + new.count()).cast("bigint").alias("n")), batch_id)
+
+    return _each_batch(first_seen_stream(df, keys, [order]), each, f"{checkpoint}/keys", available_now)
+
+
+def run_count_windows(df: DataFrame, order: str, value: str, output: str, checkpoint: str, size: int = 2, total: str = "total",
+                      available_now: bool = False) -> StreamingQuery:
+    """Sums over every ``size`` rows of a stream, without a key: ``(window_no, total)`` for each full window.
+
+    The rows of a batch are numbered in parallel; what passes from batch to batch is its last
+    window.  Each batch's windows are in ``output/batch_id=<batch>``, which a replay replaces.
+    """
+    state = BatchState(f"{checkpoint}/last")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        before = state.before(own, batch_id)
+        last = before.orderBy(F.desc("window_no")).first() if before else None
+        # the next row belongs to the last window, or opens the one after it
+        w, n, held = (0, 0, None) if last is None else (last["window_no"], last["_n"], last[total]) if last["_n"] < size else (last["window_no"] + 1, 0, None)
+        sums = (running_count(batch, [], [order], "_r").groupBy(F.floor((F.col("_r") - 1 + n) / size).alias("window_no"))
+                .agg(F.sum(value).alias(total), F.count(F.lit(1)).alias("_n")).withColumn("window_no", F.col("window_no") + w))
+        carried = own.createDataFrame([(w, held, n)], sums.schema)
+        made = state.leave(sums.unionByName(carried).groupBy("window_no").agg(F.sum(total).cast(sums.schema[total].dataType).alias(total), F.sum("_n").alias("_n")), batch_id)
+        made.where(F.col("_n") == size).select("window_no", total).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    return _each_batch(df.select(order, value), each, f"{checkpoint}/windows", available_now)
 
 
 def run_metered(df: DataFrame, output: str, checkpoint: str, metrics: str, fmt: str = "parquet",

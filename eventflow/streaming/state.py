@@ -224,15 +224,3 @@ def account_outcomes_stream(df: DataFrame, digest_key: str, name: str = "name",
     return scan_with_state(d, [name], [order], step,
                            f"`{order}` bigint, `{name}` string, outcome string, error_code int, reason string",
                            "reg_id bigint, reg_digest string")
-
-
-def count_window_all_stream(df: DataFrame, order: Sequence[str], value: str, size: int = 2,
-                            total: str = "total") -> DataFrame:
-    """Keyless count windows on a stream: ``(window_no, total)`` per full block of ``size`` rows.
-
-    With no key the row count is one global state, so this runs in one task
-    per micro-batch; it is serial by definition.
-    """
-    from pyspark.sql import functions as F
-    keyed = df.withColumn("_all", F.lit(0))
-    return count_window_stream(keyed, ["_all"], order, value, size, None, total).drop("_all")

@@ -87,19 +87,59 @@ def test_feed_archive_and_sequence_streams(spark, small, tmp_path):
     run_all(feed.run_sequence(spark, src, str(tmp_path / "seq"), str(tmp_path / "ck-seq"), available_now=True))
     got = oracle.rows_of_spark(spark.read.parquet(str(tmp_path / "seq")).select("feed_id", "channel", "n"))
     assert not oracle.diff(got, oracle.rows_of_spark(feed.stateful_sequence(spark, small)))
-    run_all(feed.run_feed_archive(spark, src, str(tmp_path / "arch"), str(tmp_path / "ck-arch"), 1000,
-                                  available_now=True))
-    back = spark.read.schema("value string, bucket string").text(str(tmp_path / "arch"))
-    want = feed.feed_daily_archive(spark, small).select(F.col("line").alias("value"), "bucket")
-    assert not oracle.diff(oracle.rows_of_spark(back), oracle.rows_of_spark(want))
-    recs = str(tmp_path / "recs")
-    split_into_files(f"{small}/topic_records.parquet", recs, "ts", 2)
-    stream = read_table_stream(spark, recs, "topic_records", 1)
-    run_all(topic.run_topic_archive(stream, topic.APP_LOGS, str(tmp_path / "hourly"), str(tmp_path / "ck-h"),
-                                    "yyyy-MM-dd--HH", available_now=True))
-    back = spark.read.schema("value string, bucket string").text(str(tmp_path / "hourly"))
-    want = topic.topic_hourly_archive(spark, small).select(F.col("line").alias("value"), "bucket")
-    assert not oracle.diff(oracle.rows_of_spark(back), oracle.rows_of_spark(want))
+
+
+def archived(spark, path):
+    """The archive's lines, also by file: ``{(bucket, part, batch): [lines in order]}``."""
+    files = {}
+    for folder, _, names in os.walk(path):
+        for name in names:
+            if name.startswith("part-"):
+                key = tuple(x.split("=")[1] for x in os.path.relpath(folder, path).split(os.sep))
+                with open(os.path.join(folder, name), encoding="utf-8", newline="\n") as f:
+                    files.setdefault(key, []).extend(f.read().split("\n")[:-1])
+    return files
+
+
+@pytest.mark.parametrize("limit", [2000, 100 << 20])
+def test_archive_parts_go_on_across_batches_restarts_and_replays(spark, small, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(feed, "DAILY_PART_BYTES", limit)
+    src, out, ck, index = (str(tmp_path / x) for x in ("in", "arch", "ck", "index"))
+
+    def once():
+        run_all(feed.run_feed_archive(spark, src, out, ck, index, available_now=True, max_files=1))
+
+    split_into_files(f"{small}/event_feed.parquet", src, "feed_id", 5, 0, 2)
+    once()
+    before = archived(spark, out)
+    os.remove(f"{ck}/archive/commits/1")  # as if the job had stopped between writing batch 1 and noting it
+    os.remove(f"{ck}/archive/commits/.1.crc") if os.path.exists(f"{ck}/archive/commits/.1.crc") else None
+    split_into_files(f"{small}/event_feed.parquet", src, "feed_id", 5, 2, 5)
+    once()
+    files = archived(spark, out)
+    assert {k: v for k, v in files.items() if int(k[2]) < 2} == before and len({k[2] for k in files}) == 5
+
+    lines = (spark.read.parquet(f"{small}/event_feed.parquet").where("line is not null").orderBy("feed_id")
+             .select("feed_id", F.date_format("arrived_at", "yyyy-MM-dd"), "line").collect())
+    want, state, part_of = {}, {}, {}
+    for seq, bucket, line in lines:
+        part, held = state.get(bucket, (0, 0))
+        if held > limit:
+            part, held = part + 1, 0
+        state[bucket] = (part, held + len(line.encode()) + 1)
+        want.setdefault((bucket, str(part)), []).extend(line.split("\n"))
+        part_of[seq] = (bucket, part)
+    got = {}
+    for (bucket, part, _), own in sorted(files.items(), key=lambda x: int(x[0][2])):
+        got.setdefault((bucket, part), []).extend(own)
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
+    assert {r.order: (r.bucket, r.part) for r in spark.read.schema("bucket string, order long, part int").parquet(index).collect()} == part_of
+
+
+def test_topic_archive_writes_its_lines(spark, small, tmp_path):
+    rows = topic.topic_hourly_archive(spark, small, str(tmp_path / "hourly"))
+    back = spark.read.schema("value string, bucket string").option("lineSep", "\n").text(str(tmp_path / "hourly")).select("value", "bucket")
+    assert not oracle.diff(oracle.rows_of_spark(back), oracle.rows_of_spark(rows.select(F.col("line").alias("value"), "bucket")))
 
 
 def test_account_stream_equals_batch_without_credentials(spark, small, tmp_path):

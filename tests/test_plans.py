@@ -9,9 +9,9 @@ import pytest
 from eventflow.plans import cells, feed, pairs, service, text, topic
 
 #: jobs whose rule is a caller's own Python function or a sequential per-bucket scan
-PYTHON_STEPS = {"custom_row_map", "custom_flat_map", "size_rolled_parts", "feed_daily_archive", "archive_bucket_sizes"}
+PYTHON_STEPS = {"custom_row_map", "custom_flat_map", "size_rolled_parts", "archive_bucket_sizes"}
 #: jobs that write and read back files, or run actions, when called
-SIDE_EFFECTS = {"key_value_files", "code_files", "custom_sink_writer", "feed_row_count_metric"}
+SIDE_EFFECTS = {"key_value_files", "code_files", "feed_daily_archive", "custom_sink_writer", "feed_row_count_metric"}
 #: the only unpartitioned window allowed is over at most 100 rows (the ranked top words)
 BOUNDED_GLOBAL_WINDOWS = {"top_words"}
 
@@ -19,7 +19,7 @@ JOBS = {}
 for module in (feed, pairs, text, topic, cells, service):
     for name, fn in vars(module).items():
         if (callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_")
-                and fn.__code__.co_argcount == 2 and fn.__code__.co_varnames[:2] == ("spark", "base")):
+                and fn.__code__.co_argcount - len(fn.__defaults__ or ()) == 2 and fn.__code__.co_varnames[:2] == ("spark", "base")):
             JOBS[name] = fn
 
 

@@ -32,7 +32,7 @@ def test_roll_by_size_parts(spark):
 
 def test_parts_and_time_buckets_write_folders(spark, tmp_path):
     df = spark.createDataFrame([("b", 0, "x"), ("b", 1, "y")], "bucket string, part int, line string")
-    write_parts(df, str(tmp_path / "parts"), "bucket", "part", "line")
+    write_parts(df, str(tmp_path / "parts"), ["bucket", "part"], "line", "line")
     assert sorted(os.listdir(tmp_path / "parts" / "bucket=b")) == ["part=0", "part=1"]
     t = spark.createDataFrame([("l1",)], "line string").withColumn("ts", F.lit("2024-03-01 10:20:30").cast("timestamp"))
     write_time_buckets(t, str(tmp_path / "tb"), "yyyy-MM-dd--HHmm", "ts")

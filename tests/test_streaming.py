@@ -182,25 +182,16 @@ def test_time_window_sums_on_a_stream_match_batch(spark, tmp_path):
         assert not oracle.diff(got, oracle.rows_of_spark(b)), (name, oracle.diff(got, oracle.rows_of_spark(b)))
 
 
-def test_keyless_count_windows_and_key_fan_out_on_a_stream(spark, small, tmp_path):
+def test_key_fan_out_on_a_stream(spark, small, tmp_path):
     from eventflow.sinks.files import read_by_key
-    from eventflow.streaming.state import count_window_all_stream
     src = str(tmp_path / "in")
     split_into_files(f"{small}/pair_lines.parquet", src, "seq", 3)
-    s = pair_stream(spark, src)
-    out = str(tmp_path / "all")
-    collect_stream(count_window_all_stream(s.where("amount is not null").select("seq", "amount"), ["seq"],
-                                           "amount", 2), out, str(tmp_path / "ck"))
-    b = split_pairs(spark.read.parquet(f"{small}/pair_lines.parquet"), "line").where("amount is not null")
-    want = run.count_window_all(b.select("seq", "amount"), ["seq"], "amount", 2)
-    assert not oracle.diff(oracle.rows_of_spark(spark.read.parquet(out).select("window_no", "total")),
-                           oracle.rows_of_spark(want))
     keyed = pair_stream(spark, src).where("key is not null")
     run_all(jobs.stream_by_key(keyed, str(tmp_path / "kv"), str(tmp_path / "ck-kv"), "key", "value",
                                available_now=True))
     got = oracle.rows_of_spark(read_by_key(spark, str(tmp_path / "kv"), "key"))
-    assert not oracle.diff(got, oracle.rows_of_spark(b.union(split_pairs(spark.read.parquet(
-        f"{small}/pair_lines.parquet"), "line").where("amount is null and key is not null")).select("key", "value")))
+    want = split_pairs(spark.read.parquet(f"{small}/pair_lines.parquet"), "line").where("key is not null").select("key", "value")
+    assert not oracle.diff(got, oracle.rows_of_spark(want))
 
 
 def test_event_dedup_changelog_equals_batch_after_restart(spark, small, tmp_path):
@@ -302,3 +293,25 @@ def test_window_summary_and_metered_streams_survive_a_restart(spark, small, tmp_
     assert max(restarted.values()) == 1
     total = spark.read.parquet(f"{small}/event_feed.parquet").count() + 1
     assert jobs.metered_rows(spark, str(tmp_path / "metrics")).first().rows == total
+
+
+def test_running_distinct_stream_equals_batch_across_a_restart(spark, small, tmp_path):
+    from eventflow.plans.pairs import run_distinct_keys, running_distinct_keys
+    src, out, ck = (str(tmp_path / x) for x in ("in", "out", "ck"))
+    for start, stop in ((0, 2), (2, 5)):
+        split_into_files(f"{small}/pair_lines.parquet", src, "seq", 5, start, stop)
+        run_all(run_distinct_keys(spark, src, out, ck, max_files=1, available_now=True))
+    got = oracle.rows_of_spark(spark.read.parquet(out).select("key", "first_seq", "n"))
+    assert not oracle.diff(got, oracle.rows_of_spark(running_distinct_keys(spark, small)))
+
+
+@pytest.mark.parametrize("size", [2, 7, 5000])
+def test_count_windows_without_key_equal_batch_across_a_restart(spark, small, tmp_path, size):
+    src, out, ck = (str(tmp_path / x) for x in ("in", "out", "ck"))
+    for start, stop in ((0, 2), (2, 5)):
+        split_into_files(f"{small}/pair_lines.parquet", src, "seq", 5, start, stop)
+        rows = pair_stream(spark, src).where("amount is not null")
+        run_all(jobs.run_count_windows(rows, "seq", "amount", out, ck, size, available_now=True))
+    got = oracle.rows_of_spark(spark.read.parquet(out).select("window_no", "total"))
+    batch = split_pairs(spark.read.parquet(f"{small}/pair_lines.parquet"), "line").where("amount is not null")
+    assert not oracle.diff(got, oracle.rows_of_spark(run.count_window_all(batch, ["seq"], "amount", size).select("window_no", "total")))
