@@ -7,13 +7,15 @@ cell keeps one version.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.parse import decode_utf8
 from eventflow.operators.scan import Running, running
+from eventflow.operators.state import map_with_state
+from eventflow.storage import write_scratch
 
 CELL = ["row_key", "family", "qualifier"]
 CELLS_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value BINARY, version BIGINT"
@@ -72,20 +74,52 @@ def cells_history(mutations: DataFrame, order: str = "mutation_id") -> DataFrame
     Output: the cell, ``value, version, from_id`` (the put), ``stored`` (false if
     it was ignored as older), and for stored ones ``to_id, ended_by``: the next
     stored put or delete of the cell, null while the value is still there.
-    Block scans keep a cell with many mutations spread over tasks.
+    Block scans keep a cell with many mutations spread over tasks.  Each scan reads its
+    input several times, so it starts from a written table.
     """
     put, delete = F.col("kind") == "put", F.col("kind") == "delete"
     d = running(mutations.select(*CELL, "value", "version", "kind", order), CELL, order, [order],
                 [Running("_deletes", F.when(delete, 1).otherwise(0), "sum")])
+    d, _ = write_scratch(d, "cell-deletes")
     d = running(d, [*CELL, "_deletes"], order, [order], [Running("_newest", F.when(put, F.col("version")), "max", False)])
     d = d.withColumn("stored", put & F.coalesce(F.col("version") >= F.col("_newest"), F.lit(True)))
     ends = F.when(F.col("stored") | delete, F.struct(F.col(order).alias("id"), "kind"))
-    d = running(d.withColumn("_back", -F.col(order)), CELL, "_back", ["_back"], [Running("_next", ends, "min", False)])
+    d, _ = write_scratch(d.withColumn("_back", -F.col(order)), "cell-puts")
+    d = running(d, CELL, "_back", ["_back"], [Running("_next", ends, "min", False)])
     return d.where(put).select(*CELL, "value", "version", F.col(order).alias("from_id"), "stored",
                                F.when(F.col("stored"), F.col("_next.id")).alias("to_id"),
                                F.when(F.col("stored"), F.col("_next.kind")).alias("ended_by"))
 
 
+def newest_version(mutation: dict, held: dict | None) -> dict | None:
+    """What a cell holds after a mutation: a put counts unless it is older than the value there; a delete clears it."""
+    if mutation["kind"] == "delete":
+        return None
+    return held if held is not None and mutation["version"] < held["version"] else mutation
+
+
+def cell_values(mutations: DataFrame, rule: Callable[[dict, dict | None], dict | None] = newest_version,
+                order: str = "mutation_id") -> DataFrame:
+    """Every value that a cell held, from which mutation until which: the cell, ``value, version, from_id, to_id, ended_by``.
+
+    ``rule(mutation, held)`` gives what the cell holds after a mutation: ``held``
+    itself if nothing changes, something new with a ``value`` and a ``version``, or
+    ``None``, which clears the cell.  ``to_id`` and ``ended_by`` are null for a value that is still there.
+    """
+    def step(row, state):
+        cell, at, held = state or ({c: row[c] for c in CELL}, None, None)
+        new = rule(row, held)
+        if new is held:
+            return None, state
+        return past(cell, at, held, row[order], row["kind"]), (None if new is None else (cell, row[order], new))
+
+    def past(cell, at, held, to_id=None, ended_by=None):
+        return held and {**cell, "value": held["value"], "version": held["version"], "from_id": at, "to_id": to_id, "ended_by": ended_by}
+
+    schema = "row_key string, family string, qualifier string, value binary, version bigint, from_id bigint, to_id bigint, ended_by string"
+    return map_with_state(mutations.select(*CELL, "value", "version", "kind", order), CELL, [order], step, schema, lambda state: past(*state))
+
+
 def cells_put(cells: DataFrame, puts: DataFrame, order: str = "mutation_id") -> DataFrame:
     """Set cells from ``puts``: the newest version wins, a later put wins a tie."""
     return cells_apply(cells, puts.withColumn("kind", F.lit("put")), order)

@@ -74,6 +74,35 @@ def block_number(df: DataFrame, on, rows_per_block: int | None = None,
     return F.floor((on - lo) / w).cast("long")
 
 
+#: Cells into which the quantiles of an order column cut its values; a power of two.
+CELLS = 1 << 10
+
+
+def with_even_blocks(df: DataFrame, on, rows_per_block: int | None = None, stats_from: DataFrame | None = None) -> DataFrame:
+    """``df`` plus a block number like :func:`block_number`'s, for values that are spread unevenly, such as times.
+
+    A single time from another year would stretch equal ranges until one of
+    them holds all other rows.  Here a KLL sketch gives the quantiles of ``on``, which cut it
+    into cells with about as many rows each.  Few blocks are whole cells; more
+    blocks cut every cell into equal ranges.  Nulls go to the first block.  Rows of one value stay in one block.
+    """
+    v, per_block = _col(on).cast("long"), rows_per_block_for(df, rows_per_block)
+    ranks = F.lit([i / CELLS for i in range(CELLS + 1)])
+    cut = F.kll_sketch_get_quantile_bigint("_k", ranks)
+    stats = (stats_from if stats_from is not None else df).agg(F.kll_sketch_agg_bigint(v).alias("_k"), F.count(v).alias("_n")).select(
+        F.when(F.col("_n") > 0, F.struct(cut.alias("cuts"), F.greatest(
+            F.lit(min(CELLS, df.sparkSession.sparkContext.defaultParallelism)), F.ceil(F.col("_n") / per_block)).alias("blocks"))).alias("_s"))
+    d = df.withColumn("_s", stats.scalar())
+    cuts, blocks = F.col("_s.cuts"), F.col("_s.blocks")
+    halves = F.lit([1 << k for k in reversed(range(CELLS.bit_length() - 1))])
+    d = d.withColumn("_cell", F.aggregate(halves, F.lit(0), lambda at, half: F.when(F.get(cuts, at + half) <= v, at + half).otherwise(at)))
+    low, high, cell = F.get(cuts, F.col("_cell")), F.get(cuts, F.col("_cell") + 1), F.col("_cell").cast("long")
+    finer = F.ceil(blocks / CELLS)
+    inside = F.least(finer - 1, F.greatest(F.lit(0), F.floor((v - low) / F.greatest(F.lit(1), high - low) * finer)))
+    block = F.when(blocks <= CELLS, F.floor(cell * blocks / CELLS)).otherwise(cell * finer + inside)
+    return d.withColumn(BLOCK, F.coalesce(block, F.lit(0)).cast("long")).drop("_s", "_cell")
+
+
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: ``name`` = ``op`` of ``value`` over the key's rows so far.
@@ -179,8 +208,7 @@ def segment_starts(df: DataFrame, keys: Sequence[str], block_on, order: Sequence
     order_cols = [_col(c) for c in order]
     kcol = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     v, m = _col(value), _col(marker)
-    d = (df.withColumn(KEY, kcol).withColumn("_v", v).withColumn("_m", m)
-           .withColumn(BLOCK, block_number(df, block_on, stats_from=stats_from)))
+    d = with_even_blocks(df, block_on, stats_from=stats_from).withColumn(KEY, kcol).withColumn("_v", v).withColumn("_m", m)
     w = Window.partitionBy(KEY, BLOCK).orderBy(*order_cols)
     d = (d.withColumn("_pv", F.lag("_v").over(w))
           .withColumn("_has", F.lag(F.lit(True)).over(w).isNotNull()))

@@ -23,12 +23,14 @@ from eventflow.session import ship_package
 
 
 def map_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   fn: Callable[[dict, object], tuple[dict | None, object]], schema: StructType | str) -> DataFrame:
+                   fn: Callable[[dict, object], tuple[dict | None, object]], schema: StructType | str,
+                   end: Callable[[object], dict | None] | None = None) -> DataFrame:
     """Apply ``fn(row, state) -> (out_row or None, new_state)`` to each key's rows in order.
 
     ``row`` is a dict of the input columns; returning ``None`` as the output
     drops the row (a stateful filter), and returning ``None`` as the state
-    clears it.  ``schema`` describes the output rows.
+    clears it.  ``end(state)`` may give one more row after a key's last, if the
+    key still has a state.  ``schema`` describes the output rows.
     """
     keys, order = list(keys), list(order)
     d = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
@@ -36,16 +38,23 @@ def map_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     def walk(batches):
         cur, state = object(), None
+
+        def last():
+            row = end(state) if end and state is not None else None
+            return [] if row is None else [row]
+
         for batch in batches:
             out = []
             for row in batch.to_pylist():
                 k = tuple(row[c] for c in keys)
                 if k != cur:
+                    out += last()
                     cur, state = k, None
                 res, state = fn(row, state)
                 if res is not None:
                     out.append(res)
             yield to_batch(out, out_schema)
+        yield to_batch(last(), out_schema)
 
     ship_package(df.sparkSession)
     return d.mapInArrow(walk, out_schema)

@@ -8,9 +8,10 @@ built-in expressions cannot state.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from eventflow.session import ship_package
 from eventflow.sources.lines import from_rows
 
-__all__ = ["from_rows", "rich_map", "flat_map", "window_apply", "custom_sink", "PartFileWriter",
+__all__ = ["from_rows", "rich_map", "flat_map", "group_apply", "window_apply", "custom_sink", "PartFileWriter",
            "console_lines", "print_rows"]
 
 
@@ -68,19 +69,35 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema) -> Dat
     return df.mapInArrow(part, s)
 
 
-def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: str,
-                 fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema) -> DataFrame:
-    """Run ``fn(key_and_window, rows)`` once per key and time window with all its rows.
+def group_apply(df: DataFrame, keys: Sequence[str], order: Sequence[str], fn: Callable[[tuple, Iterator[dict]], Iterable[dict]],
+                schema) -> DataFrame:
+    """Run ``fn(key, rows)`` once per key with all its rows in ``order``, as an iterator of dicts.
 
-    The whole window of a key is handed to one call, so use this only where
-    windows are bounded; counts, sums, first and last belong in built-in
-    aggregates.
+    Rows are read as ``fn`` asks for them, so a key may have more of them than memory holds.
     """
-    d = df.withColumn("_w", F.window(F.col(ts), size)).select(
-        "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")).drop("_w")
+    s = _schema(schema)
+    name = itemgetter(*keys) if len(keys) > 1 else lambda row: (row[keys[0]],)
+
+    def part(batches):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        results = (out for key, own in groupby(rows, name) for out in fn(key, own))
+        while made := list(islice(results, 1000)):
+            yield to_batch(made, s)
+
     ship_package(df.sparkSession)
-    return d.groupBy(*keys, "window_start", "window_end").applyInPandas(
-        lambda k, pdf: fn(k, pdf), _schema(schema))
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(part, s)
+
+
+def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: str, fn: Callable[[tuple, Iterator[dict]], Iterable[dict]], schema,
+                 order: Sequence[str] = ()) -> DataFrame:
+    """Run ``fn((*key, window_start, window_end), rows)`` once per key and time window, with all its rows.
+
+    Rows come in the order of ``ts`` and then ``order``, one at a time, so the size of a window is no
+    limit.  Counts, sums, first and last belong in built-in aggregates, which also split a hot key.
+    """
+    w = F.window(F.col(ts), size)
+    d = df.withColumn("window_start", w["start"]).withColumn("window_end", w["end"])
+    return group_apply(d, [*keys, "window_start", "window_end"], [ts, *order], fn, schema)
 
 
 def custom_sink(df: DataFrame, open_fn: Callable[..., object], write_fn: Callable[[object, dict], None],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +50,10 @@ def cell_row_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return C.cells_pivot(cell_table_apply(spark, base), "basic", SNAPSHOT_QUALIFIERS)
 
 
-def cell_value_history(spark: SparkSession, base: str) -> DataFrame:
-    """Every value that each cell held, from which mutation until which."""
+def cell_value_history(spark: SparkSession, base: str, rule: Callable[[dict, dict | None], dict | None] = C.newest_version) -> DataFrame:
+    """Every value that each cell held, from which mutation until which; ``rule`` decides what a mutation changes."""
     ok, _ = C.split_mutations(mutations(spark, base), FAMILIES)
-    return C.cells_history(ok).where("stored").drop("stored")
+    return C.cell_values(ok, rule)
 
 
 def cell_version_conflicts(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from datetime import timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +12,20 @@ from eventflow.functions.parse import TIME_FORMAT, parse_events
 from eventflow.operators.relational import count_rows, exact_quantiles, expect_values, key_by, with_broadcast_set
 from eventflow.operators.running import sequence_rows
 from eventflow.operators.scan import segment_starts
-from eventflow.operators.udf import PartFileWriter, console_lines, custom_sink, rich_map
+from eventflow.operators.udf import PartFileWriter, console_lines, custom_sink, rich_map, window_apply
 from eventflow.operators.windows import late_events, watermark, window_summary
 from eventflow.session import ensure_utc
 from eventflow.sinks.files import read_by_key, roll_by_size, time_bucket, write_by_key, write_parts
 from eventflow.storage import scratch_dir
 from eventflow.sources.tables import read_table, read_table_stream, stream_table
 from eventflow.streaming.jobs import run_archive, run_checkpointed
-from eventflow.streaming.state import running_count_stream
+from eventflow.streaming.state import filter_stream, running_count_stream
 
 #: window length and watermark delay of the event-time summary
 WINDOW = "3 seconds"
 DELAY = "10 seconds"
+#: time after an alert during which a code raises no other, and how far feed rows may arrive out of order
+ALERT_PAUSE_MS, ALERT_LAG = 600_000, "10 minutes"
 
 
 def feed(spark: SparkSession, base: str) -> DataFrame:
@@ -165,6 +170,63 @@ def watched_code_coverage(spark: SparkSession, base: str) -> DataFrame:
     return expect_values(valid_events(spark, base), "code", catalog(spark, base).where(F.col("watched")), "code")
 
 
+def once_in_pause(row: dict, state: tuple | None) -> tuple[bool, tuple | None]:
+    """Keep a row unless the code's last alert is less than ``ALERT_PAUSE_MS`` old; the state is that alert's time."""
+    at = row["arrived_at"].value // 1000
+    keep = state is None or at - state[0] >= ALERT_PAUSE_MS * 1000
+    return keep, (at,) if keep else state
+
+
+def code_alerts(events: DataFrame, catalog: DataFrame, rule=once_in_pause, state_schema: str = "alerted_us bigint",
+                expires=lambda state: state[0] // 1000 + ALERT_PAUSE_MS) -> DataFrame:
+    """The events of watched codes for which ``rule`` raises an alert, from a stream of parsed events.
+
+    ``rule(row, state) -> (alert, new_state)`` and ``expires`` are as in ``filter_stream``.
+    """
+    watched = catalog.where("watched").select("code", "zone").distinct()
+    rows = events.where("status = 'ok'").join(watched, "code").select("feed_id", "code", "zone", "arrived_at", "ts")
+    return filter_stream(rows, "code", ["feed_id"], rule, state_schema, "arrived_at", expires, ALERT_LAG)
+
+
+def run_code_alerts(events: DataFrame, catalog: DataFrame, output: str, checkpoint: str, available_now: bool = False, **rule):
+    """Write :func:`code_alerts` of a feed stream to ``output``; a restart goes on with every code's state."""
+    ensure_utc(events.sparkSession)
+    return run_checkpointed(code_alerts(parse_events(events, "line"), catalog, **rule), output, checkpoint, available_now=available_now)
+
+
+def watched_code_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts for events of watched codes, at most one per code in ten minutes, from the feed read as a stream."""
+    out = scratch_dir(spark, "alerts")
+    run_code_alerts(stream_table(spark, base, "event_feed"), read_table(spark, base, "code_catalog"), f"{out}/rows", f"{out}/checkpoint",
+                    available_now=True).awaitTermination()
+    return spark.read.parquet(f"{out}/rows")
+
+
+def longest_silence(key: tuple, rows: Iterator[dict]) -> Iterator[dict]:
+    """Events of one code and day, and the longest time in milliseconds without any; ``rows`` come by time."""
+    code, start, end = key
+    last = int(start.replace(tzinfo=timezone.utc).timestamp()) * 1000
+    stop, events, longest = last + round((end - start).total_seconds() * 1000), 0, 0
+    for row in rows:
+        if row["ts_ms"] is not None:
+            events, longest, last = events + 1, max(longest, row["ts_ms"] - last), row["ts_ms"]
+    yield {"code": code, "day": start.date(), "events": events, "longest_silence_ms": max(longest, stop - last)}
+
+
+def watched_code_silence(spark: SparkSession, base: str, rule: Callable[[tuple, Iterator[dict]], Iterable[dict]] = longest_silence) -> DataFrame:
+    """Per watched code and day, its events and the longest stretch without any; ``rule`` sees all rows of one code and day.
+
+    A day without events of the code has a single row, with a null ``ts_ms``.
+    """
+    events = valid_events(spark, base).select("code", "ts", "ts_ms")
+    days = events.select(F.to_date("ts").cast("timestamp").alias("day")).agg(F.collect_set("day").alias("days"))
+    codes = read_table(spark, base, "code_catalog").where("watched").select("code").distinct()
+    # one row for each code and day makes sure that every day is seen
+    every = codes.select("code", F.explode(days.scalar()).alias("ts"), F.lit(None).cast("bigint").alias("ts_ms"))
+    rows = events.join(codes, "code", "left_semi").unionByName(every)
+    return window_apply(rows, ["code"], "ts", "1 day", rule, "code string, day date, events bigint, longest_silence_ms bigint")
+
+
 def zone_minute_counts(spark: SparkSession, base: str) -> DataFrame:
     """Valid events joined to the catalog: events and distinct codes per zone and minute."""
     ev = valid_events(spark, base).select("code", "ts")

@@ -20,8 +20,9 @@ from collections.abc import Callable, Mapping, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from eventflow.session import ship_package
 
@@ -57,6 +58,40 @@ def scan_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         fn, _schema(out_schema), _schema(state_schema), "append", GroupStateTimeout.NoTimeout)
 
 
+def filter_stream(df: DataFrame, key: str, order: Sequence[str], rule: Callable[[dict, tuple | None], tuple[bool, tuple | None]],
+                  state_schema: str, time: str, expires: Callable[[tuple], int], delay: str) -> DataFrame:
+    """Keep each row of a stream for which ``rule(row, state) -> (keep, new_state)`` says so, per key in order.
+
+    ``state`` is a tuple of ``state_schema``, and ``None`` for a key without one.  It
+    expires by itself: ``expires(state)`` is the time, in milliseconds, from which on it no longer matters, and
+    once the watermark on ``time``, ``delay`` behind the latest row, passes that time, the key is forgotten.
+    So the state store holds the keys that were active of late, not all that ever were.  Rows further behind are dropped.
+    """
+    # pandas would turn whole numbers beside nulls into floating point
+    exact = [f.name for f in df.schema.fields if isinstance(f.dataType, LongType)]
+    d = df.withWatermark(time, delay).withColumns({c: F.col(c).cast("decimal(20,0)") for c in exact})
+
+    def fn(_, chunks, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(chunks), ignore_index=True).astype({c: object for c in exact}).sort_values(list(order), kind="stable")
+        now, keeps = (state.get if state.exists else None), []
+        for row in rows.to_dict("records"):
+            keep, now = rule(row | {c: None if row[c] is None else int(row[c]) for c in exact}, now)
+            keeps.append(keep)
+        if now is not None and expires(now) > state.getCurrentWatermarkMs():
+            state.update(now)
+            state.setTimeoutTimestamp(expires(now))
+        elif state.exists:
+            state.remove()
+        yield rows[np.array(keeps, dtype=bool)]
+
+    ship_package(df.sparkSession)
+    kept = d.groupBy(key).applyInPandasWithState(fn, d.schema, _schema(state_schema), "append", GroupStateTimeout.EventTimeTimeout)
+    return kept.withColumns({c: F.col(c).cast("bigint") for c in exact})
+
+
 def _emit(pdf: pd.DataFrame, cols: Sequence[str], **extra) -> pd.DataFrame:
     out = pdf[list(cols)].reset_index(drop=True).copy()
     for k, v in extra.items():
@@ -192,8 +227,6 @@ def account_outcomes_stream(df: DataFrame, digest_key: str, name: str = "name",
     outside the checkpoint: without it, guessed credentials can't be tested
     against the state.  A restart needs the same key.
     """
-    from pyspark.sql import functions as F
-
     from eventflow.operators.accounts import LOGIN, NAME_REQUIRED, REGISTER, UNKNOWN_OPERATION
     secret = F.sha2(F.lit(digest_key), 256)
     inner = F.sha2(F.concat(secret, F.lit("inner"), F.col(credential)), 256)

@@ -9,9 +9,10 @@ import pytest
 from eventflow.plans import cells, feed, pairs, service, text, topic
 
 #: jobs whose rule is a caller's own Python function or a sequential per-bucket scan
-PYTHON_STEPS = {"custom_row_map", "custom_flat_map", "size_rolled_parts", "archive_bucket_sizes"}
+PYTHON_STEPS = {"custom_row_map", "custom_flat_map",
+                "size_rolled_parts", "archive_bucket_sizes", "cell_value_history", "watched_code_silence"}
 #: jobs that write and read back files, or run actions, when called
-SIDE_EFFECTS = {"key_value_files", "code_files", "feed_daily_archive", "custom_sink_writer", "feed_row_count_metric"}
+SIDE_EFFECTS = {"key_value_files", "code_files", "feed_daily_archive", "watched_code_alerts", "custom_sink_writer", "feed_row_count_metric"}
 #: the only unpartitioned window allowed is over at most 100 rows (the ranked top words)
 BOUNDED_GLOBAL_WINDOWS = {"top_words"}
 

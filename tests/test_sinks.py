@@ -98,22 +98,27 @@ def test_kafka_messages_and_console_lines_and_literals(spark):
     assert rows(lit.orderBy("seq")) == [(1, "x"), (2, "y")]
 
 
-def test_window_apply_sees_each_window_whole(spark):
+def test_window_apply_sees_each_window_whole_in_order_and_exactly(spark):
     import datetime as dt
 
-    import pandas as pd
-
     from eventflow.operators.udf import window_apply
-    base = dt.datetime(2024, 3, 1)
-    df = spark.createDataFrame([("a", base + dt.timedelta(seconds=s), s) for s in [0, 1, 2, 4, 5, 9]],
-                               "key string, ts timestamp, v long")
+    base, big = dt.datetime(2024, 3, 1), 2**53 + 1
+    data = [("a", base + dt.timedelta(seconds=s), s) for s in [5, 0, 1, 4, 2, 9]] + [("b", base, big), ("b", base, None)]
+    data += [("long", base + dt.timedelta(milliseconds=k % 900), k) for k in range(500)]
+    df = spark.createDataFrame(data, "key string, ts timestamp, v long")
 
-    def spread(key, pdf):
-        return pd.DataFrame({"key": [key[0]], "window_start": [key[1]], "spread": [int(pdf.v.max() - pdf.v.min())]})
+    def spread(key, rows):
+        values = [r["v"] for r in rows]
+        yield {"key": key[0], "start": key[1], "first": values[0], "n": len(values), "total": sum(v or 0 for v in values)}
 
-    got = sorted(rows(window_apply(df, ["key"], "ts", "3 seconds", spread,
-                                   "key string, window_start timestamp, spread long"), "spread"))
-    assert got == [(0,), (1,), (2,)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = window_apply(df, ["key"], "ts", "3 seconds", spread, "key string, start timestamp, first long, n int, total long", ["v"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.key, (r.start - base).seconds, r.n, r.total) for r in got) == [
+        ("a", 0, 3, 3), ("a", 3, 2, 9), ("a", 9, 1, 9), ("b", 0, 2, big), ("long", 0, 500, sum(range(500)))]
+    assert {(r.key, r.first) for r in got} == {("a", 0), ("a", 4), ("a", 9), ("b", None), ("long", 0)}
 
 
 def replayed_parts(data, max_bytes):
