@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.words import WordRows, character_ngrams, words_of_text
+from eventflow.llm.words import WordRows, character_ngrams, freeing, words_of_text
 from eventflow.session import ship_package
 
 #: First code points of ranges of letters, and the script that each range belongs to.
@@ -184,6 +184,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", s
     held = docs.sparkSession.sparkContext.broadcast(pickle.dumps(model))
 
     @F.pandas_udf("array<struct<lang:string,words:bigint,letter_words:bigint>>")
+    @freeing
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = pickle.loads(held.value)
         for batch in batches:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from eventflow.llm.components import connected_components
+from eventflow.llm.words import freeing
 from eventflow.session import ship_package
 from eventflow.storage import write_scratch
 
@@ -42,7 +43,7 @@ MISSED = 1e-6
 #: Documents and characters of a block; a task compares two blocks at a time.
 BLOCK_ROWS, BLOCK_CHARS = 1000, 8_000_000
 #: Words whose hashes a process keeps.
-WORD_LIMIT = 2_000_000
+WORD_LIMIT = 400_000
 #: Multipliers and offsets of the hash functions.
 _RANDOM = np.random.default_rng(20240301)
 _A = _RANDOM.integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -104,6 +105,7 @@ def least_matches(places: int, agreement: float) -> int:
 def _fingerprints(docs: DataFrame, size: int, doc_id: str, text: str) -> DataFrame:
     kind = dict(docs.dtypes)[doc_id]
 
+    @freeing
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, keys, signatures, postings = [], [], [], []
@@ -176,6 +178,7 @@ def _links(cells: DataFrame, compare: Callable[..., Callable[[int, np.ndarray],
     kind = dict(cells.dtypes)["doc"]
     schema = pa.schema([(name, to_arrow_type(cells.schema["doc"].dataType)) for name in "ab"])
 
+    @freeing
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
         for _, docs, *columns in _groups(batches):

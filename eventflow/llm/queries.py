@@ -86,7 +86,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every document's toxicity; labels of one fold in five are held out of the training."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     labels = read_table(spark, base, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.where(id_remainder(5) != 0).join(labels, "doc_id"))
+    model = train_toxicity(docs.where(id_remainder(5) != 0), labels)
     return score_texts(docs, model).select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score",
                                            (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.words import WordRows, character_ngrams, words_of_text
+from eventflow.llm.words import WordRows, character_ngrams, freeing, words_of_text
 from eventflow.session import ship_package
 
 #: Words in a window, and words from one window's start to the next.
@@ -246,16 +246,24 @@ class ToxicityModel:
         return out
 
 
-def train_toxicity(labelled: DataFrame, per_class: int = 1000, longest: int = 6000, text: str = "text",
+def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1000, longest: int = 6000, doc_id: str = "doc_id", text: str = "text",
                    label: str = "toxic") -> ToxicityModel:
-    """Train on at most ``per_class`` texts of each label, chosen by a hash of the text.
+    """Train on at most ``per_class`` texts of each label, chosen by a hash of the id.
 
-    Texts of more than ``longest`` characters aren't sampled, which bounds what the driver holds.
+    ``labels`` has ``doc_id`` and ``label`` (0 or 1; others don't count).  If one label is missing,
+    every text with words gets a score near the other one; without any labelled text, near 0.  Texts of more than
+    ``longest`` characters aren't sampled, which bounds what the driver holds.
+
+    Rows are chosen by id alone, and only the chosen texts are fetched.
     """
-    rows = (labelled.select(F.col(text).alias("t"), F.col(label).cast("int").alias("y"))
-            .where(F.col("y").isin(0, 1) & (F.length("t") <= longest)).withColumn("h", F.xxhash64("t")))
-    sample = [r for y in (0, 1) for r in rows.where(F.col("y") == y).orderBy("h").limit(per_class).collect()]
-    return ToxicityModel([r.t for r in sample], [r.y for r in sample])
+    ids = docs.where(F.length(text) <= longest).select(F.col(doc_id).alias("_id"))
+    rows = ids.join(labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label")), "_id")
+    chosen = [rows.where(F.col("_label") == y).orderBy(F.xxhash64("_id"), "_id").limit(per_class) for y in (0, 1)]
+    # at most 2 * per_class rows
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).where(F.length("_text") <= longest)
+    sample = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "_id").select("_id", "_text", "_label").collect()
+    sample.sort(key=lambda r: (r["_id"], r["_text"]))
+    return ToxicityModel([r["_text"] for r in sample], [r["_label"] for r in sample])
 
 
 def score_texts(docs: DataFrame, model, text: str = "text", score: str = "score") -> DataFrame:
@@ -267,6 +275,7 @@ def score_texts(docs: DataFrame, model, text: str = "text", score: str = "score"
     held = docs.sparkSession.sparkContext.broadcast(pickle.dumps(model))
 
     @F.pandas_udf("double")
+    @freeing
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = pickle.loads(held.value)
         for batch in batches:

@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import gc
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
+import pyarrow as pa
 
 #: Words that a process keeps for each model.
 WORD_LIMIT = 600_000
 _PRIME = np.uint32(0x01000193)
 
 
+def freeing(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Give a task's memory back when it ends.
+
+    Spark keeps Python workers for the tasks of later stages.  What a task leaves to be collected some time would count
+    against them.
+    """
+    @wraps(task)
+    def run(batches):
+        try:
+            yield from task(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+    return run
+
+
 def character_ngrams(words: list[str], n: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """``(word, bucket)`` of every run of ``n`` UTF-8 bytes, where a space marks both ends of a word.
 
@@ -37,7 +56,8 @@ class WordRows:
 
     def __init__(self, width: int, measure: Callable[[list[str]], np.ndarray]):
         self._measure, self._row = measure, {}
-        self.table = np.zeros((1024, width), dtype=np.float32)
+        # the system provides memory for rows only once they are filled
+        self.table = np.zeros((WORD_LIMIT + WORD_LIMIT // 4, width), dtype=np.float32)
 
     def numbers(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The table row of every word of each text; row 0 stands for no word."""
@@ -48,7 +68,7 @@ class WordRows:
         if new:
             at = len(row) + 1
             if at + len(new) > len(self.table):
-                grown = np.zeros((2 * (at + len(new)), self.table.shape[1]), dtype=np.float32)
+                grown = np.zeros((at + len(new), self.table.shape[1]), dtype=np.float32)
                 grown[:at] = self.table[:at]
                 self.table = grown
             self.table[at:at + len(new)] = self._measure(new)

@@ -130,7 +130,7 @@ def test_toxicity_on_held_out_texts(spark):
     # made-up insults
     rows = [(i, " ".join(rnd.choices(words, k=60) + ([rnd.choice(["grobzak", "grobzaks"])] if i % 2 else []) + rnd.choices(words, k=20)), i % 2) for i in range(300)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
-    scored = score_texts(df.unionByName(spark.createDataFrame([(999, None, None)], df.schema)), train_toxicity(df.where("doc_id < 200"))).collect()
+    scored = score_texts(df.unionByName(spark.createDataFrame([(999, None, None)], df.schema)), train_toxicity(df.where("doc_id < 200"), df.select("doc_id", "toxic"))).collect()
     held = [r for r in scored if 200 <= r.doc_id < 300]
     assert np.mean([(r.score >= 0.5) == (r.toxic == 1) for r in held]) >= 0.95
     assert [r.score for r in scored if r.doc_id == 999] == [0.0]
