@@ -22,7 +22,7 @@ from eventflow.storage import write_scratch
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the toxicity model, trained on all labels, scores under one half."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(docs, labels)
     return score_texts(docs, model, score="_score").where("_score < 0.5").drop("_score")
 
 
