@@ -261,8 +261,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1000, lo
     chosen = [rows.where(F.col("_label") == y).orderBy(F.xxhash64("_id"), "_id").limit(per_class) for y in (0, 1)]
     # at most 2 * per_class rows
     texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).where(F.length("_text") <= longest)
-    sample = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "_id").select("_id", "_text", "_label").collect()
-    sample.sort(key=lambda r: (r["_id"], r["_text"]))
+    sample = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "_id").select("_text", "_label", F.xxhash64("_id").alias("_hash")).collect()
+    # the training splits the texts into every other one, which must have both labels
+    sample.sort(key=lambda r: (r["_label"], r["_hash"], r["_text"]))
     return ToxicityModel([r["_text"] for r in sample], [r["_label"] for r in sample])
 
 
