@@ -80,19 +80,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, pivots:
     a hash of the id; every vector is indexed.  Of each block, the share ``reranked`` with the least footrule
     distance is compared exactly, and so grows with the data.  Ties go to the
     smaller id.  Equal vectors are indexed once and listed by their smallest
-    ids, so copies cost nothing.  Vectors that are null, zero or not finite
-    take no part, nor do those of another length than the most common.
+    ids, so copies cost nothing.  Vectors are compared with those of the same length, and each length that
+    occurs is searched by itself.  Vectors that are null, zero or not finite take no part.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     rows = (vectors.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("v"),
                            F.coalesce(is_query, F.lit(False)).alias("asks"))
             .where(usable(F.col("v")) & F.col("id").isNotNull()))
-    common = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    result = "query_id bigint, rank int, vec_id bigint, score double"
-    if common is None:
-        return spark.createDataFrame([], result)
-    rows = rows.where(F.size("v") == common["n"])
+    found = None
+    for length, count in rows.groupBy(F.size("v").alias("n")).count().orderBy("n").collect():
+        own = _search(rows.where(F.size("v") == length), count, k, pivots, listed, reranked)
+        found = own if found is None else found.unionByName(own)
+    return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double") if found is None else found
+
+
+def _search(rows: DataFrame, count: int, k: int, pivots: int, listed: int, reranked: float) -> DataFrame:
+    """The neighbours of the rows that ask (``asks``) among ``count`` vectors ``v`` of one length."""
     # a query needs k ids besides its own, so k + 1 of each group of equal vectors are enough
     first = Window.partitionBy("v").orderBy("id")
     classes = (rows.select("id", "v").withColumn("at", F.row_number().over(first)).where(F.col("at") <= k + 1)
@@ -102,7 +106,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, pivots:
     points = np.array([r["v"] for r in chosen])
     points = spread_pivots(points / np.linalg.norm(points, axis=1)[:, None], pivots)
 
-    blocks = -(-common["count"] // VECTOR_BLOCK)
+    blocks = -(-count // VECTOR_BLOCK)
     asked = max(1, -(-queries.count() // QUERY_BLOCK))
     left = classes.select("ids", "v", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(blocks)).cast("int").alias("block"),
                           F.explode(F.sequence(F.lit(0), F.lit(asked - 1))).alias("part"))

@@ -99,6 +99,20 @@ def test_neighbours_match_brute_force(spark):
     assert set(got) == set(range(0, 600, 50)) and np.mean(hits) >= 0.9
 
 
+def test_neighbours_of_each_length(spark):
+    rows = [(i, [float(i % 7 + 1), float(i % 5), 1.0][:2 + i % 2]) for i in range(30)] + [(30, [1.0]), (31, None), (32, [])]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    cosine = lambda a, b: np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)
+    want = {}
+    for i, v in rows[:30:10] + rows[1:30:10]:
+        near = sorted((-round(cosine(v, w), 9), j) for j, w in rows[:30] if j != i and len(w) == len(v))
+        want[i] = [x for x, _ in near[:5]]
+    got = {}
+    for r in nearest_neighbours(df, F.col("vec_id") % 10 < 2).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(-round(r.score, 9))
+    assert got == want
+
+
 def test_neighbours_beside_a_large_group_of_near_copies(spark):
     r = np.random.default_rng(8)
     v = r.normal(size=(2000, 64))
