@@ -16,7 +16,7 @@ from eventflow.sinks.connectors import index_documents, kafka_messages, read_kaf
 from eventflow.sinks.files import time_bucket
 from eventflow.sources.tables import read_table, read_table_stream, stream_table
 from eventflow.storage import scratch_dir
-from eventflow.streaming.jobs import run_archive
+from eventflow.streaming.jobs import CHECKPOINT_INTERVAL, run_archive
 
 CLIENT_EVENTS = "client-events"
 APP_LOGS = "app-logs"
@@ -213,14 +213,38 @@ def log_source_expectation(spark: SparkSession, base: str) -> DataFrame:
     return rel.expect_values(docs, "data", expected, "value")
 
 
+def _document_updates(records: DataFrame) -> DataFrame:
+    """Each ``doc`` line of the log topic as an update of the search document ``data/log``, redelivered copies left out."""
+    lines = records.where((F.col("topic") == APP_LOGS) & F.col("value").isNotNull()).withColumn("line", decode_utf8("value"))
+    d = log_documents(lines, "line").where(F.col("status") == "doc")
+    return once(d.select("msg_partition", "msg_offset", "ts", "data", "log")).withColumn("id", F.concat_ws("/", "data", "log"))
+
+
 def log_document_upsert(spark: SparkSession, base: str) -> DataFrame:
     """One search document per ``data/log`` id: first data, last log, number of records."""
-    d = log_documents(log_lines(spark, base), "line").where(F.col("status") == "doc")
-    d = once(d.select("msg_partition", "msg_offset", "ts", "data", "log"))
-    d = d.withColumn("id", F.concat_ws("/", "data", "log"))
+    d = _document_updates(records(spark, base))
     return upsert_documents(d, "id", "data", "log", ["ts", "msg_partition", "msg_offset"]).drop("applied")
 
 
+def run_document_upserts(spark: SparkSession, source: str, index: str, send, checkpoint: str, batch_size: int = 1000,
+                         available_now: bool = False, max_files: int | None = None):
+    """Keep one document for each ``data/log`` id in search index ``index``, from the folder of topic records ``source``.
+
+    Each micro-batch sends the documents that it changed, from the executors.  The stream's state has
+    every document's first data, last log and number of records.  That number is the request's version, so requests that come again, or late, leave
+    the index as it is.
+    """
+    ensure_utc(spark)
+    updates = _document_updates(read_table_stream(spark, source, "topic_records", max_files))
+    documents = upsert_documents(updates, "id", "data", "log", ["ts", "msg_partition", "msg_offset"])
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        index_documents(batch.withColumn("doc", F.to_json(F.struct("data", "log", "n"))), index, send, batch_size, doc_id="id", version="n")
+
+    w = documents.writeStream.outputMode("update").foreachBatch(deliver).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=CHECKPOINT_INTERVAL)).start()
+
+
 def topic_relay(spark: SparkSession, base: str) -> DataFrame:
     """Client-event payloads re-encoded as UTF-8 message values, without keys."""
     d = records(spark, base).where((F.col("topic") == CLIENT_EVENTS) & F.col("value").isNotNull())

@@ -53,13 +53,16 @@ def kafka_lines(df: DataFrame) -> DataFrame:
                      "partition", "offset", "timestamp")
 
 
-def index_requests(df: DataFrame, index: str, doc: str = "doc", doc_id: str | None = None) -> DataFrame:
+def index_requests(df: DataFrame, index: str, doc: str = "doc", doc_id: str | None = None, version: str | None = None) -> DataFrame:
     """One bulk ``index`` action per row with body ``doc``: ``(index, action, doc)``.
 
     With ``doc_id`` the request names its document, so sending it again replaces
     the document by itself; without it the index makes a new one each time.
+    With ``version``, a number that rises with each change, the index refuses
+    a request that is older than the document it holds.
     """
-    target = [F.lit(index).alias("_index"), *([F.col(doc_id).cast("string").alias("_id")] if doc_id else [])]
+    target = [F.lit(index).alias("_index"), *([F.col(doc_id).cast("string").alias("_id")] if doc_id else []),
+              *([F.col(version).alias("version"), F.lit("external_gte").alias("version_type")] if version else [])]
     action = F.to_json(F.struct(F.struct(*target).alias("index")))
     return df.select(F.lit(index).alias("index"), action.alias("action"), F.col(doc).alias("doc"))
 
@@ -71,20 +74,21 @@ def http_bulk_sender(url: str, timeout: float = 30.0) -> Callable[[list[str]], N
         req = urllib.request.Request(url, data=body, headers={"Content-Type": "application/x-ndjson"})
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             out = json.loads(resp.read() or b"{}")
-            if out.get("errors"):
+            # 409: the index holds a newer version of the document, as it should after a replay
+            if any(result.get("status", 200) not in (200, 201, 409) for item in out.get("items", []) for result in item.values()):
                 raise RuntimeError("bulk request had failed items")
     return send
 
 
 def index_documents(df: DataFrame, index: str, send: Callable[[list[str]], None], batch_size: int = 1000,
-                    doc: str = "doc", doc_id: str | None = None) -> None:
+                    doc: str = "doc", doc_id: str | None = None, version: str | None = None) -> None:
     """Send one index request per row from the executors, ``batch_size`` actions per bulk call.
 
     A failed task is retried by Spark and resends its partition, so delivery is
-    at least once; name the documents by ``doc_id`` (see :func:`upsert_documents`)
-    to make a replay harmless.
+    at least once; name the documents by ``doc_id`` and number their changes by
+    ``version`` to make a replay harmless.
     """
-    req = index_requests(df, index, doc, doc_id)
+    req = index_requests(df, index, doc, doc_id, version)
 
     def part(rows: Iterable) -> None:
         buf: list[str] = []

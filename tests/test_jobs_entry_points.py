@@ -1,8 +1,13 @@
 """The jobs' entry points that write outputs: word count files, cell tables, quarantines, archives,
 index delivery and the streaming account replay."""
 
+import json
 import os
+import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +84,41 @@ def test_log_indexing_sends_every_document(spark, small, tmp_path):
     assert spark.read.parquet(str(tmp_path / "bad")).count() == docs.where("status = 'bad'").count()
 
 
+def test_replayed_and_late_upserts_leave_the_index_as_it_is(spark, small, tmp_path):
+    """The index here is a dictionary under the rule of its versions; requests reach it twice and in any order."""
+    src, sink = str(tmp_path / "in"), tmp_path / "sent"
+    sink.mkdir()
+
+    def send(lines, folder=str(sink)):
+        import uuid
+        with open(os.path.join(folder, uuid.uuid4().hex), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+    # every record comes twice under different offsets, so that documents change
+    own = pq.read_table(f"{small}/topic_records.parquet")
+    later = own.set_column(own.schema.get_field_index("msg_offset"), "msg_offset", pc.add(own["msg_offset"], 10**6))
+    base = tmp_path / "base"
+    base.mkdir()
+    pq.write_table(pa.concat_tables([own, later]), base / "topic_records.parquet")
+    for start, stop in ((0, 2), (2, 4)):
+        split_into_files(str(base / "topic_records.parquet"), src, "msg_offset", 4, start, stop)
+        run_all(topic.run_document_upserts(spark, src, "logs", send, str(tmp_path / "ck"), 50, available_now=True, max_files=1))
+    requests = []
+    for f in sink.iterdir():
+        lines = f.read_text(encoding="utf-8").split("\n")[:-1]
+        requests += zip(lines[::2], lines[1::2])
+    requests *= 2
+    random.Random(3).shuffle(requests)
+    index = {}
+    for action, doc in requests:
+        target = json.loads(action)["index"]
+        assert target["version_type"] == "external_gte"
+        if target["_id"] not in index or target["version"] >= index[target["_id"]]["n"]:
+            index[target["_id"]] = json.loads(doc)
+    want = {r.id: {"data": r.data, "log": r.log, "n": r.n} for r in topic.log_document_upsert(spark, str(base)).collect()}
+    assert index == want and len(requests) > 2 * len(want)
+
+
 def test_feed_archive_and_sequence_streams(spark, small, tmp_path):
     src = str(tmp_path / "in")
     split_into_files(f"{small}/event_feed.parquet", src, "feed_id", 3, 0, 1)

@@ -49,14 +49,18 @@ def test_custom_writer_publishes_on_success(spark, tmp_path):
     assert sorted(rows(spark.read.text(folder), "value")) == sorted((str(i),) for i in range(50))
 
 
-def test_index_requests_batch_per_partition(spark):
-    sent = []
-    df = spark.createDataFrame([('{"data":"a","log":"b"}',), ("{}",)], "doc string").coalesce(1)
-    reqs = rows(index_requests(df, "logs"), "action", "doc")
-    assert reqs[0] == ('{"index":{"_index":"logs"}}', '{"data":"a","log":"b"}')
-    # the sender runs inside the Python workers; here it only has to accept every batch
-    index_documents(df, "logs", sent.append, batch_size=1)
-    assert df.count() == 2
+def test_index_requests_go_out_in_bulk(spark, tmp_path):
+    df = spark.createDataFrame([(f'{{"data":"{i}"}}',) for i in range(5)], "doc string").coalesce(1)
+
+    def send(lines, folder=str(tmp_path)):
+        import uuid
+        with open(os.path.join(folder, uuid.uuid4().hex), "w") as f:
+            f.write("\n".join(lines))
+
+    index_documents(df, "logs", send, batch_size=2)
+    sent = sorted(f.read_text().split("\n") for f in tmp_path.iterdir())
+    action = '{"index":{"_index":"logs"}}'
+    assert sent == [[action, '{"data":"0"}', action, '{"data":"1"}'], [action, '{"data":"2"}', action, '{"data":"3"}'], [action, '{"data":"4"}']]
 
 
 def test_upsert_keeps_first_data_and_last_log(spark):
