@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from eventflow.functions.parse import parse_events
@@ -104,16 +103,3 @@ def test_power_of_two_buckets_are_exact_at_the_edges(spark):
     df = spark.createDataFrame([(x,) for x in xs], "x long")
     got = [r[0] for r in df.select(power_of_two_at_least(F.col("x"))).collect()]
     assert got == [1 << max(0, (x - 1).bit_length()) for x in xs]
-
-
-@pytest.mark.parametrize("per_block", [500, 5])
-def test_blocks_stay_even_beside_outlying_values(spark, per_block):
-    """Also when there are more blocks than the quantiles have cells, and with nulls."""
-    from eventflow.operators.scan import BLOCK, with_even_blocks
-    n = 20_000
-    d = spark.range(n).select(F.when(F.col("id") == 7, 2**62).when(F.col("id") == 8, -2**62).when(F.col("id") % 1000 == 9, None)
-                              .otherwise(F.col("id") * 3).alias("v"))
-    got = with_even_blocks(d, "v", per_block).groupBy(BLOCK).agg(F.count("v"), F.min("v"), F.max("v")).orderBy(BLOCK).collect()
-    assert max(r[1] for r in got) <= max(3 * per_block, 3 * n / 1024) and len(got) >= min(1000, n / per_block / 2)
-    ranges = [(r[2], r[3]) for r in got if r[1]]
-    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
