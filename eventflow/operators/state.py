@@ -15,9 +15,9 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from eventflow.operators.scan import Running, running
+from eventflow.operators.scan import BLOCK, KEY, Running, block_number, chain_blocks, key_struct, running
 from eventflow.operators.udf import to_batch
 from eventflow.session import ship_package
 
@@ -69,19 +69,17 @@ def filter_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return map_with_state(df, keys, order, step, df.schema)
 
 
-def _event_functions(transitions: Mapping[tuple[str, str], str], initial: str):
-    """Classify each event's effect: a constant target state, or a general mapping."""
+def _fixed_targets(transitions: Mapping[tuple[str, str], str], initial: str) -> dict[str, str] | None:
+    """Each event's target state, if every event either sets one fixed state or changes nothing; else None."""
     states = {initial} | {s for s, _ in transitions} | set(transitions.values())
-    consts: dict[str, str] = {}
-    general: dict[str, dict[str, str]] = {}
+    fixed = {}
     for e in {e for _, e in transitions}:
-        f = {s: transitions.get((s, e), s) for s in states}
-        targets = set(f.values())
-        if len(targets) == 1:
-            consts[e] = targets.pop()
-        elif any(f[s] != s for s in states):
-            general[e] = f
-    return consts, general
+        after = {s: transitions.get((s, e), s) for s in states}
+        if len(set(after.values())) == 1:
+            fixed[e] = after[initial]
+        elif any(s != t for s, t in after.items()):
+            return None
+    return fixed
 
 
 def track_states(df: DataFrame, keys: Sequence[str], order: Sequence[str], event: str,
@@ -90,32 +88,63 @@ def track_states(df: DataFrame, keys: Sequence[str], order: Sequence[str], event
     """Apply a ``(state, event) -> state`` table to each key's events in order.
 
     Unlisted pairs, unknown events and nulls leave the state unchanged.  Adds
-    the state before and after each row.  When every event either sets one
-    fixed state or changes nothing (the usual shape of such tables), the state
-    after a row is simply the target of the latest state-setting event so far,
-    found with the block prefix scan; otherwise the table is applied row by row
-    with :func:`map_with_state`.
+    the state before and after each row.  The first column of ``order`` must be
+    numeric.  When every event either sets one fixed state or changes nothing
+    (the usual shape of such tables), the state after a row is simply the
+    target of the latest state-setting event so far, found with the block
+    prefix scan.  For all other tables, see :func:`track_any_states`.
+    """
+    fixed, order = _fixed_targets(transitions, initial), list(order)
+    if fixed is None:
+        return track_any_states(df, keys, order, event, transitions, initial, before, after)
+    target = F.lit(None).cast("string")
+    for e, s in fixed.items():
+        target = F.when(F.col(event) == e, F.lit(s)).otherwise(target)
+    marked = F.when(target.isNotNull(), F.struct(*[F.col(c) for c in order], target.alias("_s")))
+    d = running(df, keys, order[0], order, [
+        Running("_a", marked, "max", True), Running("_b", marked, "max", False)])
+    return (d.withColumn(before, F.coalesce(F.col("_b._s"), F.lit(initial)))
+             .withColumn(after, F.coalesce(F.col("_a._s"), F.lit(initial)))
+             .drop("_a", "_b"))
+
+
+def track_any_states(df: DataFrame, keys: Sequence[str], order: Sequence[str], event: str,
+                     transitions: Mapping[tuple[str, str], str], initial: str,
+                     before: str = "state_before", after: str = "state_after") -> DataFrame:
+    """:func:`track_states` for any table, with a hot key spread over many tasks.
+
+    An event is a map from each state to the next one, and so are many events
+    in a row.  Each block of a key's rows is first reduced to the one map that
+    its events make together.  Handing the state through these maps, block by
+    block, tells every block the state in which it starts; then all blocks
+    replay their own rows at once.
     """
-    consts, general = _event_functions(transitions, initial)
     order = list(order)
-    if not general:
-        target = None
-        for e, s in consts.items():
-            target = F.when(F.col(event) == e, F.lit(s)) if target is None else target.when(F.col(event) == e, F.lit(s))
-        target = target if target is not None else F.lit(None).cast("string")
-        marked = F.when(target.isNotNull(), F.struct(*[F.col(c) for c in order], target.alias("_s")))
-        d = running(df, keys, order[0], order, [
-            Running("_a", marked, "max", True), Running("_b", marked, "max", False)])
-        return (d.withColumn(before, F.coalesce(F.col("_b._s"), F.lit(initial)))
-                 .withColumn(after, F.coalesce(F.col("_a._s"), F.lit(initial)))
-                 .drop("_a", "_b"))
-
-    table = dict(transitions)
+    states = sorted({initial} | {s for s, _ in transitions} | set(transitions.values()))
+    number = {s: i for i, s in enumerate(states)}
+    moves = {e: [number[transitions.get((s, e), s)] for s in states] for _, e in transitions}
+    stay = list(range(len(states)))
+    # rows without an order value come first
+    d = df.withColumn(KEY, key_struct(keys)).withColumn(BLOCK, F.coalesce(block_number(df, order[0]), F.lit(0)))
+
+    def compose(row, state):
+        key, block, reached = state or (row[KEY], row[BLOCK], stay)
+        move = moves.get(row[event])
+        return None, (key, block, [move[s] for s in reached] if move else reached)
+
+    def enter(state, row):
+        at = number[initial] if state is None else state
+        return row["_reached"].as_py()[at], {"_at": at}
+
+    def replay(row, state):
+        at = row["_at"] if state is None else state
+        nxt = moves.get(row[event], stay)[at]
+        return {**row, before: states[at], after: states[nxt]}, nxt
+
+    events = d.select(*dict.fromkeys([KEY, BLOCK, *order, event]))
+    block_schema = StructType([d.schema[KEY], d.schema[BLOCK]]).add("_reached", ArrayType(IntegerType()))
+    maps = map_with_state(events, [KEY, BLOCK], order, compose, block_schema,
+                          end=lambda state: dict(zip((KEY, BLOCK, "_reached"), state)))
+    starts = chain_blocks(maps, enter, "_at int")
     out_schema = StructType(df.schema.fields).add(before, "string").add(after, "string")
-
-    def step(row, state):
-        s = state if state is not None else initial
-        nxt = table.get((s, row[event]), s)
-        return {**row, before: s, after: nxt}, nxt
-
-    return map_with_state(df, keys, order, step, out_schema)
+    return map_with_state(d.join(starts, [KEY, BLOCK]), [KEY, BLOCK], order, replay, out_schema)

@@ -1,8 +1,10 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventflow.operators.accounts import account_outcomes
+from eventflow.operators.scan import ROWS_PER_BLOCK_CONF
 from eventflow.operators.state import filter_with_state, map_with_state, track_states
 from eventflow.plans.service import INITIAL_MOOD, MOOD_TRANSITIONS
 from tests.conftest import rows
@@ -58,15 +60,22 @@ def test_mood_tracking_matches_replay(spark):
     assert got == py_track(msgs, MOOD_TRANSITIONS, INITIAL_MOOD)
 
 
-def test_general_transition_table_uses_row_by_row_replay(spark):
-    # a cyclic table: no event sets a fixed state, so the generic path runs
+@pytest.mark.parametrize("per_block", [1_000_000, 5])
+def test_cyclic_table_matches_replay(spark, per_block):
+    # no event sets a fixed state, so what a block does depends on where the blocks before it ended
     table = {("a", "go"): "b", ("b", "go"): "c", ("c", "go"): "a", ("b", "back"): "a"}
     rnd = random.Random(5)
-    msgs = [(i, rnd.choice(["p", "q"]), rnd.choice(["go", "back", "noop"])) for i in range(200)]
-    df = spark.createDataFrame(msgs, "message_id long, actor string, event string")
-    got = rows(track_states(df, ["actor"], ["message_id"], "event", table, "a").orderBy("message_id"),
-               "message_id", "state_before", "state_after")
-    assert got == py_track(msgs, table, "a")
+    msgs = [(i, rnd.choice(["hot", "hot", "hot", "q", ""]), rnd.choice(["go", "back", "noop", None])) for i in range(200)]
+    df = spark.createDataFrame([(None, "late", "go"), (7, None, "go"), *msgs], "message_id long, actor string, event string")
+    spark.conf.set(ROWS_PER_BLOCK_CONF, str(per_block))
+    try:
+        got = rows(track_states(df, ["actor"], ["message_id"], "event", table, "a"),
+                   "message_id", "state_before", "state_after", "actor")
+    finally:
+        spark.conf.unset(ROWS_PER_BLOCK_CONF)
+    assert {(None, "a", "b", "late"), (7, "a", "b", None)} <= set(got) and len(got) == 202
+    assert sorted(r[:3] for r in got if r[3] not in ("late", None)) == py_track(msgs, table, "a")
+    assert track_states(df.limit(0), ["actor"], ["message_id"], "event", table, "a").count() == 0
 
 
 def test_map_and_filter_with_state(spark):
