@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
@@ -74,6 +75,35 @@ def block_number(df: DataFrame, on, rows_per_block: int | None = None,
     return F.floor((on - lo) / w).cast("long")
 
 
+#: Most blocks with even numbers of rows, and sampled values for each of them
+MAX_EVEN_BLOCKS, SAMPLED = 1 << 16, 8
+
+
+def with_even_blocks(df: DataFrame, on: str, stats_from: DataFrame | None = None) -> DataFrame:
+    """``df`` plus block numbers like :func:`block_number`'s, for whole numbers that are spread unevenly, such as times.
+
+    One time from another year would stretch equal ranges until one of them
+    holds all other rows.  Here the borders are values of ``on`` from a random
+    sample of a few rows for each block, at most half a million numbers.  They
+    are read when this function is called, since a plan that sampled anew in each of its
+    branches would get other blocks there.  Nulls go to the first block, and rows of one
+    value to one block.
+    """
+    values = (stats_from if stats_from is not None else df).select(F.col(on).cast("long").alias("v")).where("v is not null")
+    n = values.count()
+    blocks = min(MAX_EVEN_BLOCKS, max(df.sparkSession.sparkContext.defaultParallelism, -(-n // rows_per_block_for(df))))
+    sample = np.sort(values.sample(min(1.0, SAMPLED * blocks / max(1, n)), seed=1).toArrow()["v"].to_numpy())
+    each = max(1, -(-len(sample) // blocks))
+    borders = np.unique(sample[each::each]).tolist()
+    if not borders:
+        return df.withColumn(BLOCK, F.lit(0).cast("long"))
+    # one constant array, in which a binary search finds how many borders lie at or below the value
+    held = F.split(F.lit(",".join(map(str, borders))), ",").cast("array<bigint>")
+    halves = F.lit([1 << k for k in reversed(range(len(borders).bit_length()))])
+    block = F.aggregate(halves, F.lit(0), lambda at, half: F.when(F.get(held, at + half - 1) <= F.col(on), at + half).otherwise(at))
+    return df.withColumn(BLOCK, block.cast("long"))
+
+
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: ``name`` = ``op`` of ``value`` over the key's rows so far.
@@ -156,7 +186,7 @@ def row_numbers(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, n
 
 def segment_starts(df: DataFrame, keys: Sequence[str], block_on, order: Sequence, value,
                    opens, marker, name: str = "segment_start", stats_from: DataFrame | None = None,
-                   value_rises: bool = False) -> DataFrame:
+                   value_rises: bool = False, uneven: bool = False) -> DataFrame:
     """Label each row with the start of its segment, per key in ``order``.
 
     A row opens a new segment when it is the key's first row or when
@@ -173,14 +203,16 @@ def segment_starts(df: DataFrame, keys: Sequence[str], block_on, order: Sequence
     earlier blocks into each block.  A hot key is spread over its blocks.
     With ``value_rises`` (the value never falls along ``order``, as with a
     time that is itself the order) first and last values are plain minima and
-    maxima, which aggregate without sorting.
+    maxima, which aggregate without sorting.  ``uneven`` says
+    that ``block_on`` (a column of whole numbers) may have outlying values; see :func:`with_even_blocks`.
     """
     keys = list(keys)
     order_cols = [_col(c) for c in order]
     kcol = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     v, m = _col(value), _col(marker)
-    d = (df.withColumn(KEY, kcol).withColumn("_v", v).withColumn("_m", m)
-           .withColumn(BLOCK, block_number(df, block_on, stats_from=stats_from)))
+    d = (with_even_blocks(df, block_on, stats_from) if uneven else
+         df.withColumn(BLOCK, block_number(df, block_on, stats_from=stats_from)))
+    d = d.withColumn(KEY, kcol).withColumn("_v", v).withColumn("_m", m)
     w = Window.partitionBy(KEY, BLOCK).orderBy(*order_cols)
     d = (d.withColumn("_pv", F.lag("_v").over(w))
           .withColumn("_has", F.lag(F.lit(True)).over(w).isNotNull()))

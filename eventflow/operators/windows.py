@@ -117,17 +117,17 @@ def session_starts(df: DataFrame, keys: Sequence[str], ts: str, gap="30 seconds"
     A row opens a new session when it comes more than ``gap`` after the
     previous row of its key (rows exactly ``gap`` apart share a session).
     Sessions are segments of the block scan (:func:`scan.segment_starts`), so
-    a hot key is spread over many tasks, and rows with equal times give the
-    same result in any order.  ``stats_from`` is an optional cheaper frame with
+    a hot key is spread over many tasks, also beside a few outlying times, and
+    rows with equal times give the same result in any order.  ``stats_from`` is an optional cheaper frame with
     column ``ts`` for the block statistics.
     """
     from eventflow.operators.scan import segment_starts
     gap_us = duration_ms(gap) * 1000
     t = F.unix_micros(F.col(ts))
     base = df.withColumn("_t", t)
-    times = (stats_from if stats_from is not None else df).select(F.unix_micros(F.col(ts)).alias("_t"))
+    times = stats_from.select(F.unix_micros(F.col(ts)).alias("_t")) if stats_from is not None else None
     s = segment_starts(base, keys, "_t", ["_t"], "_t", lambda prev, cur: cur - prev > gap_us, "_t", "_start",
-                       stats_from=times, value_rises=True)
+                       stats_from=times, value_rises=True, uneven=True)
     return s.withColumn(start, F.timestamp_micros("_start")).drop("_t", "_start")
 
 

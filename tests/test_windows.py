@@ -97,6 +97,21 @@ def test_sessions_match_brute_force_with_tiny_blocks(spark):
     assert got == want
 
 
+def test_blocks_stay_even_beside_outlying_times(spark):
+    from eventflow.operators.scan import BLOCK, ROWS_PER_BLOCK_CONF, with_even_blocks
+    n = 20_000
+    d = spark.range(n).select("id", F.when(F.col("id") == 7, 2**62).when(F.col("id") == 8, -2**62)
+                              .when(F.col("id") % 1000 == 9, None).otherwise(F.col("id") * 3).alias("v"))
+    spark.conf.set(ROWS_PER_BLOCK_CONF, "200")
+    try:
+        got = (with_even_blocks(d, "v").groupBy(BLOCK)
+               .agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).orderBy(BLOCK).collect())
+    finally:
+        spark.conf.unset(ROWS_PER_BLOCK_CONF)
+    assert max(r.n for r in got) <= 3 * 200 and len(got) > 50
+    assert all(a.hi < b.lo for a, b in zip(got, got[1:]))
+
+
 def test_power_of_two_buckets_are_exact_at_the_edges(spark):
     from eventflow.plans.feed import power_of_two_at_least
     xs = [1, 2, 3, 4, 5, 1023, 1024, 1025, 2 ** 40, 2 ** 40 + 1, 2 ** 52 - 1]
