@@ -39,7 +39,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WORD_LIMIT, STATE_LIMIT, PAIR_LIMIT = 500_000, 200_000, 600_000
 
 #: Tokens below a node of the trie up to which a hypothesis is tested before it is followed.
-FEW = 64
+FEW = 16
 
 #: A state is a dict from byte to (next state, tokens given out); these keys hold its hypotheses and its last tokens.
 _KEY, _END = -1, -2
@@ -58,7 +58,10 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {i: b for b, i in ranks.items()}
-        self._parts: dict[int, tuple[int, int] | None] = {}
+        # the rank at which two neighbouring tokens are joined, for all pairs that make a token
+        self._joined: dict[int, int] = {}
+        # the two tokens whose merge makes each token, -1 for a single byte; filled in from the lowest rank
+        self._left, self._right = [-1] * (max(ranks.values(), default=0) + 1), [-1] * (max(ranks.values(), default=0) + 1)
         self._pairs: dict[int, bool] = {}
         # trie: node -> byte -> node; the token that ends at a node, or -1
         self._children: list[dict[int, int]] = [{}]
@@ -81,6 +84,9 @@ class Transducer:
             for child in self._children[node].values():
                 own, more = self._below[node], self._below[child]
                 self._below[node] = own + more if own is not None and more is not None and len(own) + len(more) <= FEW else None
+        for token, i in sorted(ranks.items(), key=lambda r: r[1]):
+            self._take_apart(token, i)
+        self._pairs.clear()
         self._hopes: dict[int, bool] = {}
         self._reset()
 
@@ -100,23 +106,20 @@ class Transducer:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def _halves(self, token: int) -> tuple[int, int] | None:
-        """The two tokens whose merge makes ``token``; None for a single byte."""
-        if token not in self._parts:
-            data = self.bytes_of[token]
-            halves = None
-            if len(data) > 1:
-                # all merges that come before the token's own leave exactly its two halves
-                parts = [data[i:i + 1] for i in range(len(data))]
-                while len(parts) > 2:
-                    rank, i = min((self.ranks.get(parts[i] + parts[i + 1], _NO_RANK), i)
-                                  for i in range(len(parts) - 1))
-                    if rank == _NO_RANK:
-                        raise ValueError(f"token {token} can't be made by merges")
-                    parts[i:i + 2] = [parts[i] + parts[i + 1]]
-                halves = (self.ranks[parts[0]], self.ranks[parts[1]])
-            self._parts[token] = halves
-        return self._parts[token]
+    def _take_apart(self, data: bytes, token: int) -> None:
+        """Note all pairs of tokens that make ``token``, and the one pair that its own merge joins."""
+        get = self.ranks.get
+        pairs = [(left, right) for i in range(1, len(data))
+                 if (left := get(data[:i])) is not None and (right := get(data[i:])) is not None]
+        # both halves come before the token; of several such pairs, the merges of lower rank, the only ones known yet, leave one
+        own = [pair for pair in pairs if max(pair) < token]
+        if len(own) > 1:
+            own = [pair for pair in own if self.compatible(*pair)]
+        self._joined.update((left << 20 | right, token) for left, right in pairs)
+        if own:
+            self._left[token], self._right[token] = own[0]
+        elif len(data) > 1:
+            raise ValueError(f"token {token} can't be made by merges")
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether BPE leaves the border between two neighbouring tokens alone.
@@ -130,23 +133,21 @@ class Transducer:
         if known is not None:
             return known
         a, b = left, right
+        joined, lefts, rights = self._joined, self._left, self._right
         # the merges that consumed a and b; until then they stood side by side
         a_used = b_used = _NO_RANK
-        ok = True
         while True:
-            joined = self.ranks.get(self.bytes_of[a] + self.bytes_of[b], _NO_RANK)
+            border = joined.get(a << 20 | b)
             # of equal ranks the leftmost goes first: the border's merge lies right of a's own, left of b's own
-            if joined < a_used and joined <= b_used and joined != _NO_RANK:
-                ok = False
-                break
-            a_parts, b_parts = self._halves(a), self._halves(b)
-            if a_parts is None and b_parts is None:
+            ok = border is None or border >= a_used or border > b_used
+            a_half, b_half = rights[a], lefts[b]
+            if not ok or a_half == b_half == -1:
                 break
             # undo the later of the two merges; of equal ranks the right one came later
-            if b_parts is None or (a_parts is not None and a > b):
-                a_used, a = a, a_parts[1]
+            if b_half < 0 or (a_half >= 0 and a > b):
+                a_used, a = a, a_half
             else:
-                b_used, b = b, b_parts[0]
+                b_used, b = b, b_half
         if len(self._pairs) >= PAIR_LIMIT:
             self._pairs.clear()
         self._pairs[key] = ok
@@ -175,18 +176,25 @@ class Transducer:
     def _step(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
         """Make the transition from ``state`` by ``byte``: the next state and the tokens given out."""
         last, hypotheses = state[_KEY]
-        after = []
+        children = self._children
+        after, closed = [], None
         for done, node in hypotheses:
-            nxt = self._children[node].get(byte)
+            nxt = children[node].get(byte)
             if nxt is not None and self._hopeful(done[-1] if done else last, nxt):
                 after.append((done, nxt))
-            if node and (closed := self._closed(last, done, node)) is not None:
-                after.append((closed, self._children[0][byte]))
+            # the bytes so far have one encoding, so at most one hypothesis can close its token here
+            if closed is None and node:
+                closed = self._closed(last, done, node)
+        # hypotheses stand in the order in which their open tokens start, which makes equal states equal keys
+        if closed is not None:
+            after.append((closed, children[0][byte]))
         if len(after) == 1:
             out, rest = after[0][0], (((), after[0][1]),)
-        else:
+        elif all(done for done, _ in after):
             out = tuple(os.path.commonprefix([done for done, _ in after]))
-            rest = tuple(sorted((done[len(out):], node) for done, node in after))
+            rest = tuple((done[len(out):], node) for done, node in after)
+        else:
+            out, rest = (), tuple(after)
         key = (out[-1] if out else last, rest)
         following = self._states.get(key)
         if following is None:
