@@ -15,7 +15,10 @@ rows for replayable sources and idempotent or transactional file sinks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import heapq
+import pickle
+import tempfile
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -58,6 +61,49 @@ def scan_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         fn, _schema(out_schema), _schema(state_schema), "append", GroupStateTimeout.NoTimeout)
 
 
+def rows_in_order(chunks: Iterable[pd.DataFrame], order: Sequence[str], held: int = 100_000) -> Iterator[dict]:
+    """All rows of ``chunks`` by ``order``, nulls last, with about ``held`` of them in memory at a time.
+
+    More rows than that are sorted in parts, which wait in temporary files until they are merged.
+    """
+    def parts() -> Iterator[pd.DataFrame]:
+        waiting, size = [], 0
+        for chunk in chunks:
+            waiting.append(chunk)
+            size += len(chunk)
+            if size >= held:
+                yield pd.concat(waiting, ignore_index=True).sort_values(list(order), kind="stable")
+                waiting, size = [], 0
+        if size:
+            yield pd.concat(waiting, ignore_index=True).sort_values(list(order), kind="stable")
+
+    def slices(part: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        return (part.iloc[at:at + 1000] for at in range(0, len(part), 1000))
+
+    def stored(part: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        file = tempfile.TemporaryFile()
+        for piece in slices(part):
+            pickle.dump(piece, file, pickle.HIGHEST_PROTOCOL)
+        count = -(-len(part) // 1000)
+        file.seek(0)
+        return (pickle.load(file) for _ in range(count))
+
+    def records(pieces: Iterator[pd.DataFrame]) -> Iterator[dict]:
+        return (row for piece in pieces for row in piece.to_dict("records"))
+
+    def place(row: dict) -> list[tuple]:
+        return [(True, 0) if pd.isna(row[c]) else (False, row[c]) for c in order]
+
+    rest = parts()
+    first, second = next(rest, None), next(rest, None)
+    if second is None:
+        return records(slices(first)) if first is not None else iter(())
+    files = [stored(first), stored(second)]
+    del first, second
+    files += map(stored, rest)
+    return heapq.merge(*map(records, files), key=place)
+
+
 def filter_stream(df: DataFrame, key: str, order: Sequence[str], rule: Callable[[dict, tuple | None], tuple[bool, tuple | None]],
                   state_schema: str, time: str, expires: Callable[[tuple], int], delay: str) -> DataFrame:
     """Keep each row of a stream for which ``rule(row, state) -> (keep, new_state)`` says so, per key in order.
@@ -66,26 +112,31 @@ def filter_stream(df: DataFrame, key: str, order: Sequence[str], rule: Callable[
     expires by itself: ``expires(state)`` is the time, in milliseconds, from which on it no longer matters, and
     once the watermark on ``time``, ``delay`` behind the latest row, passes that time, the key is forgotten.
     So the state store holds the keys that were active of late, not all that ever were.  Rows further behind are dropped.
+    A key may have more rows in a micro-batch than fit in memory.
     """
     # pandas would turn whole numbers beside nulls into floating point
     exact = [f.name for f in df.schema.fields if isinstance(f.dataType, LongType)]
     d = df.withWatermark(time, delay).withColumns({c: F.col(c).cast("decimal(20,0)") for c in exact})
+    columns = d.columns
 
     def fn(_, chunks, state):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(chunks), ignore_index=True).astype({c: object for c in exact}).sort_values(list(order), kind="stable")
-        now, keeps = (state.get if state.exists else None), []
-        for row in rows.to_dict("records"):
+        now, kept = (state.get if state.exists else None), []
+        for row in rows_in_order((c.astype({e: object for e in exact}) for c in chunks), order):
             keep, now = rule(row | {c: None if row[c] is None else int(row[c]) for c in exact}, now)
-            keeps.append(keep)
+            if keep:
+                kept.append(row)
+            if len(kept) == 10_000:
+                yield pd.DataFrame(kept, columns=columns)
+                kept = []
         if now is not None and expires(now) > state.getCurrentWatermarkMs():
             state.update(now)
             state.setTimeoutTimestamp(expires(now))
         elif state.exists:
             state.remove()
-        yield rows[np.array(keeps, dtype=bool)]
+        yield pd.DataFrame(kept, columns=columns)
 
     ship_package(df.sparkSession)
     kept = d.groupBy(key).applyInPandasWithState(fn, d.schema, _schema(state_schema), "append", GroupStateTimeout.EventTimeTimeout)

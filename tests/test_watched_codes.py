@@ -2,13 +2,16 @@
 
 import datetime as dt
 import os
+import weakref
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import cells, feed
 from eventflow.sources.tables import read_table, read_table_stream
+from eventflow.streaming.state import rows_in_order
 from tests.test_streaming import run_all, split_into_files
 
 UTC = dt.timezone.utc
@@ -63,6 +66,27 @@ def test_the_alert_rule_can_be_replaced(spark, small, watched_events, tmp_path):
     assert {r.feed_id for r in spark.read.parquet(str(tmp_path / "out")).collect()} == want
 
 
+def test_rows_of_a_busy_key_are_sorted_in_parts():
+    alive = weakref.WeakSet()
+    most = 0
+
+    def chunks():
+        nonlocal most
+        for i in range(50):
+            chunk = pd.DataFrame({"a": [(i * 37 + j * 11) % 90 if j else None for j in range(100)], "b": range(i * 100, i * 100 + 100)})
+            everything.append(chunk.to_dict("records"))
+            alive.add(chunk._mgr)
+            yield chunk
+            del chunk
+            most = max(most, len(alive))
+
+    everything = []
+    got = [(r["a"], r["b"]) for r in rows_in_order(chunks(), ["a"], held=500)]
+    want = sorted(((r["a"], r["b"]) for rows in everything for r in rows), key=lambda r: (pd.isna(r[0]), 0 if pd.isna(r[0]) else r[0]))
+    assert [b for _, b in got] == [b for _, b in want] and len(got) == 5000
+    assert most <= 6
+
+
 def test_silence_is_the_longest_piece_of_a_day(spark, small, watched_events):
     codes, events = watched_events
     day_ms, times = 86_400_000, defaultdict(list)
