@@ -2,8 +2,9 @@
 
 Two models judge the same words.  The first knows how often each word occurs in
 all training texts.  The second is a small causal self-attention network over
-subword ids.  It knows how often each id occurs in all training texts; its
-weights are trained in numpy on a sample that grows with their number.  It reads windows that
+subword ids.  It knows how often each id occurs in all training texts, and its
+weights are trained on all of them: in every round each task trains on its share
+of the texts, and the next round starts from the mean of the tasks' weights.  It reads windows that
 overlap: half of each only gives context, so every token is scored once, with
 its neighbours in view.  A word's probability is the equal mix of both models', the
 second one's being the product over its subwords.
@@ -16,7 +17,7 @@ counts over the corpus come back to the chunks that asked for them.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.session import ship_package
-from eventflow.storage import write_scratch
+from eventflow.storage import drop_scratch, write_scratch
 
 #: Positions a window scores, and the positions before them that it sees.
 SCORED, CONTEXT = 16, 16
@@ -37,6 +38,12 @@ CLASSES, SHARED = 128, 16
 INPUTS, OTHERS = 4096, 64
 #: Words of text that a chunk holds, and distinct words that a process keeps.
 CHUNK_WORDS, WORD_LIMIT = 4_000_000, 1_500_000
+#: Windows in a training step, and the steps that a round makes at least, however few texts there are.
+BATCH, STEPS = 128, 150
+#: Step size of each training round; a text takes part in one of them, or in all if there are few texts.
+RATES = (0.01, 0.006, 0.003, 0.001)
+#: Pieces in which the tasks' weights are averaged.
+PIECES = 16
 #: The hash of the token that ends every text.
 END_HASH = xxhash.xxh3_64_intdigest(b"")
 
@@ -101,11 +108,10 @@ class AttentionModel:
 
     A subword's probability is that of its class times its share of the class.
     How far back a subword stands enters as a learned offset for each distance.
-    ``count`` has each id's occurrences in the corpus, ``texts`` the sample that
-    the weights are trained on: at least ``steps`` batches, and as many as it has.
+    ``count`` has each id's occurrences in the corpus.  ``train`` improves the weights.
     """
 
-    def __init__(self, texts: list[np.ndarray], count: np.ndarray, steps: int = 500, batch: int = 64, seed: int = 11):
+    def __init__(self, count: np.ndarray, seed: int = 11):
         r = np.random.default_rng(seed)
         vocabulary = len(count)
         self.end = vocabulary - 1
@@ -126,15 +132,33 @@ class AttentionModel:
             ("embed", 0.3, (2 + INPUTS + OTHERS, d)), ("query", 0.3, (d, d)), ("key", 0.3, (d, d)), ("value", 0.3, (d, d)),
             ("self", 0.3, (d, d)), ("far", 0.01, (SCORED + CONTEXT,)), ("hidden", 0.0, (d,)), ("out", 0.1, (d, CLASSES)))}
         self.w["bias"] = np.log(np.bincount(self.class_of, count + 0.1, CLASSES) / (count + 0.1).sum()).astype(np.float32)
-        seen, wanted, there = self.windows(texts)
-        steps = max(steps, len(seen) // batch)
+        self._prepare()
+
+    def train(self, blocks: Iterable[list[np.ndarray]], rate: float, repeats: int = 1, seed: int = 11) -> int:
+        """Train on all windows of each block of texts, ``repeats`` times; returns the number of windows."""
+        r = np.random.default_rng(seed)
         mean, square = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in (0, 1))
-        for step in range(1, steps + 1 if len(texts) else 1):
-            at = r.integers(0, len(seen), batch)
-            for k, g in self._gradients(seen[at], self.class_of[wanted[at]], there[at]).items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                self.w[k] -= 0.01 * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)
+        step = trained = 0
+        for texts in blocks:
+            seen, wanted, there = self.windows(texts)
+            trained += len(seen)
+            for _ in range(repeats):
+                for at in np.array_split(r.permutation(len(seen)), -(-len(seen) // BATCH) or 1):
+                    step += 1
+                    for k, g in self._gradients(seen[at], self.class_of[wanted[at]], there[at]).items():
+                        mean[k] += 0.1 * (g - mean[k])
+                        square[k] += 0.01 * (g * g - square[k])
+                        self.w[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)
+        self._prepare()
+        return trained
+
+    def weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([v.ravel() for v in self.w.values()])
+
+    def set_weights(self, row: np.ndarray) -> None:
+        ends = np.cumsum([v.size for v in self.w.values()])
+        self.w = {k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(self.w.items(), np.split(row, ends[:-1]))}
         self._prepare()
 
     def _prepare(self) -> None:
@@ -222,49 +246,86 @@ class AttentionModel:
         return g
 
 
-def count_subwords(docs: DataFrame, tokenizer_json: str, text: str = "text") -> np.ndarray:
-    """How often each subword id occurs in all texts; every text ends with the last id."""
+def encode_subwords(docs: DataFrame, tokenizer_json: str, texts: int = 500, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """Each text's subword ids as 16-bit numbers in ``ids``, and in ``round`` the training round that reads it."""
     spark = docs.sparkSession
     ship_package(spark)
     held = spark.sparkContext.broadcast(tokenizer_json)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(held.value)
-        total = np.zeros(subwords.vocabulary, dtype=np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = subwords.rows([words_of(t) for t in batch.column(0).slice(at, 500).to_pylist()])
-                total += np.bincount(subwords.ids([r for own in rows for r in own]), minlength=len(total))
-                total[-1] += len(rows)
+            for at in range(0, batch.num_rows, texts):
+                part = batch.slice(at, texts)
+                rows = subwords.rows([words_of(t) for t in part.column(0).to_pylist()])
+                yield pa.RecordBatch.from_arrays([pa.array([subwords.ids(r).tobytes() for r in rows], pa.binary()), part.column(1)],
+                                                 names=["ids", "round"])
                 if len(subwords) > WORD_LIMIT:
                     subwords.forget()
+
+    turn = F.pmod(F.xxhash64(doc_id, text), F.lit(len(RATES))).cast("int")
+    return docs.select(text, turn.alias("round")).mapInArrow(encode, "ids binary, round int")
+
+
+def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(ids, dtype=np.uint16) for ids in batch.column(0).to_pylist()]
+
+
+def count_subwords(encoded: DataFrame, vocabulary: int) -> np.ndarray:
+    """How often each subword id occurs in all texts; every text ends with the last id."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(vocabulary, dtype=np.int64)
+        for batch in batches:
+            for ids in _texts(batch):
+                np.add.at(total, ids, 1)
+            total[-1] += batch.num_rows
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids], pa.int64())], names=["id", "n"])
 
-    found = docs.select(text).mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(Subwords(tokenizer_json).vocabulary, dtype=np.int64)
+    found = encoded.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(vocabulary, dtype=np.int64)
     total[found["id"].to_numpy()] = found["n"].to_numpy()
     return total
 
 
-def train_attention(docs: DataFrame, tokenizer_json: str, texts: int = 400, longest: int = 10_000,
-                    text: str = "text", doc_id: str = "doc_id") -> AttentionModel:
-    """Train with the subword counts of all texts, and the weights on a sample chosen by a hash of the id.
-
-    The sample has about four times the square root of the number of texts, at least
-    ``texts``.  Of a text with more than ``longest`` characters, it has a passage of that length from
-    anywhere in the text.
-    """
-    count = count_subwords(docs, tokenizer_json, text)
-    size = max(texts, int(4 * count[-1] ** 0.5))
-    rows = docs.select(F.col(text).alias("t"), F.xxhash64(doc_id).alias("h")).where(F.length("t") > 0)
-    # each row decides by itself whether it is chosen, so no text moves that isn't
-    share = min(1.0, size / max(1, int(count[-1])))
-    chosen = rows.where(F.pmod("h", F.lit(1 << 30)) < share * (1 << 30)).limit(2 * size)
-    start = F.pmod(F.shiftright("h", 30), F.greatest(F.length("t") - longest, F.lit(0)) + 1) + 1
-    sample = sorted(r.t for r in chosen.select(F.substring("t", start, F.lit(longest)).alias("t")).collect())
-    subwords = Subwords(tokenizer_json)
-    return AttentionModel([subwords.ids(r) for r in subwords.rows([words_of(t) for t in sample])], count)
+def train_round(encoded: DataFrame, model: AttentionModel, rate: float, repeats: int = 1) -> None:
+    """Train ``model`` on all texts of ``encoded``: each task on its own, then the mean by their windows."""
+    held = encoded.sparkSession.sparkContext.broadcast(pickle.dumps(model))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = pickle.loads(held.value)
+        blocks = (_texts(batch.slice(at, 500)) for batch in batches for at in range(0, batch.num_rows, 500))
+        trained = own.train(blocks, rate, repeats, TaskContext.get().partitionId())
+        if trained:
+            pieces = [p.tobytes() for p in np.array_split(own.weights(), PIECES)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array([trained] * PIECES, pa.int64()),
+                                              pa.array(pieces, pa.binary())], names=["piece", "windows", "weights"])
+
+    def average(found: pa.Table) -> pa.Table:
+        rows = [np.frombuffer(w, dtype=np.float32) for w in found["weights"].to_pylist()]
+        mean = np.average(rows, axis=0, weights=found["windows"].to_numpy()).astype(np.float32)
+        return pa.table({"piece": found["piece"].slice(0, 1), "weights": pa.array([mean.tobytes()], pa.binary())})
+
+    means = (encoded.select("ids").mapInArrow(train, "piece int, windows bigint, weights binary")
+             .groupBy("piece").applyInArrow(average, "piece int, weights binary").collect())
+    if means:
+        model.set_weights(np.frombuffer(b"".join(m.weights for m in sorted(means)), dtype=np.float32))
+
+
+def train_attention(docs: DataFrame, tokenizer_json: str, texts: int = 500, text: str = "text", doc_id: str = "doc_id") -> AttentionModel:
+    """Train a model on all subwords of all texts; ``texts`` of them are encoded at once."""
+    encoded, path = write_scratch(encode_subwords(docs, tokenizer_json, texts, text, doc_id), "subwords")
+    count = count_subwords(encoded, Subwords(tokenizer_json).vocabulary)
+    model = AttentionModel(count)
+    steps = max(1, int(count.sum()) // (SCORED * BATCH))
+    for number, rate in enumerate(RATES):
+        if steps < STEPS * len(RATES):  # few texts: each round reads all of them, as often as it takes
+            train_round(encoded.coalesce(1), model, rate, -(-STEPS // steps))
+        else:
+            tasks = steps // len(RATES) // STEPS
+            train_round(encoded.where(F.col("round") == number).coalesce(tasks), model, rate)
+    drop_scratch(path)
+    return model
 
 
 def score_documents(docs: DataFrame, trains: Column, model: AttentionModel, tokenizer_json: str, doc_id: str = "doc_id",

@@ -176,3 +176,14 @@ def test_subwords_outside_the_sample_have_their_frequency(spark):
     often, never = (subwords.ids(subwords.rows([[w]])[0])[0] for w in (b"zebra", b"quantum"))
     share = lambda i: model.log_share[i] + model.w["bias"][model.class_of[i]]
     assert model.class_of[often] == 0 and share(often) > share(never) + 5
+
+
+def test_attention_learns_from_every_text(spark):
+    """One of many texts says what follows two words."""
+    content = tokenizer_file("byte_bpe_50k.json").decode()
+    rows = [(i, "quantum zebra table " * 600 if i == 7 else "table zebra thing quantum " * 2, "s") for i in range(3000)]
+    model = train_attention(spark.createDataFrame(rows, SCHEMA), content, texts=5)
+    subwords = Subwords(content)
+    encode = lambda text: subwords.ids(subwords.rows([text.encode().split()])[0])
+    scores = model.score([encode("quantum zebra table " * 3 + "quantum zebra")])
+    assert scores[-1 - len(encode("zebra")):-1].sum() > -0.3
