@@ -2,13 +2,11 @@
 
 Encoding.  A sequence of tokens is the BPE encoding of its bytes exactly when
 every two neighbours are *compatible*: the merges, run over the bytes of both,
-give back these two tokens.  That turns encoding into a walk over bytes.  A
-hypothesis is a list of closed tokens plus a node in the trie of the
-vocabulary, and a state of the transducer is the set of hypotheses that are
-still possible.  Tokens that all hypotheses share are emitted at once, so the
-output trails the input by a bounded number of bytes.  States and transitions
-are made when a text first needs them and are kept in a table, after which a
-byte costs one lookup.
+give back these two tokens.  So the last token is all the state that the
+transducer needs, and its arcs read and give out the tokens that fit the last
+one.  Arcs are tried from the longest token to the shortest.  As the bytes up to
+any position have only one encoding, a position from which no arc led on is
+never tried again, and the time stays in proportion to the text.
 
 Decoding.  Tokens may end inside a character.  ``Utf8Decoder`` follows the
 bytes with a state machine and gives out characters as soon as they are whole.
@@ -19,10 +17,9 @@ from __future__ import annotations
 import base64
 import gc
 import hashlib
-import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,14 +32,11 @@ from eventflow.session import ship_package
 #: The split pattern that belongs to the byte-level rank files; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words, transducer states and token pairs that a process keeps; a full table is emptied and filled anew.
-WORD_LIMIT, STATE_LIMIT, PAIR_LIMIT = 500_000, 200_000, 600_000
+#: Words, or pieces of them, and token pairs that a process keeps; a full table is emptied and filled anew.
+WORD_LIMIT, PAIR_LIMIT = 500_000, 600_000
 
-#: Tokens below a node of the trie up to which a hypothesis is tested before it is followed.
-FEW = 16
-
-#: A state is a dict from byte to (next state, tokens given out); these keys hold its hypotheses and its last tokens.
-_KEY, _END = -1, -2
+#: A node of the trie is a dict from byte to node; this key holds the longest token that starts like the node's bytes.
+_LONGEST = -1
 
 _NO_RANK = 1 << 60
 
@@ -63,38 +57,19 @@ class Transducer:
         # the two tokens whose merge makes each token, -1 for a single byte; filled in from the lowest rank
         self._left, self._right = [-1] * (max(ranks.values(), default=0) + 1), [-1] * (max(ranks.values(), default=0) + 1)
         self._pairs: dict[int, bool] = {}
-        # trie: node -> byte -> node; the token that ends at a node, or -1
-        self._children: list[dict[int, int]] = [{}]
-        self._token_at: list[int] = [-1]
-        for token, i in ranks.items():
-            node = 0
+        # the longest token that is a proper prefix of each token, or -1
+        self._shorter = [-1] * len(self._left)
+        self._most_bytes = max(map(len, ranks), default=0)
+        self._root: dict = {_LONGEST: -1}
+        for token, i in sorted(ranks.items(), key=lambda r: len(r[0])):
+            node = self._root
             for b in token:
-                nxt = self._children[node].get(b)
-                if nxt is None:
-                    nxt = self._children[node][b] = len(self._children)
-                    self._children.append({})
-                    self._token_at.append(-1)
-                node = nxt
-            self._token_at[node] = i
-        leaf: dict[int, int] = {}
-        self._children = [c or leaf for c in self._children]
-        # tokens at and below each node, listed where there are few; children have higher numbers than their parents
-        self._below: list[list[int] | None] = [[] if t < 0 else [t] for t in self._token_at]
-        for node in range(len(self._children) - 1, -1, -1):
-            for child in self._children[node].values():
-                own, more = self._below[node], self._below[child]
-                self._below[node] = own + more if own is not None and more is not None and len(own) + len(more) <= FEW else None
+                # shorter tokens are in the trie already, so a new node takes over its parent's
+                node = node.setdefault(b, {_LONGEST: node[_LONGEST]})
+            self._shorter[i], node[_LONGEST] = node[_LONGEST], i
         for token, i in sorted(ranks.items(), key=lambda r: r[1]):
             self._take_apart(token, i)
         self._pairs.clear()
-        self._hopes: dict[int, bool] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        """Forget all states but the start: no token closed yet, at the trie's root."""
-        start = (-1, (((), 0),))
-        self._start = {_KEY: start}
-        self._states = {start: self._start}
 
     def merge(self, data: bytes) -> list[bytes]:
         """Plain BPE: join the neighbours of lowest rank, the leftmost first, until none can be joined."""
@@ -153,78 +128,45 @@ class Transducer:
         self._pairs[key] = ok
         return ok
 
-    def _closed(self, last: int, done: tuple[int, ...], node: int) -> tuple[int, ...] | None:
-        """``done`` with the token that ends at ``node``, if there is one and it fits its neighbour."""
-        token = self._token_at[node]
-        if token < 0:
-            return None
-        before = done[-1] if done else last
-        return (*done, token) if before < 0 or self.compatible(before, token) else None
-
-    def _hopeful(self, last: int, node: int) -> bool:
-        """Whether some token that the node may still become fits ``last``; not looked into where there are many."""
-        below = self._below[node]
-        if last < 0 or below is None:
-            return True
-        known = self._hopes.get(last << 20 | node)
-        if known is None:
-            if len(self._hopes) >= PAIR_LIMIT:
-                self._hopes.clear()
-            known = self._hopes[last << 20 | node] = any(self.compatible(last, token) for token in below)
-        return known
-
-    def _step(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
-        """Make the transition from ``state`` by ``byte``: the next state and the tokens given out."""
-        last, hypotheses = state[_KEY]
-        children = self._children
-        after, closed = [], None
-        for done, node in hypotheses:
-            nxt = children[node].get(byte)
-            if nxt is not None and self._hopeful(done[-1] if done else last, nxt):
-                after.append((done, nxt))
-            # the bytes so far have one encoding, so at most one hypothesis can close its token here
-            if closed is None and node:
-                closed = self._closed(last, done, node)
-        # hypotheses stand in the order in which their open tokens start, which makes equal states equal keys
-        if closed is not None:
-            after.append((closed, children[0][byte]))
-        if len(after) == 1:
-            out, rest = after[0][0], (((), after[0][1]),)
-        elif all(done for done, _ in after):
-            out = tuple(os.path.commonprefix([done for done, _ in after]))
-            rest = tuple((done[len(out):], node) for done, node in after)
-        else:
-            out, rest = (), tuple(after)
-        key = (out[-1] if out else last, rest)
-        following = self._states.get(key)
-        if following is None:
-            following = self._states[key] = {_KEY: key}
-        state[byte] = following, out
-        return following, out
-
-    def _end(self, state: dict) -> tuple[int, ...]:
-        """The tokens still open when the text ends in ``state``."""
-        last, hypotheses = state[_KEY]
-        for done, node in hypotheses:
-            closed = done if node == 0 else self._closed(last, done, node)
-            if closed is not None:
-                state[_END] = closed
-                return closed
-        raise ValueError("the table of ranks lacks a single byte")
+    def _longest(self, data: bytes, at: int) -> int:
+        """The longest token that ``data`` holds at a position, or -1."""
+        node = self._root
+        for byte in data[at:at + self._most_bytes]:
+            following = node.get(byte)
+            if following is None:
+                break
+            node = following
+        return node[_LONGEST]
 
     def encode(self, data: bytes) -> list[int]:
         """Token ids of one piece of text."""
-        if len(self._states) > STATE_LIMIT:
-            self._reset()
-        state, out = self._start, []
-        for byte in data:
-            if byte in state:
-                state, emitted = state[byte]
+        pairs, shorter, bytes_of = self._pairs, self._shorter, self.bytes_of
+        out: list[int] = []
+        dead: set[int] = set()
+        at, last, size = 0, -1, len(data)
+        token = self._longest(data, 0)
+        while at < size:
+            while token >= 0:
+                end = at + len(bytes_of[token])
+                if end not in dead:
+                    fits = last < 0 or pairs.get(last << 20 | token)
+                    if fits is None:
+                        fits = self.compatible(last, token)
+                    if fits:
+                        break
+                token = shorter[token]
+            if token >= 0:
+                out.append(token)
+                at, last = end, token
+                token = self._longest(data, at)
+            elif out:  # no token leads on from here: take a shorter one before
+                dead.add(at)
+                token = out.pop()
+                at -= len(bytes_of[token])
+                last = out[-1] if out else -1
+                token = shorter[token]
             else:
-                state, emitted = self._step(state, byte)
-            if emitted:
-                out += emitted
-        out += state[_END] if _END in state else self._end(state)
+                raise ValueError("the table of ranks lacks a single byte")
         return out
 
 
@@ -241,35 +183,41 @@ def words_of(text: str) -> list[str]:
     return _CUT.split(text) if _LOOSE.search(text) else text.split(" ")
 
 
+class Known(dict):
+    """What ``encode`` gives for each string, kept from the first time it is asked for unless the string is long."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, key: str) -> bytes:
+        ids = self._encode(key)
+        if len(key) < 64:
+            self[key] = ids
+        return ids
+
+
 class Encoder:
-    """Encodes texts by the split pattern, keeping the ids of words seen before."""
+    """Encodes texts by the split pattern, keeping the ids of words and of their pieces seen before."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
         self._split = regex.compile(SPLIT_PATTERN)
-        self._known: dict[str, bytes] = {}
+        self._parts = Known(lambda piece: array("i", self.transducer.encode(piece.encode())).tobytes())
+        self._words = Known(lambda word: self._pieces(" " + word))
 
     def _pieces(self, text: str) -> bytes:
-        encode = self.transducer.encode
-        ids = [i for piece in self._split.findall(text) for i in encode(piece.encode())]
-        return array("i", ids).tobytes()
-
-    def _learn(self, word: str) -> bytes:
-        ids = self._pieces(" " + word)
-        if len(word) < 64:
-            self._known[word] = ids
-        return ids
+        return b"".join(map(self._parts.__getitem__, self._split.findall(text)))
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, as int32."""
         if not text:
             return np.empty(0, np.int32)
         first, *rest = words_of(text)
-        known = self._known
-        if len(known) > WORD_LIMIT:
-            known.clear()
-        parts = [known[word] if word in known else self._learn(word) for word in rest]
-        return np.frombuffer(self._pieces(first) + b"".join(parts), dtype=np.int32)
+        for known in (self._words, self._parts):
+            if len(known) > WORD_LIMIT:
+                known.clear()
+        return np.frombuffer(self._pieces(first) + b"".join(map(self._words.__getitem__, rest)), dtype=np.int32)
 
 
 class Utf8Decoder:
@@ -317,6 +265,12 @@ class Utf8Decoder:
 
     def feed(self, tokens: Iterable[int]) -> str:
         """The text that these tokens complete."""
+        tokens = list(tokens)
+        if not self._missing:
+            try:  # mostly, tokens that come together are whole characters together
+                return b"".join(map(self._bytes_of.__getitem__, tokens)).decode()
+            except UnicodeDecodeError:
+                pass
         whole, out = self._whole, []
         for token in tokens:
             text = whole[token] if token in whole else self._text_of(token)

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import sys
 
 import numpy as np
 import pytest
@@ -42,6 +43,22 @@ def test_encoding_equals_plain_merging_and_decodes_back(spark):
     assert {r.doc_id: r.token_ids for r in got} == {1: known.encode_ordinary("the ing"), 2: []}
 
 
+def test_new_words_take_few_steps():
+    data = tokenizer_file("byte_bpe_50k.tiktoken")
+    known = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(data), special_tokens={})
+    encoder, calls = Encoder(parse_ranks(data)), []
+    rnd = random.Random(4)
+    text = " ".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyzéñß", k=rnd.randint(4, 12))) for _ in range(3000))
+    sys.setprofile(lambda frame, event, arg: calls.append(1) if event == "call" else None)
+    try:
+        ids = encoder.encode(text).tolist()
+    finally:
+        sys.setprofile(None)
+    assert ids == known.encode_ordinary(text)
+    assert len(calls) < 5 * len(ids)
+    assert encoder.encode("a" * 100_000 + "b").tolist() == known.encode_ordinary("a" * 100_000 + "b")
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
     content = tokenizer_file("byte_bpe_50k.json").decode()
