@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from eventflow.llm.components import connected_components
-from eventflow.llm.words import freeing
+from eventflow.llm.words import TABLES, freeing
 from eventflow.session import ship_package
 from eventflow.storage import write_scratch
 
@@ -50,8 +50,6 @@ _A = _RANDOM.integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uin
 _B = _RANDOM.integers(0, 2**63, MINIMA, dtype=np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
-_words: dict[bytes, int] = {}
-
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct shingles of ``size`` words.
@@ -62,11 +60,12 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    if len(_words) > WORD_LIMIT:
-        _words.clear()
-    for word in set(words).difference(_words):
-        _words[word] = xxhash.xxh3_64_intdigest(word)
-    hashes = np.array([_words[w] for w in words], dtype=np.uint64)
+    known = TABLES.setdefault("shingles", {})
+    if len(known) > WORD_LIMIT:
+        known.clear()
+    for word in set(words).difference(known):
+        known[word] = xxhash.xxh3_64_intdigest(word)
+    hashes = np.array([known[w] for w in words], dtype=np.uint64)
     n = max(1, len(words) - size + 1)
     mixed = np.full(n, min(len(words), size), dtype=np.uint64)
     for k in range(min(len(words), size)):
@@ -105,7 +104,6 @@ def least_matches(places: int, agreement: float) -> int:
 def _fingerprints(docs: DataFrame, size: int, doc_id: str, text: str) -> DataFrame:
     kind = dict(docs.dtypes)[doc_id]
 
-    @freeing
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, keys, signatures, postings = [], [], [], []
@@ -123,7 +121,7 @@ def _fingerprints(docs: DataFrame, size: int, doc_id: str, text: str) -> DataFra
                 names=["doc_id", "n", "key", "signature", "postings"])
 
     return docs.select(doc_id, text).mapInArrow(
-        measure, f"doc_id {kind}, n bigint, key binary, signature binary, postings array<bigint>")
+        freeing(measure, keeps="shingles"), f"doc_id {kind}, n bigint, key binary, signature binary, postings array<bigint>")
 
 
 def _cells(rows: DataFrame, group: str, blocks: Column, *columns: str) -> DataFrame:
@@ -178,7 +176,6 @@ def _links(cells: DataFrame, compare: Callable[..., Callable[[int, np.ndarray],
     kind = dict(cells.dtypes)["doc"]
     schema = pa.schema([(name, to_arrow_type(cells.schema["doc"].dataType)) for name in "ab"])
 
-    @freeing
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
         for _, docs, *columns in _groups(batches):
@@ -191,7 +188,7 @@ def _links(cells: DataFrame, compare: Callable[..., Callable[[int, np.ndarray],
         if a:
             yield pa.RecordBatch.from_pydict({"a": a, "b": b}, schema)
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, f"a {kind}, b {kind}")
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(freeing(link, keeps="shingles"), f"a {kind}, b {kind}")
 
 
 def _shared_postings(classes: DataFrame, matches: int) -> DataFrame:

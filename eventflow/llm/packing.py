@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from eventflow.llm.bpe import words_of
+from eventflow.llm.words import TABLES, freeing
 from eventflow.session import ship_package
 
 #: Tokens of waiting pieces that a task gathers before it packs them.
@@ -31,6 +32,8 @@ POOL_TOKENS = 2_000_000
 WORD_LIMIT = 1_500_000
 #: Characters of text tokenized at a time.
 BATCH_CHARS = 4_000_000
+#: New words given to the library at a time; its answers take many times their space.
+BATCH_WORDS = 10_000
 
 
 class WordTokenizer:
@@ -55,10 +58,11 @@ class WordTokenizer:
             words[0] = "\0" + words[0]
             split.append(words)
         new = list({w for words in split for w in words if w not in known})
-        if new:
-            encoded = self._tokenizer.encode_batch_fast([w[1:] if w[:1] == "\0" else " " + w for w in new],
+        for at in range(0, len(new), BATCH_WORDS):
+            some = new[at:at + BATCH_WORDS]
+            encoded = self._tokenizer.encode_batch_fast([w[1:] if w[:1] == "\0" else " " + w for w in some],
                                                         add_special_tokens=False)
-            known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded))
+            known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(some, encoded))
         return [np.frombuffer(b"".join([known[w] for w in words]), dtype="<u4") for words in split]
 
 
@@ -234,16 +238,13 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, tiers: tuple[int, ...]
             yield flush()
 
     return docs.select(doc_id, text).mapInArrow(
-        pack, f"doc_id {kind}, start bigint, length bigint, tokens binary, doc_tokens bigint, sequence_id bigint, "
+        freeing(pack, keeps="packing"), f"doc_id {kind}, start bigint, length bigint, tokens binary, doc_tokens bigint, sequence_id bigint, "
               "offset bigint, window int, step_id bigint")
 
 
-_TOKENIZERS: dict[int, WordTokenizer] = {}
-
-
 def tokenizer_of(tokenizer_json: str) -> WordTokenizer:
-    """The worker process's tokenizer for a file's content."""
-    key = hash(tokenizer_json)
-    if key not in _TOKENIZERS:
-        _TOKENIZERS[key] = WordTokenizer(tokenizer_json)
-    return _TOKENIZERS[key]
+    """The worker process's tokenizer for a file's content; it serves until a task of another step runs."""
+    known = TABLES.setdefault("packing", {})
+    if tokenizer_json not in known:
+        known[tokenizer_json] = WordTokenizer(tokenizer_json)
+    return known[tokenizer_json]

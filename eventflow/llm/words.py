@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 from collections.abc import Callable, Iterator
 from functools import wraps
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,25 @@ WORD_LIMIT = 600_000
 _PRIME = np.uint32(0x01000193)
 
 
-def freeing(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
-    """Give a task's memory back when it ends.
+#: Tables that a process keeps for later tasks of the same step, by the step's name.
+TABLES: dict[str, Any] = {}
+
+
+def drop_tables(keeps: str | None = None) -> None:
+    """Drop this process's tables but those of one step; tasks call it by name, as they would carry a copy of ``TABLES``."""
+    for other in TABLES.keys() - {keeps}:
+        del TABLES[other]
+
+
+def freeing(task: Callable[..., Iterator], keeps: str | None = None) -> Callable[..., Iterator]:
+    """Give a task's memory back when it ends, and before it starts the tables of other steps than ``keeps``.
 
     Spark keeps Python workers for the tasks of later stages.  What a task leaves to be collected some time would count
     against them.
     """
     @wraps(task)
     def run(batches):
+        drop_tables(keeps)
         try:
             yield from task(batches)
         finally:

@@ -8,6 +8,7 @@ import sys
 import numpy as np
 import pytest
 import tiktoken
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from eventflow.llm.bpe import SPLIT_PATTERN, Encoder, Utf8Decoder, encode_documents, parse_ranks
@@ -15,9 +16,10 @@ from eventflow.llm.credentials import find_credentials, mask_credentials
 from eventflow.llm.language import label_languages, train_languages
 from eventflow.llm.lm import Subwords, score_documents, train_attention
 from eventflow.llm.neighbours import nearest_neighbours
-from eventflow.llm.packing import pack_documents
+from eventflow.llm.packing import pack_documents, tokenizer_of
 from eventflow.llm.queries import tokenizer_file
 from eventflow.llm.toxicity import score_texts, train_toxicity
+from eventflow.llm.words import TABLES, freeing
 
 ODD = ["", None, " ", "  a  b ", "\n\nx\t", "café 中文 \U0001f389!", "it's 'll", "\x1c a\x85b", "a" * 3000, "<|endoftext|> x"]
 SCHEMA = "doc_id bigint, text string, source string"
@@ -83,6 +85,16 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), content).count() == 0
 
 
+def test_tasks_drop_the_tables_of_other_steps():
+    tokenizer = tokenizer_of(tokenizer_file("byte_bpe_50k.json").decode())
+    # as Spark sends tasks to its workers
+    sent = lambda **kept: cloudpickle.loads(cloudpickle.dumps(freeing(lambda batches: batches, **kept)))
+    assert list(sent(keeps="packing")([1])) == [1]
+    assert tokenizer_of(tokenizer_file("byte_bpe_50k.json").decode()) is tokenizer
+    assert list(sent()([1])) == [1]
+    assert not TABLES
+
+
 def test_credentials_of_one_owner_are_live(spark):
     # made-up values in the shape of credentials
     example, own, lone = "hunter2hunter2", "s3cretValue99", "aB3dE5fG7hJ9kL1mN3pQ5r"
