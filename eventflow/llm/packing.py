@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from eventflow.llm.bpe import words_of
-from eventflow.llm.words import TABLES, freeing
+from eventflow.llm.words import TABLES, TokenTable, freeing
 from eventflow.session import ship_package
 
 #: Tokens of waiting pieces that a task gathers before it packs them.
@@ -31,7 +31,7 @@ POOL_TOKENS = 2_000_000
 #: Words whose ids a process keeps.
 WORD_LIMIT = 1_500_000
 #: Characters of text tokenized at a time.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_000_000
 #: New words given to the library at a time; its answers take many times their space.
 BATCH_WORDS = 10_000
 
@@ -44,25 +44,23 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._known = TokenTable(WORD_LIMIT)
+
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        for at in range(0, len(words), BATCH_WORDS):
+            for e in self._tokenizer.encode_batch_fast([w[1:] if w[:1] == "\0" else " " + w for w in words[at:at + BATCH_WORDS]],
+                                                       add_special_tokens=False):
+                yield e.ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, as uint32; special tokens' strings count as ordinary text."""
-        if len(self._known) > WORD_LIMIT:
-            self._known.clear()
-        known = self._known
         # a text's first word has no space before it, so it is kept apart by a leading NUL
         split = []
         for text in texts:
             words = words_of(text)
             words[0] = "\0" + words[0]
             split.append(words)
-        new = list({w for words in split for w in words if w not in known})
-        for at in range(0, len(new), BATCH_WORDS):
-            some = new[at:at + BATCH_WORDS]
-            encoded = self._tokenizer.encode_batch_fast([w[1:] if w[:1] == "\0" else " " + w for w in some],
-                                                        add_special_tokens=False)
-            known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(some, encoded))
+        known = self._known.look_up(list({w for words in split for w in words}), self._encode_words)
         return [np.frombuffer(b"".join([known[w] for w in words]), dtype="<u4") for words in split]
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: Words that a process keeps for each model.
 WORD_LIMIT = 600_000
@@ -63,6 +65,50 @@ def character_ngrams(words: list[str], n: int, buckets: int) -> tuple[np.ndarray
     return word[~broken], (h[~broken] & np.uint32(buckets - 1)).astype(np.int64)
 
 
+class TokenTable:
+    """Token ids of words met before, found by the words' 128-bit hashes.
+
+    It takes some 50 bytes for each word, a quarter of what a dict of words takes.
+    """
+
+    def __init__(self, limit: int):
+        self._limit = limit
+        self.clear()
+
+    def clear(self) -> None:
+        # by ascending first half of the hash: both halves, and where the ids start and end
+        self._first, self._second = np.empty(0, np.uint64), np.empty(0, np.uint64)
+        self._spans = np.empty((0, 2), np.int64)
+        self._ids = bytearray()
+
+    def __len__(self) -> int:
+        return len(self._first)
+
+    def look_up(self, words: list[str], encode: Callable[[list[str]], Iterable[list[int]]]) -> dict[str, bytes]:
+        """The ids of distinct words, as 32-bit numbers; ``encode`` gives those of new words."""
+        if len(self) > self._limit:
+            self.clear()
+        hashes = np.frombuffer(b"".join([xxhash.xxh3_128_digest(w.encode()) for w in words]), dtype=np.uint64).reshape(-1, 2)
+        order = np.argsort(hashes[:, 0])
+        first, second = hashes[order].T
+        at = np.searchsorted(self._first, first)
+        known = np.zeros(len(words), dtype=bool)
+        inside = np.flatnonzero(at < len(self))
+        known[inside] = (self._first[at[inside]] == first[inside]) & (self._second[at[inside]] == second[inside])
+        spans = np.empty((len(words), 2), np.int64)
+        spans[order[known]] = self._spans[at[known]]
+        new, at = order[~known], at[~known]
+        ids, ends = self._ids, [len(self._ids)]
+        for ids_of in encode([words[i] for i in new.tolist()]):
+            ids += array("I", ids_of).tobytes()
+            ends.append(len(ids))
+        spans[new] = np.array([ends[:-1], ends[1:]]).T
+        self._first, self._second = np.insert(self._first, at, first[~known]), np.insert(self._second, at, second[~known])
+        self._spans = np.insert(self._spans, at, spans[new], axis=0)
+        held = bytes(ids)
+        return {w: held[start:end] for w, start, end in zip(words, *spans.T.tolist())}
+
+
 class WordRows:
     """A row of ``width`` numbers for each distinct word, made by ``measure`` for many new words at once."""
 

@@ -4,6 +4,7 @@ import math
 import random
 import re
 import sys
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from eventflow.llm.credentials import find_credentials, mask_credentials
 from eventflow.llm.language import label_languages, train_languages
 from eventflow.llm.lm import Subwords, score_documents, train_attention
 from eventflow.llm.neighbours import nearest_neighbours
-from eventflow.llm.packing import pack_documents, tokenizer_of
+from eventflow.llm.packing import WordTokenizer, pack_documents, tokenizer_of
 from eventflow.llm.queries import tokenizer_file
 from eventflow.llm.toxicity import score_texts, train_toxicity
 from eventflow.llm.words import TABLES, freeing
@@ -85,6 +86,19 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), content).count() == 0
 
 
+def test_known_words_take_little_memory():
+    tokenizer = WordTokenizer(tokenizer_file("byte_bpe_50k.json").decode())
+    texts = [" ".join(f"w{i}x" for i in range(at, at + 1000)) for at in range(0, 60_000, 1000)]
+    tracemalloc.start()
+    try:
+        first = tokenizer.encode(texts)[7].tolist()
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 100 * 60_000
+    assert tokenizer.encode(texts[7:8] + ["w7001x new"])[0].tolist() == first
+
+
 def test_tasks_drop_the_tables_of_other_steps():
     tokenizer = tokenizer_of(tokenizer_file("byte_bpe_50k.json").decode())
     # as Spark sends tasks to its workers
