@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventflow.llm.words import freeing
 from eventflow.session import ship_package
 from eventflow.storage import drop_scratch, write_scratch
 
@@ -264,7 +265,7 @@ def encode_subwords(docs: DataFrame, tokenizer_json: str, texts: int = 500, text
                     subwords.forget()
 
     turn = F.pmod(F.xxhash64(doc_id, text), F.lit(len(RATES))).cast("int")
-    return docs.select(text, turn.alias("round")).mapInArrow(encode, "ids binary, round int")
+    return docs.select(text, turn.alias("round")).mapInArrow(freeing(encode), "ids binary, round int")
 
 
 def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -282,7 +283,7 @@ def count_subwords(encoded: DataFrame, vocabulary: int) -> np.ndarray:
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids], pa.int64())], names=["id", "n"])
 
-    found = encoded.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    found = encoded.select("ids").mapInArrow(freeing(count), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(vocabulary, dtype=np.int64)
     total[found["id"].to_numpy()] = found["n"].to_numpy()
     return total
@@ -306,7 +307,7 @@ def train_round(encoded: DataFrame, model: AttentionModel, rate: float, repeats:
         mean = np.average(rows, axis=0, weights=found["windows"].to_numpy()).astype(np.float32)
         return pa.table({"piece": found["piece"].slice(0, 1), "weights": pa.array([mean.tobytes()], pa.binary())})
 
-    means = (encoded.select("ids").mapInArrow(train, "piece int, windows bigint, weights binary")
+    means = (encoded.select("ids").mapInArrow(freeing(train), "piece int, windows bigint, weights binary")
              .groupBy("piece").applyInArrow(average, "piece int, weights binary").collect())
     if means:
         model.set_weights(np.frombuffer(b"".join(m.weights for m in sorted(means)), dtype=np.float32))
@@ -350,6 +351,11 @@ def score_documents(docs: DataFrame, trains: Column, model: AttentionModel, toke
         waiting: list[tuple] = []
         id_type = pa.int64()
 
+        def last_row(numbers: np.ndarray, n: int) -> pa.Array:
+            """``n`` nulls and then one list of all numbers."""
+            starts = pa.array([None] * n + [0, len(numbers)], pa.int32())
+            return pa.ListArray.from_arrays(starts, pa.array(numbers, pa.int64()))
+
         def close() -> pa.RecordBatch:
             """The chunk's texts as numbers of its words, and last the words themselves with their training counts."""
             rows = [np.array(r, dtype=np.int64) for _, _, r, _ in waiting]
@@ -369,8 +375,7 @@ def score_documents(docs: DataFrame, trains: Column, model: AttentionModel, toke
                 [pa.array([chunk] * (n + 1), pa.int64()), pa.array([w[0] for w in waiting] + [None], id_type),
                  pa.array([bool(w[1]) for w in waiting] + [None], pa.bool_()),
                  pa.array([w[3] for w in waiting] + [None], pa.binary()), pa.array(texts + [None], pa.binary()),
-                 pa.array([None] * n + [hashes[order].view(np.int64).tolist()], pa.list_(pa.int64())),
-                 pa.array([None] * n + [times[order].tolist()], pa.list_(pa.int64()))],
+                 last_row(hashes[order].view(np.int64), n), last_row(times[order], n)],
                 names=["chunk", "doc_id", "trains", "model", "words", "hashes", "times"])
 
         for batch in batches:
@@ -388,13 +393,12 @@ def score_documents(docs: DataFrame, trains: Column, model: AttentionModel, toke
                 if size >= CHUNK_WORDS:
                     yield close()
                     chunk, size, waiting = chunk + 1, 0, []
-                    if len(subwords) > WORD_LIMIT:
-                        subwords.forget()
+                    subwords.forget()
         if waiting:
             yield close()
 
     chunks, _ = write_scratch(docs.select(doc_id, text, F.coalesce(trains, F.lit(False)).alias("trains")).mapInArrow(
-        read, f"chunk bigint, doc_id {kind}, trains boolean, model binary, words binary, hashes array<bigint>, times array<bigint>"),
+        freeing(read), f"chunk bigint, doc_id {kind}, trains boolean, model binary, words binary, hashes array<bigint>, times array<bigint>"),
         "chunks")
     each = (chunks.where("hashes is not null").select("chunk", F.explode(F.arrays_zip("hashes", "times")).alias("w"))
             .select("chunk", F.col("w.hashes").alias("word"), F.col("w.times").alias("times")))

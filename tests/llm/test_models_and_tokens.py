@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventflow.llm.bpe import SPLIT_PATTERN, Encoder, Utf8Decoder, encode_documents, parse_ranks
 from eventflow.llm.credentials import find_credentials, mask_credentials
 from eventflow.llm.language import label_languages, train_languages
-from eventflow.llm.lm import Subwords, score_documents, train_attention
+from eventflow.llm.lm import Subwords, encode_subwords, score_documents, train_attention
 from eventflow.llm.neighbours import nearest_neighbours
 from eventflow.llm.packing import WordTokenizer, pack_documents, tokenizer_of
 from eventflow.llm.queries import tokenizer_file
@@ -211,6 +211,15 @@ def test_likelihoods_match_plain_counts(spark):
         assert r.score <= 0
 
 
+def test_likelihood_tasks_drop_the_tables_of_other_steps(spark, monkeypatch):
+    df, tasks = spark.createDataFrame([(1, "the thing", "s")], SCHEMA), []
+    given = type(df).mapInArrow
+    monkeypatch.setattr(type(df), "mapInArrow", lambda self, task, schema: tasks.append(task) or given(self, task, schema))
+    encode_subwords(df, tokenizer_file("byte_bpe_50k.json").decode())
+    TABLES["shingles"] = {b"thing": 1}
+    assert list(tasks[0](iter([]))) == [] and not TABLES
+
+
 def test_subwords_outside_the_sample_have_their_frequency(spark):
     content = tokenizer_file("byte_bpe_50k.json").decode()
     rows = [(i, "the thing", "s") for i in range(20)] + [(90, "zebra " * 3000, "s")]
