@@ -16,7 +16,7 @@ from eventflow.llm.credentials import find_credentials
 from eventflow.llm.exact_dedup import exact_duplicates
 from eventflow.llm.language import label_languages, train_languages
 from eventflow.llm.line_dedup import remove_boilerplate
-from eventflow.llm.lm import score_documents, train_attention
+from eventflow.llm.lm import encode_subwords, score_documents, train_attention
 from eventflow.llm.manifest import build_manifest
 from eventflow.llm.near_dedup import near_duplicates
 from eventflow.llm.neighbours import nearest_neighbours
@@ -25,6 +25,7 @@ from eventflow.llm.quality import judge_quality
 from eventflow.llm.search import search_texts
 from eventflow.llm.toxicity import score_texts, train_toxicity
 from eventflow.sources.tables import read_table
+from eventflow.storage import write_scratch
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -110,7 +111,9 @@ def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     """Every document's log10 probability by word counts and by the language model; one fold in seven is held out."""
     docs, tokenizer = read_table(spark, base, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json").decode()
     trains = id_remainder(7) != 2
-    scored = score_documents(docs, trains, train_attention(docs.where(trains), tokenizer), tokenizer)
+    encoded, _ = write_scratch(encode_subwords(docs, tokenizer, trains=trains), "subwords")
+    model = train_attention(docs.where(trains), tokenizer, encoded=encoded)
+    scored = score_documents(docs, trains, model, tokenizer, encoded=encoded)
     return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

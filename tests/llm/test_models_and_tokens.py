@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from eventflow.llm.bpe import SPLIT_PATTERN, Encoder, Utf8Decoder, encode_documents, parse_ranks
 from eventflow.llm.credentials import find_credentials, mask_credentials
 from eventflow.llm.language import label_languages, train_languages
-from eventflow.llm.lm import Subwords, encode_subwords, score_documents, train_attention
+from eventflow.llm.lm import Subwords, encode_subwords, score_documents, train_attention, words_of
 from eventflow.llm.neighbours import nearest_neighbours
 from eventflow.llm.packing import WordTokenizer, pack_documents, tokenizer_of
-from eventflow.llm.queries import tokenizer_file
+from eventflow.llm.queries import text_likelihoods, tokenizer_file
 from eventflow.llm.toxicity import score_texts, train_toxicity
 from eventflow.llm.words import TABLES, freeing
 
@@ -220,6 +220,27 @@ def test_likelihood_tasks_drop_the_tables_of_other_steps(spark, monkeypatch):
     assert list(tasks[0](iter([]))) == [] and not TABLES
 
 
+def test_likelihoods_split_texts_into_subwords_once(spark, monkeypatch, tmp_path):
+    rows = [(i, t, "s") for i, t in enumerate(texts_of(20, 6))]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    kind, reading = type(spark.range(1)), []
+    given = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow",
+                        lambda self, task, schema: reading.append("text" in self.columns) or given(self, task, schema))
+    assert text_likelihoods(spark, str(tmp_path)).count() == len(rows)
+    assert sum(reading) == 1
+
+
+def test_subwords_of_words_encoded_together():
+    subwords = Subwords(tokenizer_file("byte_bpe_50k.json").decode())
+    texts = [words_of(t) for t in [*texts_of(500, 7), "\u00a0 a\u00a0 b\u3000c \u2003\u2003 d", "\u0120x \u0120"]]
+    rows = subwords.rows(texts)
+    for words, own in zip(texts, rows):
+        alone = [subwords._tokenizer.encode(" " + w.decode(), add_special_tokens=False).ids for w in words]
+        assert [subwords.ids([r]).tolist() for r in own] == alone
+    assert len(set(subwords.hashes().tolist())) == len(subwords) == len({w for words in texts for w in words})
+
+
 def test_subwords_outside_the_sample_have_their_frequency(spark):
     content = tokenizer_file("byte_bpe_50k.json").decode()
     rows = [(i, "the thing", "s") for i in range(20)] + [(90, "zebra " * 3000, "s")]
